@@ -270,3 +270,28 @@ def to_decimal_or_none(v):
 
 def count_by(items) -> Counter:
     return Counter(items)
+
+
+def apriori(baskets: list[set], min_support: float) -> dict[tuple, int]:
+    """Classic Apriori: join frequent (k-1)-sets, prune by their subsets, count by scanning."""
+    n = len(baskets)
+    counts = Counter(i for b in baskets for i in b)
+    level = {(i,): c for i, c in counts.items() if c / n >= min_support}
+    found = dict(level)
+    k = 2
+    while level:
+        prev = sorted(level)
+        candidates = set()
+        for a, b in itertools.combinations(prev, 2):
+            if a[:-1] == b[:-1]:
+                cand = tuple(sorted(set(a) | set(b)))
+                if all(sub in level for sub in itertools.combinations(cand, k - 1)):
+                    candidates.add(cand)
+        level = {}
+        for cand in candidates:
+            c = sum(1 for b in baskets if b.issuperset(cand))
+            if c / n >= min_support:
+                level[cand] = c
+        found.update(level)
+        k += 1
+    return found
