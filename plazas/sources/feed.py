@@ -37,6 +37,11 @@ PAYLOAD_FIELDS = [
 ]
 PAYLOAD_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in PAYLOAD_FIELDS])
 
+# Numeric fields are also read as exact decimals: rendered as text, a JSON number
+# may come back in exponent form (1.455E7), which is not a plain decimal.
+NUMERIC_FIELDS = ["Salario_lo", "Salario_up", "Experiencia_yr"]
+NUMERIC_SCHEMA = T.StructType([T.StructField(name, T.DecimalType(38, 10)) for name in NUMERIC_FIELDS])
+
 WHOLE_NUMBER = r"^[0-9]+$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
@@ -79,6 +84,13 @@ def _field(name: str) -> Column:
     return F.col("msg").getField(name)
 
 
+def feed_number(name: str, data_type: str) -> Column:
+    """A numeric field: text values parse as plain decimals, JSON numbers keep their value."""
+    quoted = F.col("payload").rlike('"' + name + r'"\s*:\s*"')
+    as_number = F.col("num").getField(name).try_cast(data_type)
+    return F.when(quoted, plain_number(_field(name), data_type)).otherwise(as_number)
+
+
 def feed_date(text: Column) -> Column:
     """Date of 'YYYY-MM-DD' optionally followed by ' HH:MM:SS'; any other form is null."""
     return F.when(text.rlike(DATE_TEXT), F.substring(text, 1, 10).try_cast("date"))
@@ -92,7 +104,9 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     string of digits) that fits a long.
     """
     is_object = F.json_object_keys(F.col("payload")).isNotNull()
-    parsed = feed.withColumn("msg", F.from_json("payload", PAYLOAD_SCHEMA))
+    parsed = feed.withColumn("msg", F.from_json("payload", PAYLOAD_SCHEMA)).withColumn(
+        "num", F.from_json("payload", NUMERIC_SCHEMA)
+    )
     vacancy_id = F.when(_field("ID").rlike(WHOLE_NUMBER), _field("ID").try_cast("long"))
     return parsed.withColumn("vacancy_id", vacancy_id).withColumn(
         "reason",
@@ -112,9 +126,9 @@ def typed_feed_rows(parsed: DataFrame) -> DataFrame:
         feed_date(F.coalesce(_field("Fecha de Publicacion"), _field("Fecha.de.Publicacion"))).alias("posted_on"),
         _field("Educacion").alias("education_a"),
         _field("Educativo").alias("education_b"),
-        plain_number(_field("Salario_lo"), SALARY_TYPE).alias("salary_lo"),
-        plain_number(_field("Salario_up"), SALARY_TYPE).alias("salary_hi"),
-        plain_number(_field("Experiencia_yr"), "double").alias("experience_years"),
+        feed_number("Salario_lo", SALARY_TYPE).alias("salary_lo"),
+        feed_number("Salario_up", SALARY_TYPE).alias("salary_hi"),
+        feed_number("Experiencia_yr", "double").alias("experience_years"),
         _field("Competencias_demandadas").alias("hard_skills"),
         _field("SoftSkills_demandadas").alias("soft_skills"),
         _field("Programa").alias("program_codes"),
