@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from plazas.functions.text import basket_items
 from plazas.operators.ranking import check_k
+from plazas.session import cut_lineage
 
 MAX_ANTECEDENT = 9
 
@@ -54,7 +55,7 @@ def association_rules(
     ``baskets`` has an ``items`` column of sorted distinct items.
     """
     anchor_set = F.array(*[F.lit(a) for a in sorted(set(anchors))]) if anchors else F.array().cast("array<string>")
-    weighted = (
+    weighted = cut_lineage(
         baskets.select(
             F.array_intersect("items", anchor_set).alias("a"),
             F.array_except("items", anchor_set).alias("rest"),
@@ -187,7 +188,7 @@ def frequent_itemsets(df: DataFrame, min_support: float = 0.005, field: str = "h
     k-set lies in one of its frequent (k-1)-subsets. The loop over levels ends
     when a level finds nothing.
     """
-    baskets = country_baskets(df, field).persist()
+    baskets = cut_lineage(country_baskets(df, field))
     totals = baskets.groupBy("country").agg(F.sum("w").alias("N"))
 
     def qualify(counts: DataFrame) -> DataFrame:
@@ -198,11 +199,13 @@ def frequent_itemsets(df: DataFrame, min_support: float = 0.005, field: str = "h
             .drop("N")
         )
 
-    level = qualify(
-        baskets.select("country", F.explode("items").alias("item"), "w")
-        .groupBy("country", F.array("item").alias("itemset"))
-        .agg(F.sum("w").alias("baskets"))
-    ).persist()
+    level = cut_lineage(
+        qualify(
+            baskets.select("country", F.explode("items").alias("item"), "w")
+            .groupBy("country", F.array("item").alias("itemset"))
+            .agg(F.sum("w").alias("baskets"))
+        )
+    )
     levels = []
     k = 1
     while not level.isEmpty():
@@ -221,11 +224,13 @@ def frequent_itemsets(df: DataFrame, min_support: float = 0.005, field: str = "h
             .groupBy("country", "items")
             .agg(F.sum("w").alias("w"))
         )
-        level = qualify(
-            restricted.select("country", F.explode(_subsets_of_size(F.col("items"), k)).alias("itemset"), "w")
-            .groupBy("country", "itemset")
-            .agg(F.sum("w").alias("baskets"))
-        ).persist()
+        level = cut_lineage(
+            qualify(
+                restricted.select("country", F.explode(_subsets_of_size(F.col("items"), k)).alias("itemset"), "w")
+                .groupBy("country", "itemset")
+                .agg(F.sum("w").alias("baskets"))
+            )
+        )
     result = levels[0]
     for extra in levels[1:]:
         result = result.unionByName(extra)

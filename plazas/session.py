@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast choice,
 # partition coalescing, skew splitting), UTC session time so dates do not move
@@ -63,6 +63,17 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and read it from there.
+
+    Used where a result feeds several branches or iterations: it is computed
+    once, later stages do not replay its lineage, and a lost executor does not
+    force recomputation from the source.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def data_path(data_dir: str, table: str) -> str:
     """Location of one Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{table}.parquet")

@@ -50,9 +50,14 @@ def write_load(
     (``root/load=ID/country=Y``) and only organise the files of one load.
     """
     load_id = load_id or new_load_id()
+    folders = [*scope, *partition_by]
+    out = df.withColumn(LOAD_COLUMN, F.lit(load_id))
+    if folders:
+        # Cluster rows by folder so each task writes few, well-sized files;
+        # adaptive execution splits a folder that holds a large share of rows.
+        out = out.hint("rebalance", *folders)
     (
-        df.withColumn(LOAD_COLUMN, F.lit(load_id))
-        .write.mode("append")
+        out.write.mode("append")
         .partitionBy(*scope, LOAD_COLUMN, *partition_by)
         .parquet(root)
     )
