@@ -1,0 +1,372 @@
+"""DuckDB SQL stating what some jobs return, over the tables registered as views.
+
+Each constant is an independent statement of one report, written in plain SQL
+without the Spark code paths; the tests run it in DuckDB and compare.
+"""
+
+# Vacancies per area over all countries.
+AREA_TOTAL = """
+SELECT area, count(*) AS vacancies
+FROM vacancies WHERE area IS NOT NULL
+GROUP BY area
+"""
+
+# Top three areas of every state, ties kept.
+STATE_TOP_AREAS = """
+WITH counts AS (
+  SELECT country, state, area, count(*) AS vacancies
+  FROM vacancies WHERE country IS NOT NULL AND state IS NOT NULL
+  GROUP BY country, state, area
+), ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY country, state ORDER BY vacancies DESC) AS INTEGER) AS rank
+  FROM counts
+)
+SELECT country, state, area, vacancies, rank FROM ranked WHERE rank <= 3
+"""
+
+# Top three areas pooled over the default panel: Mexico, Villa Verde.
+TOP_AREAS_IN_STATES = """
+WITH counts AS (
+  SELECT area, count(*) AS vacancies FROM vacancies
+  WHERE country = 'Mexico' AND state IN ('Villa Verde')
+  GROUP BY area
+), ranked AS (
+  SELECT *, CAST(rank() OVER (ORDER BY vacancies DESC) AS INTEGER) AS rank FROM counts
+)
+SELECT area, vacancies, rank FROM ranked WHERE rank <= 3
+"""
+
+# Vacancies per mapped state key and area.
+STATE_AREA_MATRIX = """
+SELECT v.country, k.geo_key, v.area, count(*) AS vacancies
+FROM vacancies v JOIN state_keys k ON v.country = k.country AND v.state = k.state
+WHERE v.country IN ('Mexico', 'Colombia')
+GROUP BY v.country, k.geo_key, v.area
+"""
+
+# Area counts joined to the map features.
+AREA_DEMAND_MAP = f"""
+WITH m AS ({STATE_AREA_MATRIX})
+SELECT m.country, m.area, b.feature_id, m.geo_key, m.vacancies
+FROM m JOIN boundaries b ON m.country = b.country AND m.geo_key = b.geo_key
+WHERE m.area IS NOT NULL
+"""
+
+# Every feature of the country for each area present there, zero when absent.
+AREA_DEMAND_MAP_ZERO_FILLED = f"""
+WITH m AS ({STATE_AREA_MATRIX}),
+areas AS (
+  SELECT DISTINCT country, area FROM vacancies
+  WHERE country IN ('Mexico', 'Colombia') AND area IS NOT NULL
+)
+SELECT a.country, a.area, b.feature_id, b.geo_key, CAST(coalesce(m.vacancies, 0) AS BIGINT) AS vacancies
+FROM areas a JOIN boundaries b ON a.country = b.country
+LEFT JOIN m ON m.country = a.country AND m.area = a.area AND m.geo_key = b.geo_key
+"""
+
+# Each area's share of its mapped state's rows (null-area rows count in the total).
+AREA_DEMAND_BY_STATE_SHARE = f"""
+WITH m AS ({STATE_AREA_MATRIX})
+SELECT country, geo_key, area, vacancies,
+       vacancies / sum(vacancies) OVER (PARTITION BY country, geo_key) AS share
+FROM m QUALIFY area IS NOT NULL
+"""
+
+# One row per polygon vertex, zero-based positions.
+BOUNDARY_VERTICES = """
+WITH parts AS (
+  SELECT feature_id, country, geo_key, unnest(coordinates) AS polygon,
+         generate_subscripts(coordinates, 1) - 1 AS part
+  FROM boundaries
+), rings AS (
+  SELECT feature_id, country, geo_key, part, unnest(polygon) AS ring_xy,
+         generate_subscripts(polygon, 1) - 1 AS ring
+  FROM parts
+), vertices AS (
+  SELECT feature_id, country, geo_key, part, ring, unnest(ring_xy) AS xy,
+         generate_subscripts(ring_xy, 1) - 1 AS vertex
+  FROM rings
+)
+SELECT feature_id, country, geo_key, CAST(part AS INTEGER) AS part, CAST(ring AS INTEGER) AS ring,
+       CAST(vertex AS INTEGER) AS vertex, xy[1] AS lon, xy[2] AS lat
+FROM vertices
+"""
+
+# Menu values numbered in code-point order.
+STATE_MENUS = """
+WITH menus AS (
+  SELECT DISTINCT 'state' AS menu, country, state AS value FROM vacancies
+  WHERE country IS NOT NULL AND state IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'area', CAST(NULL AS VARCHAR), area FROM vacancies WHERE area IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'program', CAST(NULL AS VARCHAR), program FROM program_catalog
+)
+SELECT menu, country, value,
+       CAST(row_number() OVER (PARTITION BY menu, country ORDER BY value) AS INTEGER) AS position
+FROM menus
+"""
+
+# Hard and soft skill mentions per country and area.
+SKILL_MENTIONS = """
+WITH m AS (
+  SELECT country, area, 'hard' AS kind, unnest(string_split(hard_skills, ' ')) AS skill
+  FROM vacancies WHERE hard_skills IS NOT NULL AND hard_skills <> 'NA'
+  UNION ALL
+  SELECT country, area, 'soft', unnest(string_split(soft_skills, ' '))
+  FROM vacancies WHERE soft_skills IS NOT NULL AND soft_skills <> 'NA'
+)
+SELECT country, area, kind, skill, count(*) AS mentions
+FROM m WHERE country IS NOT NULL AND area IS NOT NULL
+GROUP BY country, area, kind, skill
+"""
+
+# Numeric texts that are not plain decimals.
+SALARY_PARSE_FAILURES = """
+WITH f AS (
+  SELECT country, 'salary_lo' AS field, salary_lo AS value FROM vacancies
+  UNION ALL SELECT country, 'salary_hi', salary_hi FROM vacancies
+  UNION ALL SELECT country, 'experience_years', experience_years FROM vacancies
+)
+SELECT country, field, value, count(*) AS rows
+FROM f
+WHERE value IS NOT NULL AND NOT regexp_full_match(trim(value, ' '), '-?[0-9]+(\\.[0-9]+)?')
+GROUP BY country, field, value
+"""
+
+# Monthly vacancies per state and area.
+STATE_MONTHLY_TREND = """
+SELECT country, state, area, CAST(date_trunc('month', posted_at) AS DATE) AS month, count(*) AS vacancies
+FROM vacancies
+WHERE country IS NOT NULL AND state IS NOT NULL AND area IS NOT NULL
+GROUP BY ALL
+"""
+
+# Rows, distinct ids, late rows, undated rows and exact repeats per batch and portal.
+DELIVERY_QUALITY_REPORT = """
+WITH d AS (SELECT *, count(*) AS c FROM vacancies GROUP BY ALL)
+SELECT batch, portal,
+       CAST(sum(c) AS BIGINT) AS rows,
+       count(DISTINCT vacancy_id) AS distinct_ids,
+       CAST(sum(CASE WHEN fetched_at > posted_at + INTERVAL 31 DAY THEN c ELSE 0 END) AS BIGINT) AS late,
+       CAST(sum(CASE WHEN posted_at IS NULL THEN c ELSE 0 END) AS BIGINT) AS null_posted,
+       CAST(sum(c) - count(*) AS BIGINT) AS exact_repeats
+FROM d GROUP BY batch, portal
+"""
+
+# Distinct vacancy ids per country and month.
+APPROX_DISTINCT_VACANCIES_BY_MONTH = """
+SELECT country, CAST(date_trunc('month', posted_at) AS DATE) AS month, count(DISTINCT vacancy_id) AS distinct_vacancies
+FROM vacancies WHERE country IS NOT NULL
+GROUP BY ALL
+"""
+
+# Distinct hard-skill texts per country and area.
+APPROX_DISTINCT_SKILLS_BY_AREA = """
+WITH m AS (
+  SELECT country, area, unnest(string_split(hard_skills, ' ')) AS skill
+  FROM vacancies
+  WHERE hard_skills IS NOT NULL AND hard_skills <> 'NA' AND country IS NOT NULL AND area IS NOT NULL
+)
+SELECT country, area, count(DISTINCT skill) AS distinct_skills FROM m GROUP BY country, area
+"""
+
+# Hard skills with at least 1% of their country's mentions.
+APPROX_TOP_HARD_SKILLS = """
+WITH m AS (
+  SELECT country, unnest(string_split(hard_skills, ' ')) AS skill
+  FROM vacancies WHERE hard_skills IS NOT NULL AND hard_skills <> 'NA' AND country IS NOT NULL
+), c AS (
+  SELECT country, skill, count(*) AS mentions FROM m GROUP BY country, skill
+)
+SELECT country, skill, mentions FROM c
+QUALIFY mentions >= 0.01 * sum(mentions) OVER (PARTITION BY country)
+"""
+
+# Catalog rows selected by each program name read as a regular expression.
+RESOLVE_PROGRAM = """
+SELECT n.program, c.program_code, c.track_code, c.track
+FROM (SELECT DISTINCT program FROM program_catalog) n
+JOIN program_catalog c ON regexp_matches(c.program, n.program)
+"""
+
+# Program slice: Mexican rows of each program, one per track occurrence.
+PROGRAM_SLICE = f"""
+WITH r AS ({RESOLVE_PROGRAM}),
+p AS (
+  SELECT program,
+         list(DISTINCT program_code) AS codes,
+         string_agg(track_code, '|' ORDER BY length(track_code) DESC, track_code) AS pattern
+  FROM r GROUP BY program
+),
+hits AS (
+  SELECT p.program, v.*, unnest(regexp_extract_all(v.track_codes, p.pattern)) AS code
+  FROM vacancies v JOIN p ON list_bool_or(list_transform(p.codes, lambda c: contains(v.program_codes, c)))
+  WHERE v.country = 'Mexico'
+)
+SELECT h.*, c.track FROM hits h JOIN program_catalog c ON c.track_code = h.code
+"""
+
+# Slice rows per program, track and area.
+PROGRAM_TRACK_AREA_COUNTS = f"""
+WITH s AS ({PROGRAM_SLICE})
+SELECT program, track, area, count(*) AS vacancies FROM s GROUP BY program, track, area
+"""
+
+# Monthly slice rows per program and track.
+TRACK_MONTHLY_TREND = f"""
+WITH s AS ({PROGRAM_SLICE})
+SELECT program, track, CAST(date_trunc('month', posted_at) AS DATE) AS month, count(*) AS vacancies
+FROM s GROUP BY ALL
+"""
+
+# Typed measures per row: plain-decimal salaries rounded half up, experience as a double.
+_MEASURES = """
+SELECT *,
+  CASE WHEN regexp_full_match(trim(salary_lo, ' '), '-?[0-9]+(\\.[0-9]+)?')
+       THEN round(CAST(trim(salary_lo, ' ') AS DECIMAL(38, 10)), 2) END AS lo,
+  CASE WHEN regexp_full_match(trim(salary_hi, ' '), '-?[0-9]+(\\.[0-9]+)?')
+       THEN round(CAST(trim(salary_hi, ' ') AS DECIMAL(38, 10)), 2) END AS hi,
+  CASE WHEN regexp_full_match(trim(experience_years, ' '), '-?[0-9]+(\\.[0-9]+)?')
+       THEN CAST(trim(experience_years, ' ') AS DOUBLE) END AS exp
+FROM vacancies
+"""
+
+
+def _profile(keys: str, having: str = "") -> str:
+    """Count, exact half-even mean salary midpoint and mean experience per ``keys``."""
+    return f"""
+WITH m AS ({_MEASURES}),
+g AS (
+  SELECT {keys}, count(*) AS vacancies,
+         CAST(sum(lo + hi) FILTER (WHERE lo IS NOT NULL AND hi IS NOT NULL) * 100 AS HUGEINT) AS cents,
+         count(*) FILTER (WHERE lo IS NOT NULL AND hi IS NOT NULL) AS salaried,
+         round_even(avg(exp), 1) AS mean_experience
+  FROM m GROUP BY {keys} {having}
+), q AS (
+  SELECT *, abs(cents) // (2 * salaried) AS fq, abs(cents) % (2 * salaried) AS r FROM g WHERE salaried > 0
+)
+SELECT g.*, sign(q.cents) * (q.fq + CASE WHEN 2 * q.r > 2 * q.salaried OR (2 * q.r = 2 * q.salaried AND q.fq % 2 = 1)
+                                    THEN 1 ELSE 0 END) / 100.0 AS mean_salary
+FROM g LEFT JOIN q USING ({keys})
+"""
+
+
+STATE_PROFILE = f"""
+WITH p AS ({_profile("country, state")})
+SELECT country, state, vacancies, mean_salary, mean_experience FROM p
+WHERE country IS NOT NULL AND state IS NOT NULL
+"""
+
+AREA_PROFILE_BY_STATE = f"""
+WITH p AS ({_profile("country, state, area")})
+SELECT country, state, area, vacancies, mean_salary, mean_experience FROM p
+WHERE country IS NOT NULL AND state IS NOT NULL AND area IS NOT NULL
+"""
+
+SALARY_BY_STATE_AREA = f"""
+WITH p AS ({_profile("country, state, area")})
+SELECT country, state, area, salaried, mean_salary FROM p
+WHERE country IS NOT NULL AND state IS NOT NULL AND area IS NOT NULL AND salaried > 0
+"""
+
+# State spellings of the mapped countries with no exact key, and their look-alike keyed state.
+UNMATCHED_STATES = """
+WITH c AS (
+  SELECT country, state, count(*) AS vacancies FROM vacancies
+  WHERE country IN ('Mexico', 'Colombia') GROUP BY country, state
+), u AS (
+  SELECT c.* FROM c ANTI JOIN state_keys k ON c.country = k.country AND c.state = k.state
+), v AS (
+  SELECT country, lower(strip_accents(trim(state, ' '))) AS loose, min(state) AS keyed_variant
+  FROM state_keys GROUP BY ALL
+)
+SELECT u.country, u.state, u.vacancies, v.keyed_variant
+FROM u LEFT JOIN v ON u.country = v.country AND lower(strip_accents(trim(u.state, ' '))) = v.loose
+"""
+
+# (vacancy row, program) pairs: rows whose codes contain a selected program code.
+_PROGRAM_MEMBERS = f"""
+WITH r AS ({RESOLVE_PROGRAM}),
+p AS (
+  SELECT program, list(DISTINCT program_code) AS codes,
+         string_agg(track_code, '|' ORDER BY length(track_code) DESC, track_code) AS pattern
+  FROM r GROUP BY program
+)
+SELECT p.program, v.*, len(regexp_extract_all(v.track_codes, p.pattern)) > 0 AS has_track
+FROM vacancies v JOIN p ON list_bool_or(list_transform(p.codes, lambda c: contains(v.program_codes, c)))
+"""
+
+PROGRAM_VACANCY_COUNTS = f"""
+WITH m AS ({_PROGRAM_MEMBERS})
+SELECT program, country, count(*) AS vacancies,
+       CASE WHEN country = 'Mexico' THEN count(*) FILTER (WHERE has_track) END AS with_track
+FROM m GROUP BY program, country
+"""
+
+_PROGRAM_COUNTS = f"""
+WITH m AS ({_PROGRAM_MEMBERS})
+SELECT m.program, k.geo_key, count(*) AS vacancies
+FROM m JOIN state_keys k ON k.country = 'Mexico' AND m.state = k.state
+WHERE m.country = 'Mexico'
+GROUP BY m.program, k.geo_key
+"""
+
+PROGRAM_DEMAND_MAP = f"""
+WITH c AS ({_PROGRAM_COUNTS})
+SELECT c.program, b.feature_id, c.geo_key, c.vacancies
+FROM c JOIN boundaries b ON b.country = 'Mexico' AND b.geo_key = c.geo_key
+"""
+
+PROGRAM_DEMAND_MAP_ZERO_FILLED = f"""
+WITH c AS ({_PROGRAM_COUNTS})
+SELECT p.program, b.feature_id, b.geo_key, CAST(coalesce(c.vacancies, 0) AS BIGINT) AS vacancies
+FROM (SELECT DISTINCT program FROM c) p
+JOIN boundaries b ON b.country = 'Mexico'
+LEFT JOIN c ON c.program = p.program AND c.geo_key = b.geo_key
+"""
+
+# Monthly hard-skill mentions and mentioning rows per country.
+SKILL_MONTHLY_MENTIONS = """
+WITH r AS (
+  SELECT row_number() OVER () AS rid, country, CAST(date_trunc('month', posted_at) AS DATE) AS month,
+         string_split(hard_skills, ' ') AS skills
+  FROM vacancies WHERE country IS NOT NULL AND hard_skills IS NOT NULL AND hard_skills <> 'NA'
+), m AS (SELECT rid, country, month, unnest(skills) AS skill FROM r)
+SELECT country, month, skill, count(*) AS mentions, count(DISTINCT rid) AS vacancies
+FROM m GROUP BY country, month, skill
+"""
+
+# Slice-based reports.
+PROGRAM_TRACK_AREAS = f"""
+WITH c AS ({PROGRAM_TRACK_AREA_COUNTS}),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY program, track ORDER BY vacancies DESC) AS INTEGER) AS rank FROM c)
+SELECT program, track, area, vacancies, rank FROM r WHERE rank <= 5
+"""
+
+PROGRAM_SKILL_MENUS = f"""
+WITH s AS ({PROGRAM_SLICE}),
+k AS (
+  SELECT DISTINCT program, 'hard' AS kind, unnest(string_split(hard_skills, ' ')) AS skill
+  FROM s WHERE hard_skills IS NOT NULL AND hard_skills <> 'NA'
+  UNION
+  SELECT DISTINCT program, 'soft', unnest(string_split(soft_skills, ' '))
+  FROM s WHERE soft_skills IS NOT NULL AND soft_skills <> 'NA'
+)
+SELECT program, kind, skill,
+       CAST(row_number() OVER (PARTITION BY program, kind ORDER BY skill) AS INTEGER) AS position
+FROM k
+"""
+
+PROGRAM_TRACK_TOP_SKILLS = f"""
+WITH s AS ({PROGRAM_SLICE}),
+m AS (
+  SELECT program, track, 'hard' AS kind, unnest(string_split(hard_skills, ' ')) AS skill
+  FROM s WHERE hard_skills IS NOT NULL AND hard_skills <> 'NA'
+  UNION ALL
+  SELECT program, track, 'soft', unnest(string_split(soft_skills, ' '))
+  FROM s WHERE soft_skills IS NOT NULL AND soft_skills <> 'NA'
+), c AS (SELECT program, track, kind, skill, count(*) AS mentions FROM m GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY program, track, kind ORDER BY mentions DESC) AS INTEGER) AS rank FROM c)
+SELECT program, track, kind, skill, mentions, rank FROM r WHERE rank <= 3
+"""
