@@ -34,7 +34,7 @@ def with_words(df: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     return df.withColumn("words", title_words(F.col("title"), stop_words))
 
 
-def area_model(num_features: int = 1 << 18, smoothing: float = 0.5) -> Pipeline:
+def area_model(num_features: int = 1 << 16, smoothing: float = 0.5) -> Pipeline:
     """Pipeline from a ``words`` column to a class index; words and word pairs are the terms."""
     indexer = StringIndexer(inputCol="area", outputCol="label", handleInvalid="error")
     bigrams = NGram(n=2, inputCol="words", outputCol="bigrams")

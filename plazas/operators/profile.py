@@ -24,6 +24,7 @@ from plazas.functions.text import (
 )
 from plazas.operators.conform import experience, salary
 from plazas.operators.ranking import top_k_with_ties
+from plazas.operators.slices import by_country, by_states
 
 RAW_EDUCATION = ["education_a", "education_b"]
 
@@ -334,10 +335,71 @@ def state_top_areas(raw: DataFrame, k: int = 3) -> DataFrame:
 
 def top_areas_in_states(raw: DataFrame, country: str, states: Sequence[str], k: int = 3) -> DataFrame:
     """Leading areas pooled over ``states`` of ``country``; an empty list gives no rows."""
-    states = list(states)
-    if not states:
-        rows = raw.filter(F.lit(False))
-    else:
-        rows = raw.filter((F.col("country") == country) & F.col("state").isin(states))
+    rows = by_states(by_country(raw, country), states)
     counts = rows.groupBy("area").agg(F.count(F.lit(1)).alias("vacancies"))
     return top_k_with_ties(counts, "vacancies", k).select("area", "vacancies", "rank")
+
+
+def salary_percentiles(
+    raw: DataFrame, keys: Sequence[str] = ("country", "area"), accuracy: int = 10_000
+) -> DataFrame:
+    """Quartiles of the salary midpoint per ``keys`` over rows with both bounds parsed.
+
+    ``percentile_approx`` keeps a bounded quantile summary per group (rank error
+    at most 1/accuracy of the group), so a group holding a third of all rows
+    costs no more memory than a small one. Groups smaller than ``accuracy`` are
+    exact.
+    """
+    lo = salary(F.col("salary_lo"))
+    hi = salary(F.col("salary_hi"))
+    keys = list(keys)
+    cond = lo.isNotNull() & hi.isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    mid = ((lo + hi) / 2).cast("double")
+    quartiles = F.percentile_approx(mid, [0.25, 0.5, 0.75], accuracy)
+    return (
+        raw.filter(cond)
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("salaried"), quartiles.alias("q"))
+        .select(
+            *keys,
+            "salaried",
+            F.col("q")[0].alias("p25"),
+            F.col("q")[1].alias("median"),
+            F.col("q")[2].alias("p75"),
+        )
+    )
+
+
+def skill_demand_growth(raw: DataFrame, field: str = "hard_skills") -> DataFrame:
+    """Monthly mentions of each skill per country beside the previous calendar month's.
+
+    The previous month is joined on (country, skill, month - 1 month), so a
+    month without mentions counts as 0 rather than being skipped over.
+    Rows without a publication date are left out.
+    """
+    monthly = (
+        raw.filter(F.col("country").isNotNull() & F.col("posted_at").isNotNull())
+        .select("country", month_of(F.col("posted_at")).alias("month"), F.explode(skill_mentions(F.col(field))).alias("skill"))
+        .groupBy("country", "skill", "month")
+        .agg(F.count(F.lit(1)).alias("mentions"))
+    )
+    previous = monthly.select(
+        "country",
+        "skill",
+        F.add_months("month", 1).alias("month"),
+        F.col("mentions").alias("previous_mentions"),
+    )
+    return (
+        monthly.join(previous, ["country", "skill", "month"], "left")
+        .withColumn("previous_mentions", F.coalesce("previous_mentions", F.lit(0)).cast("long"))
+        .select(
+            "country",
+            "skill",
+            "month",
+            "mentions",
+            "previous_mentions",
+            (F.col("mentions") - F.col("previous_mentions")).alias("change"),
+        )
+    )

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plazas.operators.slices import by_country
 from plazas.sources.tables import MAX_LOOKUP_ROWS
 
 
@@ -122,7 +123,7 @@ def program_tracks(
     ``program`` and ``track`` are added.
     """
     if country is not None:
-        df = df.filter(F.col("country") == country)
+        df = by_country(df, country)
     names = _track_names(selections)
     members = program_memberships(df, selections)
     return members.select(

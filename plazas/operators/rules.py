@@ -188,8 +188,11 @@ def frequent_itemsets(df: DataFrame, min_support: float = 0.005, field: str = "h
     k-set lies in one of its frequent (k-1)-subsets. The loop over levels ends
     when a level finds nothing.
     """
-    baskets = cut_lineage(country_baskets(df, field))
+    # Each distinct basket gets an id once, so restricted baskets can be rebuilt
+    # by grouping on it (a group is one basket's items, never a whole country).
+    baskets = cut_lineage(country_baskets(df, field).withColumn("basket_id", F.monotonically_increasing_id()))
     totals = baskets.groupBy("country").agg(F.sum("w").alias("N"))
+    items = baskets.select("basket_id", "country", "w", F.explode("items").alias("item"))
 
     def qualify(counts: DataFrame) -> DataFrame:
         return (
@@ -201,9 +204,7 @@ def frequent_itemsets(df: DataFrame, min_support: float = 0.005, field: str = "h
 
     level = cut_lineage(
         qualify(
-            baskets.select("country", F.explode("items").alias("item"), "w")
-            .groupBy("country", F.array("item").alias("itemset"))
-            .agg(F.sum("w").alias("baskets"))
+            items.groupBy("country", F.array("item").alias("itemset")).agg(F.sum("w").alias("baskets"))
         )
     )
     levels = []
@@ -211,15 +212,11 @@ def frequent_itemsets(df: DataFrame, min_support: float = 0.005, field: str = "h
     while not level.isEmpty():
         levels.append(level.withColumn("size", F.lit(k)))
         k += 1
-        allowed = (
-            level.select("country", F.explode("itemset").alias("item"))
-            .distinct()
-            .groupBy("country")
-            .agg(F.collect_set("item").alias("allowed"))
-        )
+        allowed = level.select("country", F.explode("itemset").alias("item")).distinct()
         restricted = (
-            baskets.join(allowed, "country")
-            .select("country", F.array_intersect("items", "allowed").alias("items"), "w")
+            items.join(allowed, ["country", "item"], "left_semi")
+            .groupBy("basket_id", "country", "w")
+            .agg(F.array_sort(F.collect_list("item")).alias("items"))
             .filter(F.size("items") >= k)
             .groupBy("country", "items")
             .agg(F.sum("w").alias("w"))
@@ -231,9 +228,9 @@ def frequent_itemsets(df: DataFrame, min_support: float = 0.005, field: str = "h
                 .agg(F.sum("w").alias("baskets"))
             )
         )
-    result = levels[0]
-    for extra in levels[1:]:
-        result = result.unionByName(extra)
+    result = level.withColumn("size", F.lit(k))
+    for found in levels:
+        result = result.unionByName(found)
     return result.select(
         "country",
         "itemset",

@@ -111,3 +111,13 @@ def top_areas_in_states(
 ) -> DataFrame:
     """Leading areas pooled over chosen states of one country, ties kept."""
     return profile.top_areas_in_states(read_vacancies(spark, data_dir), country, states, k)
+
+
+def area_salary_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of the salary midpoint per country and area, to show spread beside the mean."""
+    return profile.salary_percentiles(read_vacancies(spark, data_dir))
+
+
+def skill_demand_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of hard-skill mentions per country."""
+    return profile.skill_demand_growth(read_vacancies(spark, data_dir))

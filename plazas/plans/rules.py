@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazas.operators import rules
+from plazas.operators.slices import by_area, by_country
 from plazas.plans.programs import program_slice
 from plazas.sources.tables import read_vacancies
 
@@ -93,7 +94,7 @@ def area_skill_rules(
     min_confidence: float = 0.0005,
 ) -> DataFrame:
     """Rules from anchor skills within one country and area."""
-    rows = read_vacancies(spark, data_dir).filter((F.col("country") == country) & (F.col("area") == area))
+    rows = by_area(by_country(read_vacancies(spark, data_dir), country), area)
     return rules.association_rules(rules.baskets_of(rows, KIND_FIELDS[kind]), anchors, min_support, min_confidence)
 
 

@@ -22,6 +22,10 @@ DEFAULT_CONF = {
 }
 
 
+# Private folders of local sessions started without spark.checkpoint.dir.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def build_session(
     app_name: str = "plazas",
     master: str | None = None,
@@ -48,18 +52,25 @@ def build_session(
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """Folder under the session's checkpoint directory, shared by all executors.
 
-    The cluster names that folder in ``spark.checkpoint.dir``. Only a local
-    session without one gets a fresh private folder, so tests and laptop runs
-    work without set-up; a cluster session without the setting is an error,
-    because a machine-local folder would not be visible to other executors.
+    The cluster names that folder in ``spark.checkpoint.dir``; paths under it
+    stay the same across sessions, so stored tables and stream checkpoints are
+    found again after a restart. Only a local session without the setting gets
+    a fresh private folder, so tests and laptop runs work without set-up; a
+    cluster session without it is an error, because a machine-local folder
+    would not be visible to other executors.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or _LOCAL_ROOTS.get(context.applicationId)
+        or context.getCheckpointDir()
+    )
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="plazas-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
+        _LOCAL_ROOTS[context.applicationId] = root
+        context.setCheckpointDir(root)
     return "/".join([root.rstrip("/"), *parts])
 
 
@@ -70,7 +81,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     once, later stages do not replay its lineage, and a lost executor does not
     force recomputation from the source.
     """
-    shared_dir(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession, "checkpoints"))
     return df.checkpoint(eager=True)
 
 

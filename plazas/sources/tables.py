@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,7 +133,7 @@ def read_first_available(
             df.schema
             if schema is not None:
                 df.limit(0).collect()
-        except (AnalysisException, Exception) as err:  # any reader failure skips the path
+        except Exception as err:
             log.warning("cannot read %s: %s", path, str(err).splitlines()[0] if str(err) else err)
             failures.append(path)
             continue
@@ -216,3 +215,49 @@ def stop_word_list(spark: SparkSession, data_dir: str) -> list[str]:
     """Stop words, as stored (lower case)."""
     rows = _bounded_lookup(read_table(spark, data_dir, "stop_words"), "stop_words")
     return sorted({r.word for r in rows if r.word is not None})
+
+
+# One GeoJSON Feature per line: properties carry the feature id, country and
+# map key; geometry is a Polygon or MultiPolygon in [lon, lat] order.
+GEOJSON_FEATURE_SCHEMA = T.StructType(
+    [
+        T.StructField("type", T.StringType()),
+        T.StructField(
+            "properties",
+            T.StructType(
+                [
+                    T.StructField("feature_id", T.StringType()),
+                    T.StructField("country", T.StringType()),
+                    T.StructField("geo_key", T.StringType()),
+                ]
+            ),
+        ),
+        T.StructField(
+            "geometry",
+            T.StructType(
+                [
+                    T.StructField("type", T.StringType()),
+                    T.StructField("coordinates", T.StringType()),
+                ]
+            ),
+        ),
+    ]
+)
+
+
+def read_geojson_boundaries(spark: SparkSession, path: str) -> DataFrame:
+    """Map features from GeoJSON lines, in the boundary table's shape.
+
+    Polygons become one-part multipolygons, so every row has the nesting
+    (part, ring, vertex, [lon, lat]). Keys stay text.
+    """
+    raw = spark.read.schema(GEOJSON_FEATURE_SCHEMA).json(path)
+    polygon = F.from_json(F.col("geometry.coordinates"), "array<array<array<double>>>")
+    multi = F.from_json(F.col("geometry.coordinates"), "array<array<array<array<double>>>>")
+    coords = F.when(F.col("geometry.type") == "Polygon", F.array(polygon)).otherwise(multi)
+    return raw.select(
+        F.col("properties.feature_id").alias("feature_id"),
+        F.col("properties.country").alias("country"),
+        F.col("properties.geo_key").alias("geo_key"),
+        coords.alias("coordinates"),
+    )

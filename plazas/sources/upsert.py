@@ -76,7 +76,13 @@ def upsert(
     )
     touched = {r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()}
     before = read_table(spark, root, schema, before=load_id, buckets=touched)
-    merged = newest_by(before.unionByName(incoming), key, order)
+    # On equal versions the incoming row wins, so re-ingesting a source rewrites
+    # its rows deterministically.
+    merged = newest_by(
+        before.withColumn("_incoming", F.lit(0)).unionByName(incoming.withColumn("_incoming", F.lit(1))),
+        key,
+        [*order, F.col("_incoming")],
+    ).drop("_incoming")
     if touched and not load_exists(spark, root, load_id):
         write_load(merged, root, scope=(BUCKET_COLUMN,), load_id=load_id)
     after = read_table(spark, root, schema, buckets=touched) if touched else merged

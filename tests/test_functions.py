@@ -197,3 +197,43 @@ def test_ingest_workbooks(spark, tmp_path):
     assert str(rows[0].posted_at) == "2023-03-15 12:00:00"
     assert str(rows[1].posted_at) == "2023-02-01 00:00:00"
     assert rows[0].sheet == "Hoja1"
+
+
+def test_slices(spark):
+    from plazas.operators import slices
+
+    rows = [
+        ("Mexico", "Jalisco", "TI", "Tecnica,Licenciatura", "sql"),
+        ("Mexico", "Sonora", "TI", "NA", "NA"),
+        ("Colombia", "Jalisco", "TI", "Licenciatura", None),
+        ("Mexico", "Jalisco", "Ventas", "Tecnica", "excel"),
+    ]
+    df = spark.createDataFrame(rows, "country string, state string, area string, education string, hard_skills string")
+    assert slices.by_country(df, "Mexico").count() == 3
+    assert slices.by_area_education(df, "TI", "Licenciatura").count() == 2
+    assert slices.by_area_education(df, "TI", "Todos").count() == 3
+    assert slices.by_states(df, ["Jalisco"]).count() == 3
+    assert slices.by_states(df, []).count() == 0
+    assert slices.with_skills(df, "hard").count() == 2
+
+
+def test_geojson_boundaries(spark, tmp_path):
+    import json
+
+    from plazas.operators.geo import boundary_vertices
+    from plazas.sources.tables import read_geojson_boundaries
+
+    # Made-up features: a square polygon and a two-part multipolygon.
+    square = [[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]
+    features = [
+        {"type": "Feature", "properties": {"feature_id": "A", "country": "Mexico", "geo_key": "01"},
+         "geometry": {"type": "Polygon", "coordinates": square}},
+        {"type": "Feature", "properties": {"feature_id": "B", "country": "Colombia", "geo_key": "0"},
+         "geometry": {"type": "MultiPolygon", "coordinates": [square, square]}},
+    ]
+    path = tmp_path / "features.geojsonl"
+    path.write_text("\n".join(json.dumps(f) for f in features))
+    df = read_geojson_boundaries(spark, str(path))
+    got = {r.feature_id: (r.geo_key, len(r.coordinates)) for r in df.collect()}
+    assert got == {"A": ("01", 1), "B": ("0", 2)}
+    assert boundary_vertices(df).count() == 12
