@@ -178,7 +178,8 @@ def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map features with nested polygon coordinates.
 
     Validation runs as one Spark aggregate: the job fails when a feature id
-    repeats or a ring's first vertex differs from its last.
+    repeats, a ring's first vertex differs from its last, or there are more
+    features than a lookup may hold (map joins broadcast the feature keys).
     """
     df = read_table(spark, data_dir, "boundaries")
     open_rings = F.size(
@@ -194,9 +195,12 @@ def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum(F.when(F.col("rows") > 1, 1).otherwise(0)).alias("repeated"),
             F.coalesce(F.sum("open_rings"), F.lit(0)).alias("open_rings"),
+            F.count(F.lit(1)).alias("features"),
         )
         .first()
     )
+    if check["features"] > MAX_LOOKUP_ROWS:
+        raise ValueError(f"boundaries has more than {MAX_LOOKUP_ROWS} features; map joins broadcast them")
     if check["repeated"]:
         raise ValueError("boundaries repeats a feature_id")
     if check["open_rings"]:
