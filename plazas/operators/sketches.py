@@ -61,3 +61,15 @@ def vacancy_sketches(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
         .groupBy("country", month_of(F.col("posted_at")).alias("month"))
         .agg(F.hll_sketch_agg("vacancy_id", lg_config_k).alias("ids_sketch"))
     )
+
+
+def vacancy_reach(sketches: DataFrame) -> DataFrame:
+    """Distinct vacancies per country over all months, by merging the monthly sketches.
+
+    A re-delivered vacancy seen in several months counts once; the merge reads
+    the small per-month sketches, not the vacancy ids again.
+    """
+    return sketches.groupBy("country").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.hll_sketch_estimate(F.hll_union_agg("ids_sketch")).alias("distinct_vacancies"),
+    )

@@ -41,3 +41,8 @@ def area_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_portal_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings of one job found on several portals under different ids."""
     return reposts.cross_portal_reposts(read_vacancies(spark, data_dir))
+
+
+def vacancy_reach_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct vacancies per country over the whole period, from monthly HLL sketches."""
+    return sketches.vacancy_reach(sketches.vacancy_sketches(read_vacancies(spark, data_dir)))

@@ -42,19 +42,22 @@ def write_load(
     scope: Sequence[str] = (),
     partition_by: Sequence[str] = (),
     load_id: str | None = None,
+    rebalance: bool = False,
 ) -> str:
     """Append ``df`` as a new load of the table at ``root``; returns the load id.
 
     ``scope`` columns come before the load folder (``root/batch=X/load=ID``) and
     are replaced one value at a time; ``partition_by`` columns come after it
     (``root/load=ID/country=Y``) and only organise the files of one load.
+    ``rebalance`` clusters rows by folder first (one extra shuffle), so each
+    task writes few, well-sized files; worth it for many folders holding
+    little data each, not for a large table split into a few folders.
     """
     load_id = load_id or new_load_id()
     folders = [*scope, *partition_by]
     out = df.withColumn(LOAD_COLUMN, F.lit(load_id))
-    if folders:
-        # Cluster rows by folder so each task writes few, well-sized files;
-        # adaptive execution splits a folder that holds a large share of rows.
+    if rebalance and folders:
+        # Adaptive execution also splits a folder that holds a large share of rows.
         out = out.hint("rebalance", *folders)
     (
         out.write.mode("append")

@@ -84,7 +84,7 @@ def upsert(
         [*order, F.col("_incoming")],
     ).drop("_incoming")
     if touched and not load_exists(spark, root, load_id):
-        write_load(merged, root, scope=(BUCKET_COLUMN,), load_id=load_id)
+        write_load(merged, root, scope=(BUCKET_COLUMN,), load_id=load_id, rebalance=True)
     after = read_table(spark, root, schema, buckets=touched) if touched else merged
     incoming.unpersist()
     return load_id, before, after

@@ -47,3 +47,18 @@ def test_skill_demand_growth(spark, data_dir):
         expected.append((c, s, m, n, prev, n - prev))
     cols = ["country", "skill", "month", "mentions", "previous_mentions", "change"]
     assert_rows(dashboard.skill_demand_growth(spark, data_dir), expected, cols)
+
+
+def test_vacancy_reach_by_country(spark, data_dir):
+    from plazas.plans import insights
+
+    ids, months = defaultdict(set), defaultdict(set)
+    for v in vacancy_rows(data_dir):
+        if v["country"] is not None:
+            ids[v["country"]].add(v["vacancy_id"])
+            months[v["country"]].add(brute.month(v["posted_at"]))
+    got = {r.country: r for r in insights.vacancy_reach_by_country(spark, data_dir).collect()}
+    assert set(got) == set(ids)
+    for c, s in ids.items():
+        assert got[c].months == len(months[c])
+        assert abs(got[c].distinct_vacancies - len(s)) <= max(2, 0.03 * len(s)), (c, got[c], len(s))
