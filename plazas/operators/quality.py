@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plazas.functions.text import PLAIN_DECIMAL
 
 
+def zone_free_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp without zone, from its calendar fields.
+
+    Day number, hour, minute and seconds of a zone-free timestamp involve no
+    time zone, so the value (and any order built on it) is the same in every
+    session, daylight-saving gaps included.
+    """
+    days = F.datediff(ts.cast("date"), F.lit(datetime.date(1970, 1, 1)))
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        days.cast("long") * 86_400_000_000
+        + F.hour(ts).cast("long") * 3_600_000_000
+        + F.minute(ts).cast("long") * 60_000_000
+        + (seconds * 1_000_000).cast("long")
+    )
+
+
 def latest_versions(raw: DataFrame, key: str = "vacancy_id", version: str = "fetched_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``, with ``copies``.
 
@@ -18,7 +37,7 @@ def latest_versions(raw: DataFrame, key: str = "vacancy_id", version: str = "fet
     """
     others = [c for c in raw.columns if c != key]
     order_key = F.struct(
-        (-F.unix_micros(F.col(version).cast("timestamp"))).alias("_newest_first"),
+        (-zone_free_micros(F.col(version))).alias("_newest_first"),
         *[F.col(c) for c in others],
     )
     return (

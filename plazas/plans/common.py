@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 from plazas.session import shared_dir
 
 
+# Version of the stored-table layout; a new layout starts new tables.
+TABLE_FORMAT = "v2"
+
+
 def table_root(spark: SparkSession, data_dir: str, name: str) -> str:
     """Shared folder of a stored table derived from the data folder ``data_dir``.
 
@@ -17,4 +21,4 @@ def table_root(spark: SparkSession, data_dir: str, name: str) -> str:
     never mix rows.
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return shared_dir(spark, "plazas-tables", tag, name)
+    return shared_dir(spark, "plazas-tables", TABLE_FORMAT, tag, name)

@@ -1,9 +1,10 @@
 """Parsing of the raw scraper feed: one JSON message per scraped vacancy record.
 
 Payloads are parsed with ``from_json`` under a fixed schema, on the executors,
-with no Python. Every field is read as text, so numbers sent as text and text
-sent as numbers both arrive intact; numbers and dates are then parsed with the
-same rules as delivered workbooks.
+with no Python. Text fields are read as text, so text sent as a number arrives
+intact. Salary and experience keep the exact value of a JSON number, while a
+quoted value must be a plain decimal, as in delivered workbooks. Dates take
+'YYYY-MM-DD' with an optional time.
 """
 
 from __future__ import annotations

@@ -80,7 +80,8 @@ def _partition_values(path: str) -> list[tuple[str, str]]:
 def stored_files(spark: SparkSession, root: str) -> list[str]:
     """Data files under ``root``; empty when nothing is stored yet."""
     try:
-        return spark.read.parquet(root).inputFiles()
+        # A fixed schema skips footer reads: this only lists files.
+        return spark.read.schema("_listing string").parquet(root).inputFiles()
     except AnalysisException:
         return []
 
@@ -90,40 +91,35 @@ def load_exists(spark: SparkSession, root: str, load_id: str) -> bool:
     return any(marker in f for f in stored_files(spark, root))
 
 
-def current_load_paths(
-    spark: SparkSession,
-    root: str,
+def newest_loads(
+    files: Sequence[str],
     scope: Sequence[str] = (),
     before: str | None = None,
     only: set[tuple] | None = None,
-) -> list[str]:
-    """Folders of the newest load of every scope value; empty when nothing is stored.
+) -> dict[tuple, str]:
+    """Newest load id of every scope value found in ``files``.
 
     ``before`` ignores loads whose id is not below it (the table as it stood
     before that load); ``only`` keeps just those scope values.
     """
-    files = stored_files(spark, root)
-    newest: dict[tuple, tuple[str, str]] = {}
+    newest: dict[tuple, str] = {}
     for f in files:
         values = _partition_values(f)
         names = [n for n, _ in values]
         if LOAD_COLUMN not in names:
             continue
         at = names.index(LOAD_COLUMN)
-        prefix = values[: at + 1]
-        if [n for n, _ in prefix[:-1]] != list(scope):
+        if names[:at] != list(scope):
             continue
-        key = tuple(v for _, v in prefix[:-1])
-        load = prefix[-1][1]
+        key = tuple(v for _, v in values[:at])
+        load = values[at][1]
         if before is not None and load >= before:
             continue
         if only is not None and key not in only:
             continue
-        marker = "/" + LOAD_COLUMN + "="
-        base = f[: f.find("/", f.index(marker) + len(marker))]
-        if key not in newest or load > newest[key][0]:
-            newest[key] = (load, base)
-    return sorted(path for _, path in newest.values())
+        if key not in newest or load > newest[key]:
+            newest[key] = load
+    return newest
 
 
 def read_current(
@@ -136,12 +132,24 @@ def read_current(
 ) -> DataFrame:
     """The newest load of every scope value, with the columns of ``schema`` in order.
 
-    Reads nothing but the chosen folders; an empty table gives an empty frame.
-    Scope columns must be part of ``schema``.
+    The table is listed once; the chosen loads are selected with a filter on
+    the partition columns, so Spark prunes every other folder before reading.
+    An empty table gives an empty frame. Scope columns must be part of ``schema``.
     """
-    paths = current_load_paths(spark, root, scope, before, only)
-    if not paths:
-        return spark.createDataFrame([], schema)
     with_load = T.StructType([*schema.fields, T.StructField(LOAD_COLUMN, T.StringType())])
-    df = spark.read.option("basePath", root).schema(with_load).parquet(*paths)
-    return df.select(*[F.col(f.name) for f in schema.fields])
+    try:
+        table = spark.read.schema(with_load).parquet(root)
+        files = table.inputFiles()
+    except AnalysisException:
+        files = []
+    newest = newest_loads(files, scope, before, only)
+    if not newest:
+        return spark.createDataFrame([], schema)
+    types = {f.name: f.dataType for f in schema.fields}
+    wanted = F.lit(False)
+    for key, load in newest.items():
+        match = F.col(LOAD_COLUMN) == F.lit(load)
+        for name, value in zip(scope, key):
+            match = match & (F.col(name) == F.lit(value).cast(types[name]))
+        wanted = wanted | match
+    return table.filter(wanted).select(*[F.col(f.name) for f in schema.fields])

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +19,11 @@ from pyspark.sql import types as T
 from plazas.sources.store import load_exists, new_load_id, read_current, write_load
 
 BUCKET_COLUMN = "bucket"
-DEFAULT_BUCKETS = 64
+# Buckets of a new table; size it so one bucket holds about a gigabyte. The
+# count is fixed at creation (stored in the table's ``_layout``), since keys
+# must keep their bucket for every later upsert.
+DEFAULT_BUCKETS = 16
+LAYOUT_DIR = "_layout"
 
 
 def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -35,6 +40,20 @@ def newest_by(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     )
 
 
+def table_buckets(spark: SparkSession, root: str, buckets: int) -> int:
+    """Bucket count of the table at ``root``; a new table records ``buckets``."""
+    layout = f"{root.rstrip('/')}/{LAYOUT_DIR}"
+    try:
+        return int(spark.read.schema("buckets int").json(layout).first()["buckets"])
+    except (AnalysisException, TypeError):
+        pass
+    spark.createDataFrame([(int(buckets),)], "buckets int").coalesce(1).write.mode("ignore").json(layout)
+    row = spark.read.schema("buckets int").json(layout).first()
+    if row is None or row["buckets"] is None:
+        raise RuntimeError(f"the table layout at {layout} is unreadable")
+    return int(row["buckets"])
+
+
 def stored_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(BUCKET_COLUMN, T.IntegerType())])
 
@@ -66,9 +85,11 @@ def upsert(
 
     Returns (load id, rows of touched buckets before the load, rows after it);
     the caller may derive change sets from the two frames. When the load
-    already exists nothing is written again.
+    already exists nothing is written again. ``buckets`` only applies when the
+    table is created.
     """
     load_id = load_id or new_load_id()
+    buckets = table_buckets(spark, root, buckets)
     incoming = (
         newest_by(rows.select(*schema.fieldNames()), key, order)
         .withColumn(BUCKET_COLUMN, bucket_of(F.col(key), buckets))

@@ -176,10 +176,8 @@ def ingest_workbooks(spark: SparkSession, folder: str, sheet: str | None = None)
         .select("path", "content")
     )
     rows = files.mapInPandas(_parse_files(sheet), WORKBOOK_SCHEMA)
-    posted = F.coalesce(
-        F.try_to_timestamp(F.col("posted_at"), F.lit("yyyy-MM-dd HH:mm:ss")),
-        F.try_to_timestamp(F.col("posted_at"), F.lit("yyyy-MM-dd")),
-    ).cast("timestamp_ntz")
+    date_text = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+    posted = F.when(F.col("posted_at").rlike(date_text), F.col("posted_at").try_cast("timestamp_ntz"))
     whole = F.col("vacancy_id").rlike(r"^[0-9]+$")
     return rows.select(
         "source_file",

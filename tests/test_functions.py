@@ -237,3 +237,22 @@ def test_geojson_boundaries(spark, tmp_path):
     got = {r.feature_id: (r.geo_key, len(r.coordinates)) for r in df.collect()}
     assert got == {"A": ("01", 1), "B": ("0", 2)}
     assert boundary_vertices(df).count() == 12
+
+
+def test_latest_versions_ignore_session_time_zone(spark):
+    import datetime
+
+    from plazas.operators.quality import latest_versions
+
+    # 02:30 on 2022-04-03 does not exist in Mexico City (clocks jump to 03:00).
+    rows = [(1, "a", datetime.datetime(2022, 4, 3, 2, 30)), (1, "b", datetime.datetime(2022, 4, 3, 3, 30)),
+            (2, "x", datetime.datetime(1969, 12, 31, 23, 59, 59))]
+    df = spark.createDataFrame(rows, "vacancy_id long, title string, fetched_at timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Mexico_City", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = sorted((r.vacancy_id, r.title, r.copies) for r in latest_versions(df).collect())
+            assert got == [(1, "b", 2), (2, "x", 1)], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
