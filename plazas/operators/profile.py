@@ -403,3 +403,42 @@ def skill_demand_growth(raw: DataFrame, field: str = "hard_skills") -> DataFrame
             (F.col("mentions") - F.col("previous_mentions")).alias("change"),
         )
     )
+
+
+def vacancy_count(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per ``by`` group (one row overall when ``by`` is empty); repeats count."""
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("vacancies"))
+
+
+def mean_salary(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mean salary midpoint per ``by`` group over rows with both bounds parsed.
+
+    Rounded half-even to 2 decimals with exact decimal arithmetic; null for a
+    group without such rows. Callers keep ``country`` in ``by`` so currencies
+    are never pooled.
+    """
+    return df.groupBy(*by).agg(*measure_sums()).select(*by, mean_salary_col().alias("mean_salary"))
+
+
+def mean_experience(df: DataFrame, by: Sequence[str] = (), method: str = "pooled") -> DataFrame:
+    """Mean years of experience per ``by`` group, rounded half-even to 1 decimal.
+
+    ``pooled`` averages all rows with parsable experience; ``group_mean``
+    averages the means of each distinct ``education`` value, which needs the
+    ``education`` column (see :func:`with_education`).
+    """
+    exp = experience(F.col("experience_years"))
+    if method == "pooled":
+        return df.groupBy(*by).agg(F.bround(F.avg(exp), 1).alias("mean_experience"))
+    if method != "group_mean":
+        raise ValueError(f"unknown method {method!r}; use 'pooled' or 'group_mean'")
+    per_value = df.groupBy(*by, "education").agg(F.avg(exp).alias("m"))
+    return per_value.groupBy(*by).agg(F.bround(F.avg("m"), 1).alias("mean_experience"))
+
+
+def monthly_trend(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per ``by`` group and calendar month of publication; null dates form one month."""
+    return (
+        df.groupBy(*by, month_of(F.col("posted_at")).alias("month"))
+        .agg(F.count(F.lit(1)).alias("vacancies"))
+    )

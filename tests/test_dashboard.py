@@ -210,3 +210,32 @@ def test_top_areas_in_states(spark, data_dir):
     df = dashboard.top_areas_in_states(spark, data_dir, "Mexico", sorted(chosen), k=2)
     assert_rows(df, expected, ["area", "vacancies", "rank"])
     assert dashboard.top_areas_in_states(spark, data_dir, "Mexico", [], k=2).count() == 0
+
+
+def test_generic_aggregates_agree_with_reports(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from plazas.operators import profile, slices
+    from plazas.sources.tables import education_rules, read_vacancies
+
+    raw = read_vacancies(spark, data_dir).filter(F.col("country").isNotNull() & F.col("state").isNotNull())
+    joined = (
+        profile.vacancy_count(raw, ["country", "state"])
+        .join(profile.mean_salary(raw, ["country", "state"]), ["country", "state"])
+        .join(profile.mean_experience(raw, ["country", "state"]), ["country", "state"])
+    )
+    cols = ["country", "state", "vacancies", "mean_salary", "mean_experience"]
+    expected = [tuple(r[c] for c in cols) for r in dashboard.state_profile(spark, data_dir).collect()]
+    assert_rows(joined, expected, cols)
+
+    typed = profile.with_education(read_vacancies(spark, data_dir), education_rules(spark, data_dir))
+    ti = slices.by_area_education(slices.by_country(typed, "Mexico"), "TI")
+    by_means = profile.mean_experience(ti, [], method="group_mean").first()[0]
+    report = (
+        dashboard.mean_experience_level_means(spark, data_dir)
+        .filter("country = 'Mexico' AND area = 'TI' AND level = 'Todos'")
+        .first()
+    )
+    assert by_means == report["mean_experience"]
+    trend = profile.monthly_trend(slices.by_country(typed, "Mexico"), ["area"]).filter("area = 'TI'")
+    assert trend.agg(F.sum("vacancies")).first()[0] == ti.count()
