@@ -31,13 +31,9 @@ def typed_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(tables.read_vacancies(spark, data_dir), tables.education_rules(spark, data_dir))
 
 
-def _schema_of(df: DataFrame) -> T.StructType:
-    return df.schema
-
-
 def _store_snapshot(spark: SparkSession, df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
     write_load(df, root, partition_by=partition_by)
-    return read_current(spark, root, _schema_of(df))
+    return read_current(spark, root, df.schema)
 
 
 def conform_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
