@@ -190,9 +190,9 @@ def frequent_itemsets(df: DataFrame, min_support: float = 0.005, field: str = "h
     """
     # Each distinct basket gets an id once, so restricted baskets can be rebuilt
     # by grouping on it (a group is one basket's items, never a whole country).
-    baskets = cut_lineage(country_baskets(df, field).withColumn("basket_id", F.monotonically_increasing_id()))
-    totals = baskets.groupBy("country").agg(F.sum("w").alias("N"))
-    items = baskets.select("basket_id", "country", "w", F.explode("items").alias("item"))
+    baskets = country_baskets(df, field).withColumn("basket_id", F.monotonically_increasing_id())
+    items = cut_lineage(baskets.select("basket_id", "country", "w", F.explode("items").alias("item")))
+    totals = cut_lineage(baskets.groupBy("country").agg(F.sum("w").alias("N")))
 
     def qualify(counts: DataFrame) -> DataFrame:
         return (
@@ -212,10 +212,12 @@ def frequent_itemsets(df: DataFrame, min_support: float = 0.005, field: str = "h
     while not level.isEmpty():
         levels.append(level.withColumn("size", F.lit(k)))
         k += 1
+        # Only items of frequent (k-1)-sets can be in a frequent k-set; the item
+        # table shrinks at every level.
         allowed = level.select("country", F.explode("itemset").alias("item")).distinct()
+        items = cut_lineage(items.join(allowed, ["country", "item"], "left_semi"))
         restricted = (
-            items.join(allowed, ["country", "item"], "left_semi")
-            .groupBy("basket_id", "country", "w")
+            items.groupBy("basket_id", "country", "w")
             .agg(F.array_sort(F.collect_list("item")).alias("items"))
             .filter(F.size("items") >= k)
             .groupBy("country", "items")
