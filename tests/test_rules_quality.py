@@ -197,8 +197,10 @@ def test_area_from_title(spark, data_root):
     missing = [v for v in vacancy_rows(data_dir) if v["area"] is None and v["title"] and any(ch.isalpha() for ch in v["title"])]
     assert len(rows) == len(missing)
     assert all(r["predicted_area"] in labels for r in rows)
-    accuracy = classify.holdout_accuracy(read_vacancies(spark, data_dir), stop_word_list(spark, data_dir))
-    assert accuracy >= 0.75, accuracy
+    for folder in ("sf0.001", "sf0.01"):
+        d = os.path.join(data_root, folder)
+        accuracy = classify.holdout_accuracy(read_vacancies(spark, d), stop_word_list(spark, d))
+        assert accuracy >= 0.75, (folder, accuracy)
 
 
 def test_cross_portal_reposts_groups_same_job(spark):
