@@ -70,9 +70,3 @@ def conform_vacancies(raw: DataFrame, rules: Sequence[tuple[str, str]]) -> DataF
         "fetched_at",
         "batch",
     )
-
-
-def salary_midpoint_parts(lo: Column, hi: Column) -> tuple[Column, Column]:
-    """(sum term, count term) of the salary midpoint for rows with both bounds parsed."""
-    both = lo.isNotNull() & hi.isNotNull()
-    return F.when(both, lo + hi), F.when(both, F.lit(1)).otherwise(F.lit(0))
