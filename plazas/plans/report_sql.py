@@ -370,3 +370,137 @@ m AS (
 r AS (SELECT *, CAST(rank() OVER (PARTITION BY program, track, kind ORDER BY mentions DESC) AS INTEGER) AS rank FROM c)
 SELECT program, track, kind, skill, mentions, rank FROM r WHERE rank <= 3
 """
+
+# Normalised education of every distinct raw pair. DuckDB's strip_accents folds
+# the accented Latin letters the same way (other scripts may differ); the
+# synonym rules are applied in rule order by a recursive step per rule.
+EDUCATION_MAP = r"""
+WITH RECURSIVE pairs AS (
+  SELECT education_a, education_b, count(*) AS vacancies,
+         trim(regexp_replace(replace(regexp_replace(strip_accents(
+             coalesce(education_a, 'NA') || ' ' || coalesce(education_b, 'NA')),
+             '[^\p{L}\p{Nd}]', ' ', 'g'), 'C ', ''), ' +', ' ', 'g'), ' ') AS text
+  FROM vacancies GROUP BY education_a, education_b
+), rules AS (
+  SELECT row_number() OVER (ORDER BY rule_no) AS step, pattern, replacement FROM education_synonyms
+), steps AS (
+  SELECT education_a, education_b, vacancies, text, 0 AS step FROM pairs
+  UNION ALL
+  SELECT s.education_a, s.education_b, s.vacancies, replace(s.text, r.pattern, r.replacement), s.step + 1
+  FROM steps s JOIN rules r ON r.step = s.step + 1
+), done AS (
+  SELECT education_a, education_b, vacancies, string_split(text, ' ') AS tokens
+  FROM steps WHERE step = (SELECT count(*) FROM rules)
+)
+SELECT education_a, education_b,
+       array_to_string(list_filter(tokens, lambda x, i: list_position(tokens, x) = i), ',') AS education,
+       vacancies
+FROM done
+"""
+
+NORMALIZE_EDUCATION = EDUCATION_MAP
+
+_LEVELS = "['Primaria', 'Secundaria', 'Bachillerato', 'Tecnica', 'Practicas', 'Licenciatura', 'Ingenieria', 'Maestria']"
+
+# Vacancy rows with their education and one row per level they fall in.
+_LEVELLED = f"""
+WITH e AS ({EDUCATION_MAP}), m AS ({_MEASURES})
+SELECT m.*, e.education,
+       unnest(list_filter({_LEVELS}, lambda l: contains(e.education, l)) || ['Todos']) AS level
+FROM m JOIN e ON m.education_a IS NOT DISTINCT FROM e.education_a
+             AND m.education_b IS NOT DISTINCT FROM e.education_b
+"""
+
+EDUCATION_TOKEN_COUNTS = f"""
+WITH e AS ({EDUCATION_MAP}),
+t AS (
+  SELECT v.country, unnest(string_split(e.education, ',')) AS token
+  FROM vacancies v JOIN e ON v.education_a IS NOT DISTINCT FROM e.education_a
+                         AND v.education_b IS NOT DISTINCT FROM e.education_b
+)
+SELECT country, token, count(*) AS vacancies, token IN (SELECT unnest({_LEVELS})) AS is_level
+FROM t GROUP BY country, token
+"""
+
+EDUCATION_LEVEL_MIX = f"""
+WITH l AS ({_LEVELLED}),
+c AS (SELECT country, level, count(*) AS n FROM l WHERE country IS NOT NULL GROUP BY country, level),
+grid AS (
+  SELECT country, unnest({_LEVELS} || ['Todos']) AS level
+  FROM (SELECT DISTINCT country FROM vacancies WHERE country IS NOT NULL)
+)
+SELECT g.country, g.level, CAST(coalesce(c.n, 0) AS BIGINT) AS vacancies,
+       coalesce(c.n, 0) / t.n AS share
+FROM grid g LEFT JOIN c USING (country, level)
+JOIN c AS t ON t.country = g.country AND t.level = 'Todos'
+"""
+
+AREA_PROFILE = f"""
+WITH l AS ({_LEVELLED}),
+g AS (
+  SELECT country, level, area, count(*) AS vacancies,
+         CAST(sum(lo + hi) FILTER (WHERE lo IS NOT NULL AND hi IS NOT NULL) * 100 AS HUGEINT) AS cents,
+         count(*) FILTER (WHERE lo IS NOT NULL AND hi IS NOT NULL) AS salaried,
+         round_even(avg(exp), 1) AS mean_experience
+  FROM l WHERE country IS NOT NULL AND area IS NOT NULL
+  GROUP BY country, level, area
+), q AS (
+  SELECT country, level, area, cents, salaried,
+         abs(cents) // (2 * salaried) AS fq, abs(cents) % (2 * salaried) AS r
+  FROM g WHERE salaried > 0
+), totals AS (
+  SELECT area, count(*) AS area_total FROM vacancies WHERE area IS NOT NULL GROUP BY area
+)
+SELECT g.country, g.level, g.area, g.vacancies,
+       sign(q.cents) * (q.fq + CASE WHEN 2 * q.r > 2 * q.salaried OR (2 * q.r = 2 * q.salaried AND q.fq % 2 = 1)
+                                    THEN 1 ELSE 0 END) / 100.0 AS mean_salary,
+       g.mean_experience, totals.area_total
+FROM g LEFT JOIN q USING (country, level, area) LEFT JOIN totals USING (area)
+"""
+
+AREA_MONTHLY_TREND = f"""
+WITH l AS ({_LEVELLED})
+SELECT country, level, area, CAST(date_trunc('month', posted_at) AS DATE) AS month, count(*) AS vacancies
+FROM l WHERE country IS NOT NULL AND area IS NOT NULL
+GROUP BY ALL
+"""
+
+MEAN_EXPERIENCE_LEVEL_MEANS = f"""
+WITH l AS ({_LEVELLED}),
+per_value AS (
+  SELECT country, level, area, education, avg(exp) AS m
+  FROM l WHERE country IS NOT NULL AND area IS NOT NULL
+  GROUP BY country, level, area, education
+)
+SELECT country, level, area, round_even(avg(m), 1) AS mean_experience, count(m) AS groups
+FROM per_value GROUP BY country, level, area
+"""
+
+AREA_TOP_SKILLS = f"""
+WITH l AS ({_LEVELLED}),
+m AS (
+  SELECT country, level, area, 'hard' AS kind, unnest(string_split(hard_skills, ' ')) AS skill
+  FROM l WHERE hard_skills IS NOT NULL AND hard_skills <> 'NA'
+  UNION ALL
+  SELECT country, level, area, 'soft', unnest(string_split(soft_skills, ' '))
+  FROM l WHERE soft_skills IS NOT NULL AND soft_skills <> 'NA'
+), c AS (
+  SELECT country, level, area, kind, skill, count(*) AS mentions
+  FROM m WHERE country IS NOT NULL AND area IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY country, level, area, kind ORDER BY mentions DESC) AS INTEGER) AS rank
+  FROM c
+)
+SELECT country, level, area, kind, skill, mentions, rank FROM r WHERE rank <= 3
+"""
+
+PROGRAM_LEVEL_MIX = f"""
+WITH s AS ({PROGRAM_SLICE}), e AS ({EDUCATION_MAP}),
+l AS (
+  SELECT s.program, s.track,
+         unnest(list_filter({_LEVELS}, lambda x: contains(e.education, x)) || ['Todos']) AS level
+  FROM s JOIN e ON s.education_a IS NOT DISTINCT FROM e.education_a
+               AND s.education_b IS NOT DISTINCT FROM e.education_b
+)
+SELECT program, track, level, count(*) AS vacancies FROM l GROUP BY ALL
+"""
