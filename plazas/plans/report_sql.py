@@ -504,3 +504,59 @@ l AS (
 )
 SELECT program, track, level, count(*) AS vacancies FROM l GROUP BY ALL
 """
+
+# Typed vacancy rows: plain-decimal salaries rounded half up to cents, experience
+# as a double, the date of publication and the normalised education.
+CONFORM_VACANCIES = f"""
+WITH e AS ({EDUCATION_MAP})
+SELECT v.vacancy_id, v.country, v.state, v.area, v.title, CAST(v.posted_at AS DATE) AS posted_on,
+       v.education_a, v.education_b,
+       CASE WHEN regexp_full_match(trim(v.salary_lo, ' '), '-?[0-9]+(\\.[0-9]+)?')
+            THEN TRY_CAST(round(TRY_CAST(trim(v.salary_lo, ' ') AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) END AS salary_lo,
+       CASE WHEN regexp_full_match(trim(v.salary_hi, ' '), '-?[0-9]+(\\.[0-9]+)?')
+            THEN TRY_CAST(round(TRY_CAST(trim(v.salary_hi, ' ') AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) END AS salary_hi,
+       CASE WHEN regexp_full_match(trim(v.experience_years, ' '), '-?[0-9]+(\\.[0-9]+)?')
+            THEN CAST(trim(v.experience_years, ' ') AS DOUBLE) END AS experience_years,
+       v.hard_skills, v.soft_skills, v.program_codes, v.track_codes, e.education,
+       v.portal, v.fetched_at, v.batch
+FROM vacancies v JOIN e ON v.education_a IS NOT DISTINCT FROM e.education_a
+                       AND v.education_b IS NOT DISTINCT FROM e.education_b
+"""
+
+LOAD_MONTHLY_BATCH = CONFORM_VACANCIES
+
+# The report view: typed rows plus the map key of an exactly matching state.
+PREPARE_VACANCY_VIEW = f"""
+WITH c AS ({CONFORM_VACANCIES})
+SELECT c.vacancy_id, c.country, c.state, c.area, c.title, c.posted_on, c.education_a, c.education_b,
+       c.salary_lo, c.salary_hi, c.experience_years, c.hard_skills, c.soft_skills, c.program_codes,
+       c.track_codes, c.education, k.geo_key, c.portal, c.fetched_at, c.batch
+FROM c LEFT JOIN state_keys k ON c.country = k.country AND c.state = k.state
+"""
+
+PROGRAM_TRACKS = f"""
+WITH s AS ({PROGRAM_SLICE})
+SELECT program, vacancy_id, state, area, title, track, hard_skills, soft_skills FROM s
+"""
+
+# One basket of sorted distinct items per slice row and kind.
+SKILL_BASKETS = f"""
+WITH s AS ({PROGRAM_SLICE}),
+k AS (
+  SELECT program, 'hard' AS kind, vacancy_id, track, hard_skills AS field FROM s
+  UNION ALL
+  SELECT program, 'soft', vacancy_id, track, soft_skills FROM s
+), p AS (
+  SELECT *, regexp_split_to_array(trim(field, ' '), '[ ,]') AS pieces FROM k
+)
+SELECT program, kind, vacancy_id, track,
+       CASE WHEN field IS NULL THEN CAST([] AS VARCHAR[])
+            ELSE list_sort(list_distinct(CASE WHEN pieces[-1] = '' THEN pieces[1:len(pieces) - 1] ELSE pieces END))
+       END AS items
+FROM p WHERE field IS NULL OR trim(field, ' ') <> ''
+"""
+
+LOAD_FIRST_READABLE_SOURCE = "SELECT * FROM vacancies"
+LOAD_PROGRAM_CATALOG = "SELECT program, program_code, track, track_code FROM program_catalog"
+LOAD_STATE_KEYS = "SELECT country, state, geo_key FROM state_keys"
+LOAD_BOUNDARIES = "SELECT feature_id, country, geo_key, coordinates FROM boundaries"
