@@ -560,3 +560,91 @@ LOAD_FIRST_READABLE_SOURCE = "SELECT * FROM vacancies"
 LOAD_PROGRAM_CATALOG = "SELECT program, program_code, track, track_code FROM program_catalog"
 LOAD_STATE_KEYS = "SELECT country, state, geo_key FROM state_keys"
 LOAD_BOUNDARIES = "SELECT feature_id, country, geo_key, coordinates FROM boundaries"
+
+_VACANCY_COLUMNS = (
+    "vacancy_id, country, state, area, title, posted_at, education_a, education_b, salary_lo, salary_hi, "
+    "experience_years, hard_skills, soft_skills, program_codes, track_codes, portal, fetched_at, batch"
+)
+_TIE_ORDER = ", ".join(
+    f"{c} ASC NULLS FIRST"
+    for c in _VACANCY_COLUMNS.split(", ")
+    if c not in ("vacancy_id", "fetched_at")
+)
+
+# Latest fetched version of each vacancy; ties go to the least row, nulls first.
+LATEST_VACANCY_VERSIONS = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY vacancy_id ORDER BY fetched_at DESC, {_TIE_ORDER}) AS pick,
+         count(*) OVER (PARTITION BY vacancy_id) AS copies
+  FROM vacancies
+)
+SELECT {_VACANCY_COLUMNS}, copies FROM r WHERE pick = 1
+"""
+
+# Feed messages with their rejection reason (null when valid).
+_FEED_CHECKED = """
+SELECT *,
+  CASE WHEN payload IS NULL OR NOT json_valid(payload) OR json_type(payload) <> 'OBJECT' THEN 'not_json'
+       WHEN json_type(payload, '$.ID') IN ('UBIGINT', 'BIGINT')
+            AND TRY_CAST(json_extract_string(payload, '$.ID') AS BIGINT) >= 0 THEN NULL
+       WHEN json_type(payload, '$.ID') = 'VARCHAR'
+            AND regexp_full_match(json_extract_string(payload, '$.ID'), '[0-9]+')
+            AND TRY_CAST(json_extract_string(payload, '$.ID') AS BIGINT) IS NOT NULL THEN NULL
+       ELSE 'bad_id' END AS reason
+FROM feed_records
+"""
+
+FEED_QUARANTINE = f"""
+WITH c AS ({_FEED_CHECKED})
+SELECT record_id, portal, fetched_at, batch, payload, reason FROM c WHERE reason IS NOT NULL
+"""
+
+
+def _feed_number(key: str, decimal: bool) -> str:
+    path = f"'$.\"{key}\"'"
+    text = f"json_extract_string(payload, {path})"
+    if decimal:
+        parsed = f"TRY_CAST(round(TRY_CAST(trim({text}, ' ') AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2))"
+        number = f"TRY_CAST(round(CAST(json_extract(payload, {path}) AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2))"
+    else:
+        parsed = f"CAST(trim({text}, ' ') AS DOUBLE)"
+        number = f"CAST(json_extract(payload, {path}) AS DOUBLE)"
+    return (
+        f"CASE WHEN json_type(payload, {path}) = 'VARCHAR' THEN "
+        f"CASE WHEN regexp_full_match(trim({text}, ' '), '-?[0-9]+(\\.[0-9]+)?') THEN {parsed} END "
+        f"WHEN json_type(payload, {path}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN {number} END"
+    )
+
+
+def _feed_text(key: str) -> str:
+    return f"json_extract_string(payload, '$.\"{key}\"')"
+
+
+# Newest valid feed version of every vacancy.
+INGEST_FEED_TO_VACANCIES = f"""
+WITH c AS ({_FEED_CHECKED}),
+t AS (
+  SELECT CAST(json_extract_string(payload, '$.ID') AS BIGINT) AS vacancy_id,
+         {_feed_text("Pais")} AS country, {_feed_text("Estado")} AS state,
+         coalesce({_feed_text("Area Amplia")}, {_feed_text("Area.Amplia")}) AS area,
+         {_feed_text("Titulo")} AS title,
+         coalesce({_feed_text("Fecha de Publicacion")}, {_feed_text("Fecha.de.Publicacion")}) AS date_text,
+         {_feed_text("Educacion")} AS education_a, {_feed_text("Educativo")} AS education_b,
+         {_feed_number("Salario_lo", True)} AS salary_lo,
+         {_feed_number("Salario_up", True)} AS salary_hi,
+         {_feed_number("Experiencia_yr", False)} AS experience_years,
+         {_feed_text("Competencias_demandadas")} AS hard_skills,
+         {_feed_text("SoftSkills_demandadas")} AS soft_skills,
+         {_feed_text("Programa")} AS program_codes, {_feed_text("Trayecto")} AS track_codes,
+         portal, fetched_at, record_id
+  FROM c WHERE reason IS NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY vacancy_id ORDER BY fetched_at DESC, record_id DESC) AS pick FROM t
+)
+SELECT vacancy_id, country, state, area, title,
+       CASE WHEN regexp_full_match(date_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?')
+            THEN TRY_CAST(substr(date_text, 1, 10) AS DATE) END AS posted_on,
+       education_a, education_b, salary_lo, salary_hi, experience_years, hard_skills, soft_skills,
+       program_codes, track_codes, portal, fetched_at, record_id
+FROM r WHERE pick = 1
+"""
