@@ -648,3 +648,95 @@ SELECT vacancy_id, country, state, area, title,
        program_codes, track_codes, portal, fetched_at, record_id
 FROM r WHERE pick = 1
 """
+
+# The stream ends in the same table as the batch feed ingestion.
+STREAM_FEED_UPSERT = INGEST_FEED_TO_VACANCIES
+
+STREAM_MONTHLY_AREA_COUNTS = f"""
+WITH t AS ({INGEST_FEED_TO_VACANCIES})
+SELECT country, area, CAST(date_trunc('month', posted_on) AS DATE) AS month, count(*) AS vacancies
+FROM t GROUP BY ALL
+"""
+
+STREAM_SKILL_MENTIONS = f"""
+WITH t AS ({INGEST_FEED_TO_VACANCIES}),
+m AS (
+  SELECT country, area, 'hard' AS kind, unnest(string_split(hard_skills, ' ')) AS skill
+  FROM t WHERE hard_skills IS NOT NULL AND hard_skills <> 'NA'
+  UNION ALL
+  SELECT country, area, 'soft', unnest(string_split(soft_skills, ' '))
+  FROM t WHERE soft_skills IS NOT NULL AND soft_skills <> 'NA'
+)
+SELECT country, area, kind, skill, count(*) AS mentions
+FROM m WHERE country IS NOT NULL AND area IS NOT NULL
+GROUP BY country, area, kind, skill
+"""
+
+# Newest version per vacancy from the delivered table and the feed; the feed wins ties.
+MERGE_FEED_INTO_VACANCIES = f"""
+WITH latest AS ({LATEST_VACANCY_VERSIONS}),
+typed AS (
+  SELECT l.vacancy_id, l.country, l.state, l.area, l.title, CAST(l.posted_at AS DATE) AS posted_on,
+         l.education_a, l.education_b,
+         CASE WHEN regexp_full_match(trim(l.salary_lo, ' '), '-?[0-9]+(\\.[0-9]+)?')
+              THEN TRY_CAST(round(TRY_CAST(trim(l.salary_lo, ' ') AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) END AS salary_lo,
+         CASE WHEN regexp_full_match(trim(l.salary_hi, ' '), '-?[0-9]+(\\.[0-9]+)?')
+              THEN TRY_CAST(round(TRY_CAST(trim(l.salary_hi, ' ') AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) END AS salary_hi,
+         CASE WHEN regexp_full_match(trim(l.experience_years, ' '), '-?[0-9]+(\\.[0-9]+)?')
+              THEN CAST(trim(l.experience_years, ' ') AS DOUBLE) END AS experience_years,
+         l.hard_skills, l.soft_skills, l.program_codes, l.track_codes, l.portal, l.fetched_at,
+         'delivery' AS source, 0 AS priority
+  FROM latest l
+), fed AS (
+  SELECT vacancy_id, country, state, area, title, posted_on, education_a, education_b, salary_lo, salary_hi,
+         experience_years, hard_skills, soft_skills, program_codes, track_codes, portal, fetched_at,
+         'feed' AS source, 1 AS priority
+  FROM ({INGEST_FEED_TO_VACANCIES})
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY vacancy_id ORDER BY fetched_at DESC, priority DESC) AS pick
+  FROM (SELECT * FROM typed UNION ALL SELECT * FROM fed)
+)
+SELECT vacancy_id, country, state, area, title, posted_on, education_a, education_b, salary_lo, salary_hi,
+       experience_years, hard_skills, soft_skills, program_codes, track_codes, portal, fetched_at, source
+FROM r WHERE pick = 1
+"""
+
+# Pair co-occurrence and lift of hard-skill baskets per country.
+SKILL_PAIR_LIFT = """
+WITH b AS (
+  SELECT country, regexp_split_to_array(trim(hard_skills, ' '), '[ ,]') AS pieces, hard_skills
+  FROM vacancies WHERE country IS NOT NULL
+), items AS (
+  SELECT row_number() OVER () AS basket, country,
+         CASE WHEN hard_skills IS NULL THEN CAST([] AS VARCHAR[])
+              ELSE list_distinct(CASE WHEN pieces[-1] = '' THEN pieces[1:len(pieces) - 1] ELSE pieces END) END AS items
+  FROM b WHERE hard_skills IS NULL OR trim(hard_skills, ' ') <> ''
+), totals AS (SELECT country, count(*) AS n FROM items GROUP BY country),
+one AS (SELECT basket, country, unnest(items) AS item FROM items),
+singles AS (SELECT country, item, count(*) AS c FROM one GROUP BY country, item),
+pairs AS (
+  SELECT a.country, a.item AS skill_a, b.item AS skill_b, count(*) AS together
+  FROM one a JOIN one b ON a.basket = b.basket AND a.item < b.item
+  GROUP BY a.country, a.item, b.item
+)
+SELECT p.country, p.skill_a, p.skill_b, p.together, p.together / t.n AS support,
+       p.together * t.n / (sa.c * sb.c) AS lift
+FROM pairs p JOIN totals t USING (country)
+JOIN singles sa ON sa.country = p.country AND sa.item = p.skill_a
+JOIN singles sb ON sb.country = p.country AND sb.item = p.skill_b
+"""
+
+# Monthly hard-skill mentions beside the previous calendar month's.
+SKILL_DEMAND_GROWTH = """
+WITH m AS (
+  SELECT country, CAST(date_trunc('month', posted_at) AS DATE) AS month,
+         unnest(string_split(hard_skills, ' ')) AS skill
+  FROM vacancies
+  WHERE country IS NOT NULL AND posted_at IS NOT NULL AND hard_skills IS NOT NULL AND hard_skills <> 'NA'
+), c AS (SELECT country, skill, month, count(*) AS mentions FROM m GROUP BY ALL)
+SELECT c.country, c.skill, c.month, c.mentions,
+       CAST(coalesce(p.mentions, 0) AS BIGINT) AS previous_mentions,
+       c.mentions - coalesce(p.mentions, 0) AS change
+FROM c LEFT JOIN c AS p
+  ON p.country = c.country AND p.skill = c.skill AND p.month = CAST(c.month - INTERVAL 1 MONTH AS DATE)
+"""
