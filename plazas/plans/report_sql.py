@@ -4,6 +4,8 @@ Each constant is an independent statement of one report, written in plain SQL
 without the Spark code paths; the tests run it in DuckDB and compare.
 """
 
+import itertools
+
 # Vacancies per area over all countries.
 AREA_TOTAL = """
 SELECT area, count(*) AS vacancies
@@ -740,3 +742,71 @@ SELECT c.country, c.skill, c.month, c.mentions,
 FROM c LEFT JOIN c AS p
   ON p.country = c.country AND p.skill = c.skill AND p.month = CAST(c.month - INTERVAL 1 MONTH AS DATE)
 """
+
+
+def _baskets_sql(rows_sql: str, field: str) -> str:
+    """Baskets (sorted distinct items) of ``field`` for the rows of ``rows_sql``; blank fields give none."""
+    return f"""
+SELECT CASE WHEN {field} IS NULL THEN CAST([] AS VARCHAR[])
+            ELSE list_distinct(CASE WHEN p[-1] = '' THEN p[1:len(p) - 1] ELSE p END) END AS items
+FROM (SELECT {field}, regexp_split_to_array(trim({field}, ' '), '[ ,]') AS p FROM ({rows_sql}))
+WHERE {field} IS NULL OR trim({field}, ' ') <> ''
+"""
+
+
+def _rules_sql(baskets_sql: str, anchors: tuple[str, ...]) -> str:
+    """Rules from subsets of ``anchors`` (at most nine items) to items outside them."""
+    names = sorted(set(anchors))
+    subsets = [c for size in range(0, min(9, len(names)) + 1) for c in itertools.combinations(names, size)]
+    values = ", ".join("([" + ", ".join("'" + a.replace("'", "''") + "'" for a in s) + "]::VARCHAR[])" for s in subsets)
+    anchor_list = "[" + ", ".join("'" + a.replace("'", "''") + "'" for a in names) + "]::VARCHAR[]"
+    return f"""
+WITH b AS ({baskets_sql}),
+a AS (SELECT antecedent FROM (VALUES {values}) v(antecedent)),
+na AS (
+  SELECT a.antecedent, count(*) AS n_a FROM a JOIN b ON list_has_all(b.items, a.antecedent)
+  GROUP BY a.antecedent
+),
+y AS (
+  SELECT DISTINCT unnest(items) AS consequent FROM b
+), y_out AS (SELECT consequent FROM y WHERE NOT list_contains({anchor_list}, consequent)),
+ny AS (
+  SELECT y_out.consequent, count(*) AS n_y FROM y_out JOIN b ON list_contains(b.items, y_out.consequent)
+  GROUP BY y_out.consequent
+),
+c AS (
+  SELECT a.antecedent, y_out.consequent, count(*) AS count
+  FROM a JOIN b ON list_has_all(b.items, a.antecedent)
+  JOIN y_out ON list_contains(b.items, y_out.consequent)
+  GROUP BY a.antecedent, y_out.consequent
+)
+SELECT c.antecedent, c.consequent, c.count, c.count / (SELECT count(*) FROM b) AS support,
+       na.n_a / (SELECT count(*) FROM b) AS coverage, c.count / na.n_a AS confidence,
+       (c.count / na.n_a) / (ny.n_y / (SELECT count(*) FROM b)) AS lift
+FROM c JOIN na USING (antecedent) JOIN ny USING (consequent)
+WHERE c.count >= 1 AND c.count / (SELECT count(*) FROM b) >= 0.0001 AND c.count / na.n_a >= 0.0005
+"""
+
+
+_DIGITAL_SLICE = f"SELECT * FROM ({PROGRAM_SLICE}) WHERE program = 'Jóvenes Digitales'"
+
+# Rules of the default program and anchors of the registered rule jobs.
+HARD_SKILL_RULES = _rules_sql(_baskets_sql(_DIGITAL_SLICE, "hard_skills"), ("sql", "excel"))
+SOFT_SKILL_RULES = _rules_sql(_baskets_sql(_DIGITAL_SLICE, "soft_skills"), ("comunicacion", "liderazgo"))
+AREA_SKILL_RULES = _rules_sql(
+    _baskets_sql("SELECT * FROM vacancies WHERE country = 'Mexico' AND area = 'TI'", "hard_skills"), ("sql", "python")
+)
+
+TOP_SKILL_RULES = f"""
+WITH r AS (
+  SELECT 'hard' AS kind, * FROM ({HARD_SKILL_RULES})
+  UNION ALL
+  SELECT 'soft', * FROM ({SOFT_SKILL_RULES})
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (
+           PARTITION BY kind ORDER BY confidence DESC, count DESC, array_to_string(antecedent, ',') ASC, consequent ASC
+         ) AS INTEGER) AS rank
+  FROM r
+)
+SELECT kind, rank, antecedent, consequent, count, support, confidence, lift FROM ranked WHERE rank <= 3
+"""
