@@ -810,3 +810,38 @@ WITH r AS (
 )
 SELECT kind, rank, antecedent, consequent, count, support, confidence, lift FROM ranked WHERE rank <= 3
 """
+
+
+# Frequent hard-skill sets per country (support at least 0.005), grown one item
+# at a time in item order; a candidate is counted over the baskets holding its
+# last item.
+FREQUENT_SKILL_ITEMSETS = """
+WITH RECURSIVE b AS (
+  SELECT row_number() OVER () AS bid, country,
+         CASE WHEN hard_skills IS NULL THEN CAST([] AS VARCHAR[])
+              ELSE list_distinct(CASE WHEN p[-1] = '' THEN p[1:len(p) - 1] ELSE p END) END AS items
+  FROM (SELECT country, hard_skills, regexp_split_to_array(trim(hard_skills, ' '), '[ ,]') AS p
+        FROM vacancies WHERE country IS NOT NULL)
+  WHERE hard_skills IS NULL OR trim(hard_skills, ' ') <> ''
+), n AS (SELECT country, count(*) AS n FROM b GROUP BY country),
+one AS (
+  SELECT b.bid, b.country, unnest(b.items) AS item FROM b
+), f1 AS (
+  SELECT one.country, one.item, count(*) AS c FROM one GROUP BY one.country, one.item
+  HAVING count(*) / (SELECT n.n FROM n WHERE n.country = one.country) >= 0.005
+), sets AS (
+  SELECT country, [item] AS itemset, c AS baskets FROM f1
+  UNION ALL
+  SELECT cand.country, cand.itemset, count(*) AS baskets
+  FROM (
+    SELECT s.country, list_append(s.itemset, f1.item) AS itemset
+    FROM sets s JOIN f1 ON f1.country = s.country AND f1.item > s.itemset[-1]
+  ) cand
+  JOIN one ON one.country = cand.country AND one.item = cand.itemset[-1]
+  JOIN b ON b.bid = one.bid AND list_has_all(b.items, cand.itemset)
+  GROUP BY cand.country, cand.itemset
+  HAVING count(*) / (SELECT n.n FROM n WHERE n.country = cand.country) >= 0.005
+)
+SELECT s.country, s.itemset, CAST(len(s.itemset) AS INTEGER) AS size, s.baskets, s.baskets / n.n AS support
+FROM sets s JOIN n USING (country)
+"""
