@@ -67,13 +67,18 @@ def write_load(
     return load_id
 
 
-def _partition_values(path: str) -> list[tuple[str, str]]:
-    parts = urlparse(path).path.split("/")
+def _partition_values(path: str, root: str = "") -> list[tuple[str, str]]:
+    """``name=value`` folders of a file path below ``root`` (folders above it are ignored)."""
+    file_path = unquote(urlparse(path).path)
+    root_path = unquote(urlparse(root).path).rstrip("/")
+    if root_path and file_path.startswith(root_path + "/"):
+        file_path = file_path[len(root_path) + 1 :]
+    parts = file_path.split("/")
     values = []
     for part in parts[:-1]:
         if "=" in part:
             name, value = part.split("=", 1)
-            values.append((unquote(name), unquote(value)))
+            values.append((name, value))
     return values
 
 
@@ -96,6 +101,7 @@ def newest_loads(
     scope: Sequence[str] = (),
     before: str | None = None,
     only: set[tuple] | None = None,
+    root: str = "",
 ) -> dict[tuple, str]:
     """Newest load id of every scope value found in ``files``.
 
@@ -104,7 +110,7 @@ def newest_loads(
     """
     newest: dict[tuple, str] = {}
     for f in files:
-        values = _partition_values(f)
+        values = _partition_values(f, root)
         names = [n for n, _ in values]
         if LOAD_COLUMN not in names:
             continue
@@ -142,7 +148,7 @@ def read_current(
         files = table.inputFiles()
     except AnalysisException:
         files = []
-    newest = newest_loads(files, scope, before, only)
+    newest = newest_loads(files, scope, before, only, root)
     if not newest:
         return spark.createDataFrame([], schema)
     types = {f.name: f.dataType for f in schema.fields}
