@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plazas.plans.common import table_root
+from plazas.session import data_path
 from plazas.streaming import feed as stream
 
 
@@ -15,7 +16,9 @@ def feed_stream_tables(spark: SparkSession, data_dir: str) -> stream.FeedTables:
 def run_feed(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> stream.FeedTables:
     """Consume the available feed of ``data_dir``; a second run resumes from the checkpoint."""
     tables = feed_stream_tables(spark, data_dir)
-    stream.run_feed_stream(spark, data_dir, tables, max_files_per_trigger, file_glob="feed_records*.parquet")
+    # The glob matches the feed whether it is one Parquet file or a folder of parts.
+    source = data_path(data_dir, "feed_records") + "*"
+    stream.run_feed_stream(spark, source, tables, max_files_per_trigger)
     return tables
 
 

@@ -157,9 +157,9 @@ def run_feed_stream(
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> None:
-    """Consume every feed file available in the folder ``source`` and stop.
+    """Consume every feed file available at ``source`` (a folder or a glob) and stop.
 
-    ``file_glob`` restricts the files read (for a folder shared with other
+    ``file_glob`` restricts the file names read (for a folder shared with other
     tables). The run can be stopped and restarted at any point.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
