@@ -442,3 +442,39 @@ def monthly_trend(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         df.groupBy(*by, month_of(F.col("posted_at")).alias("month"))
         .agg(F.count(F.lit(1)).alias("vacancies"))
     )
+
+
+def skill_specialisation(raw: DataFrame, field: str = "hard_skills") -> DataFrame:
+    """How much more (or less) a state asks for a skill than its country does.
+
+    quotient = (state's mentions of the skill / state's mentions)
+             / (country's mentions of the skill / country's mentions),
+    over rows with a country and a state. Above 1 the state specialises in
+    the skill. Mentions are counted once per (state, skill) group before the
+    country figures are derived from them, so the hot state costs one partial
+    aggregation like any other.
+    """
+    per_state = (
+        raw.filter(F.col("country").isNotNull() & F.col("state").isNotNull())
+        .select("country", "state", F.explode(skill_mentions(F.col(field))).alias("skill"))
+        .groupBy("country", "state", "skill")
+        .agg(F.count(F.lit(1)).alias("mentions"))
+    )
+    state_totals = per_state.groupBy("country", "state").agg(F.sum("mentions").alias("state_mentions"))
+    country_skill = per_state.groupBy("country", "skill").agg(F.sum("mentions").alias("country_skill_mentions"))
+    country_totals = per_state.groupBy("country").agg(F.sum("mentions").alias("country_mentions"))
+    return (
+        per_state.join(state_totals, ["country", "state"])
+        .join(country_skill, ["country", "skill"])
+        .join(country_totals, "country")
+        .select(
+            "country",
+            "state",
+            "skill",
+            "mentions",
+            (
+                (F.col("mentions") / F.col("state_mentions"))
+                / (F.col("country_skill_mentions") / F.col("country_mentions"))
+            ).alias("quotient"),
+        )
+    )

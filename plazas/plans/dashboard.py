@@ -121,3 +121,8 @@ def area_salary_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_demand_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month change of hard-skill mentions per country."""
     return profile.skill_demand_growth(read_vacancies(spark, data_dir))
+
+
+def state_skill_specialisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location quotient of every hard skill per state against its country."""
+    return profile.skill_specialisation(read_vacancies(spark, data_dir))

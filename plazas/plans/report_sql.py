@@ -845,3 +845,16 @@ one AS (
 SELECT s.country, s.itemset, CAST(len(s.itemset) AS INTEGER) AS size, s.baskets, s.baskets / n.n AS support
 FROM sets s JOIN n USING (country)
 """
+
+# Location quotient of every hard skill per state against its country.
+STATE_SKILL_SPECIALISATION = """
+WITH m AS (
+  SELECT country, state, unnest(string_split(hard_skills, ' ')) AS skill
+  FROM vacancies
+  WHERE country IS NOT NULL AND state IS NOT NULL AND hard_skills IS NOT NULL AND hard_skills <> 'NA'
+), p AS (SELECT country, state, skill, count(*) AS mentions FROM m GROUP BY ALL)
+SELECT country, state, skill, mentions,
+       (mentions / sum(mentions) OVER (PARTITION BY country, state))
+       / (sum(mentions) OVER (PARTITION BY country, skill) / sum(mentions) OVER (PARTITION BY country)) AS quotient
+FROM p
+"""

@@ -62,3 +62,23 @@ def test_vacancy_reach_by_country(spark, data_dir):
     for c, s in ids.items():
         assert got[c].months == len(months[c])
         assert abs(got[c].distinct_vacancies - len(s)) <= max(2, 0.03 * len(s)), (c, got[c], len(s))
+
+
+def test_state_skill_specialisation(spark, data_dir):
+    per_state = Counter()
+    for v in vacancy_rows(data_dir):
+        if v["country"] is None or v["state"] is None:
+            continue
+        for s in brute.mentions(v["hard_skills"]):
+            per_state[(v["country"], v["state"], s)] += 1
+    state_tot, skill_tot, country_tot = Counter(), Counter(), Counter()
+    for (c, st, s), n in per_state.items():
+        state_tot[(c, st)] += n
+        skill_tot[(c, s)] += n
+        country_tot[c] += n
+    expected = [
+        (c, st, s, n, (n / state_tot[(c, st)]) / (skill_tot[(c, s)] / country_tot[c]))
+        for (c, st, s), n in per_state.items()
+    ]
+    cols = ["country", "state", "skill", "mentions", "quotient"]
+    assert_rows(dashboard.state_skill_specialisation(spark, data_dir), expected, cols)
