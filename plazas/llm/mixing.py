@@ -18,12 +18,11 @@ each on their own; an empty table gives an empty mix.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from plazas.llm.columns import let
 from plazas.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -32,7 +31,7 @@ MAX_REPEATS = 3
 # Words in a block, and the least number of blocks in a source, so that small
 # sources also meet their targets closely.
 BLOCK_WORDS = 4096
-MIN_BLOCKS = 400
+MIN_BLOCKS = 100
 # Blocks in an output shard: some 16 million words.
 SHARD_BLOCKS = 4096
 # Documents of a source whose running sum one task takes.
@@ -41,11 +40,6 @@ RUN_DOCS = 100_000
 STRIDE = 2_147_483_647
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, with ``value`` evaluated once."""
-    return F.transform(F.array(value), lambda v: body(v))[0]
-
-
 def uniform(*parts: Column) -> Column:
     """A number in [0, 1) that depends only on ``parts``."""
     return F.pmod(F.xxhash64(*parts), F.lit(1 << 52)) / F.lit(float(1 << 52))
@@ -235,3 +229,33 @@ def mix(
 def taken_words(mixed: DataFrame) -> DataFrame:
     """Per document of a mix: ``id``, ``size``, ``source_size``, ``target`` and the words ``taken``, repeats counted."""
     return mixed.groupBy("id", "source", "start", "nth", "size", "source_size", "target").agg(F.sum("words").alias("taken"), F.count("*").alias("ranges"))
+
+
+def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """The mix as texts: one row per drawn word range, with the columns of ``docs``, its ``shard`` and ``place``.
+
+    Sort each shard by ``place`` to read it in its shuffled order. ``options``
+    are those of :func:`mix`. A document's ranges are gathered before they meet
+    its text, so texts move once.
+    """
+    columns, key = docs.columns, id_col
+    if not docs.groupBy(id_col).count().where(F.col(id_col).isNull() | (F.col("count") > 1)).isEmpty():
+        key = "row_of_mix"
+        docs = cut_lineage(docs.withColumn(key, F.monotonically_increasing_id()))
+    drawn = mix(docs, key, text_col, source_col, **options).where(F.col("shard").isNotNull())
+    ranges = drawn.groupBy(F.col("id").alias("mixed_id")).agg(
+        F.first("size").alias("mixed_size"), F.collect_list(F.struct("shard", "place", "first_word", "words")).alias("ranges")
+    )
+    text = F.col(text_col)
+
+    def cut(words: Column) -> Column:
+        return F.transform(
+            "ranges", lambda r: F.struct(r["shard"], r["place"], F.array_join(F.slice(words, r["first_word"] + 1, r["words"]), "").alias("passage"))
+        )
+
+    whole = F.transform("ranges", lambda r: F.struct(r["shard"], r["place"], text.alias("passage")))
+    parts = let(F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)), cut)
+    kept_whole = F.forall("ranges", lambda r: r["words"] == F.col("mixed_size"))
+    pieces = docs.join(ranges, F.col(key) == F.col("mixed_id")).withColumn("piece", F.explode(F.when(kept_whole, whole).otherwise(parts)))
+    passage = F.col("piece.passage").alias(text_col)
+    return pieces.select(*(passage if c == text_col else F.col(c) for c in columns), "piece.shard", "piece.place")

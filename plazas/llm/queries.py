@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazas.llm import contamination, mixing, secrets, simhash
+from plazas.llm import contamination, mixing, secrets, simhash, toxicity
 from plazas.session import data_path
 
 
@@ -56,3 +56,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix by source weights takes from every document."""
     mixed = mixing.mix(_table(spark, data_dir, "documents"))
     return mixing.taken_words(mixed).select(F.col("id").alias("doc_id"), "source", "size", "source_size", "target", "taken", "ranges")
+
+
+def learning_rows(labels: DataFrame) -> DataFrame:
+    """Labels that toxicity models learn from; the other quarter measures them."""
+    return labels.where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.fit(docs, learning_rows(_table(spark, data_dir, "labels")))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
+    scored = docs.select("doc_id", held_out, model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))

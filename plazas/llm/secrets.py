@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from plazas.llm.columns import let
+
 SPANS = "array<struct<start:long,rank:int,kind:string,end:long>>"
 
 
@@ -136,7 +138,7 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rule
     text = F.col(text_col)
     for rule in rules:
         # Each value is the end of its match, so what stands before it stays readable.
-        text = F.when(text.rlike(rule.pattern), _redacted(text, rule, mark)).otherwise(text)
+        text = let(text, lambda t: F.when(t.rlike(rule.pattern), _redacted(t, rule, mark)).otherwise(t))
     changed = F.when(F.col("flagged"), text).otherwise(F.col(text_col)).alias(text_col)
     joined = docs.join(flagged, docs[id_col].eqNullSafe(flagged["flagged_id"]), "left")
     return joined.select(*(changed if c == text_col else docs[c] for c in docs.columns))
