@@ -27,7 +27,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_DOCS = 10_000
+# Labelled documents that a model is fitted on; their word counts fit the driver many times over.
+MAX_DOCS = 4_000
 # A document is toxic from this score on.
 THRESHOLD = 0.3
 
