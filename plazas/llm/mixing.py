@@ -35,7 +35,7 @@ MIN_BLOCKS = 100
 # Blocks in an output shard: some 16 million words.
 SHARD_BLOCKS = 4096
 # Documents of a source whose running sum one task takes.
-RUN_DOCS = 100_000
+RUN_DOCS = 10_000
 # A prime beyond any number of blocks: stepping by it visits every block once.
 STRIDE = 2_147_483_647
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazas.llm import contamination, mixing, secrets, simhash, toxicity
+from plazas.llm import contamination, language, mixing, secrets, simhash, toxicity
 from plazas.session import data_path
 
 
@@ -70,3 +70,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
     scored = docs.select("doc_id", held_out, model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language of every document; a third of the documents is held out of the fit."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.mixture")
