@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazas.llm import contamination, language, mixing, secrets, simhash, toxicity
+from plazas.llm import contamination, language, likelihood, mixing, secrets, simhash, toxicity
 from plazas.session import data_path
 
 
@@ -79,3 +79,11 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("p"))
     return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.mixture")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document; a seventh of the documents is held out of learning."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = likelihood.log_likelihoods(docs, docs.where(~held_out))
+    return scores.withColumn("held_out", held_out)
