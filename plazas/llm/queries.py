@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazas.llm import contamination, language, likelihood, mixing, secrets, simhash, toxicity
-from plazas.session import data_path
+from plazas.llm import contamination, language, likelihood, mixing, neighbours, secrets, simhash, toxicity, warc
+from plazas.session import data_path, shared_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,3 +89,24 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scores = likelihood.log_likelihoods(docs, docs.where(~held_out))
     return scores.withColumn("held_out", held_out)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return neighbours.search(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from WARC archives that this job writes to the shared folder."""
+    warc.register(spark)
+    folder = shared_dir(spark, "archives", uuid.uuid4().hex)
+    warc.with_revisits(_table(spark, data_dir, "pages")).write.format("warc").mode("append").save(folder)
+    records = spark.read.format("warc").load(folder).where(F.col("record_type").isin("response", "revisit"))
+    return records.select(
+        F.col("record_id").cast("long").alias("page_id"),
+        F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+        "target_uri",
+    )
