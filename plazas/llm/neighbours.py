@@ -37,7 +37,7 @@ SAMPLE = 20_000
 CELL_ENTRIES = 24
 MAX_CENTROIDS = 1024
 BLOCK_ENTRIES = 2_000
-CANDIDATES = 4_000
+CANDIDATES = 6_000
 
 
 def centroids(points: np.ndarray, k: int, seed: int = 0, rounds: int = 12) -> np.ndarray:

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazas.llm import contamination, language, likelihood, mixing, neighbours, secrets, simhash, toxicity, warc
+from plazas.llm import contamination, language, likelihood, mixing, neighbours, secrets, simhash, surrogates, toxicity, warc
 from plazas.session import data_path, shared_dir
 
 
@@ -110,3 +110,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("refers_to").cast("long").alias("refers_to"),
         "target_uri",
     )
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for personal data. Productive runs set a key of their own."""
+    key = spark.conf.get("plazas.surrogates.key", "documents")
+    return surrogates.replace_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
