@@ -26,7 +26,7 @@ EDUCATION_LEVELS = [
 ALL_LEVELS = "Todos"
 
 # A plain decimal number: optional minus, digits, optional dot and digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 # A title word: a run of letters, marks, digits and underscores; one '.' or
 # apostrophe between two letters, or one '.' or ',' between two digits, stays
@@ -40,12 +40,12 @@ WORD_PATTERN = (
 def _latin_fold_table() -> tuple[str, str]:
     """Latin letters with diacritics and the ASCII letter they fold to.
 
-    Built by rule from Unicode decompositions of the Latin-1 Supplement and the
-    Latin Extended-A/B blocks: a letter folds when it decomposes into an ASCII
+    Built by rule from Unicode decompositions of the Latin-1 Supplement, the
+    Latin Extended-A/B and the Latin Extended Additional blocks: a letter folds when it decomposes into an ASCII
     letter followed only by combining marks (á -> a, Ñ -> N, ü -> u).
     """
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         parts = unicodedata.normalize("NFD", ch)
         base, marks = parts[0], parts[1:]

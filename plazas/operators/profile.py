@@ -136,8 +136,10 @@ def mean_experience_level_means(raw: DataFrame, rules: Sequence[tuple[str, str]]
     Within a (country, level, area) slice, rows with parsable experience are
     grouped by their full education text; the slice figure is the mean of the
     group means. Slices without parsable experience give null and 0 groups.
+    Sums and means are decimals, so the order of rows cannot tip a tie; rounding
+    to ten places first restores ties that thirds and sevenths blur.
     """
-    exp = experience(F.col("experience_years"))
+    exp = experience(F.col("experience_years")).cast("decimal(12,4)")
     by_pair = known_slices(raw).groupBy("country", "area", *RAW_EDUCATION).agg(
         F.sum(exp).alias("experience_sum"), F.count(exp).alias("experience_n")
     )
@@ -146,7 +148,7 @@ def mean_experience_level_means(raw: DataFrame, rules: Sequence[tuple[str, str]]
         .groupBy("country", "area", "education")
         .agg(F.sum("experience_sum").alias("s"), F.sum("experience_n").alias("c"))
     )
-    group_mean = F.when(F.col("c") > 0, F.col("s") / F.col("c"))
+    group_mean = F.when(F.col("c") > 0, (F.col("s") / F.col("c")).cast("decimal(30,16)"))
     return (
         with_levels(by_education)
         .groupBy("country", "level", "area")
@@ -155,7 +157,7 @@ def mean_experience_level_means(raw: DataFrame, rules: Sequence[tuple[str, str]]
             "country",
             "level",
             "area",
-            F.bround("m", 1).alias("mean_experience"),
+            F.bround(F.round("m", 10), 1).cast("double").alias("mean_experience"),
             F.col("groups").cast("long").alias("groups"),
         )
     )

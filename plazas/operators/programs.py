@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plazas.operators.slices import by_country
-from plazas.sources.tables import MAX_LOOKUP_ROWS
 
 
 def resolve_program(catalog: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def resolve_program(catalog: DataFrame) -> DataFrame:
     rows = catalog.select(
         F.col("program").alias("selected"), "program_code", "track_code", "track"
     )
-    return names.join(F.broadcast(rows), F.regexp(F.col("selected"), F.col("name"))).select(
+    return names.join(rows, F.regexp(F.col("selected"), F.col("name"))).select(
         F.col("name").alias("program"), "program_code", "track_code", "track"
     )
 
@@ -62,9 +61,7 @@ class ProgramSelection:
 
 def program_selections(catalog: DataFrame) -> list[ProgramSelection]:
     """Resolve every catalog program name; names selecting nothing are left out."""
-    rows = resolve_program(catalog).limit(MAX_LOOKUP_ROWS + 1).collect()
-    if len(rows) > MAX_LOOKUP_ROWS:
-        raise ValueError("the program catalog resolves to too many rows for a lookup")
+    rows = resolve_program(catalog).collect()
     by_name: dict[str, tuple[set, set]] = {}
     for r in rows:
         codes, tracks = by_name.setdefault(r.program, (set(), set()))

@@ -11,7 +11,7 @@ from plazas.session import shared_dir
 
 
 # Version of the stored-table layout; a new layout starts new tables.
-TABLE_FORMAT = "v2"
+TABLE_FORMAT = "v3"
 
 
 def table_root(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -20,5 +20,6 @@ def table_root(spark: SparkSession, data_dir: str, name: str) -> str:
     Each source folder gets its own tables, so jobs over different deliveries
     never mix rows.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:12]
     return shared_dir(spark, "plazas-tables", TABLE_FORMAT, tag, name)

@@ -22,7 +22,7 @@ from plazas.session import data_path
 from plazas.sources import feed as feeds
 from plazas.sources import tables
 from plazas.sources.store import read_current, write_load
-from plazas.sources.upsert import read_table as read_bucketed
+from plazas.sources.upsert import read_table as read_versions
 from plazas.sources.upsert import upsert
 
 
@@ -66,8 +66,11 @@ def load_monthly_batch(spark: SparkSession, data_dir: str, batches: Sequence[str
     if batches is not None:
         typed = typed.filter(F.col("batch").isin(list(batches)))
     root = table_root(spark, data_dir, "monthly_vacancies")
-    write_load(typed, root, scope=["batch"])
-    return read_current(spark, root, typed.schema, scope=["batch"])
+    if batches is None:
+        write_load(typed, root)
+    else:
+        write_load(typed, root, scope="batch", replaces=batches)
+    return read_current(spark, root, typed.schema, scope="batch")
 
 
 def load_first_readable_source(
@@ -112,7 +115,7 @@ def ingest_feed_to_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     root = table_root(spark, data_dir, "feed_vacancies")
     upsert(spark, root, feeds.typed_feed_rows(parsed), feeds.FEED_VACANCY_SCHEMA, "vacancy_id", feed_order())
     parsed.unpersist()
-    return read_bucketed(spark, root, feeds.FEED_VACANCY_SCHEMA).select(*feeds.FEED_VACANCY_SCHEMA.fieldNames())
+    return read_versions(spark, root, feeds.FEED_VACANCY_SCHEMA, "vacancy_id", feed_order())
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,4 +149,4 @@ def merge_feed_into_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.col("fetched_at"), (F.col("source") == "feed").cast("int")]
     root = table_root(spark, data_dir, "merged_vacancies")
     upsert(spark, root, candidates, schema, "vacancy_id", order)
-    return read_bucketed(spark, root, schema).select(*MERGED_COLUMNS)
+    return read_versions(spark, root, schema, "vacancy_id", order)

@@ -474,7 +474,7 @@ per_value AS (
   FROM l WHERE country IS NOT NULL AND area IS NOT NULL
   GROUP BY country, level, area, education
 )
-SELECT country, level, area, round_even(avg(m), 1) AS mean_experience, count(m) AS groups
+SELECT country, level, area, round_even(round(avg(m), 10), 1) AS mean_experience, count(m) AS groups
 FROM per_value GROUP BY country, level, area
 """
 

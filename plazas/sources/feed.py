@@ -43,8 +43,8 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in P
 NUMERIC_FIELDS = ["Salario_lo", "Salario_up", "Experiencia_yr"]
 NUMERIC_SCHEMA = T.StructType([T.StructField(name, T.DecimalType(38, 10)) for name in NUMERIC_FIELDS])
 
-WHOLE_NUMBER = r"^[0-9]+$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+WHOLE_NUMBER = r"\A[0-9]+\z"
+DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 FEED_VACANCY_SCHEMA = T.StructType(
     [
@@ -104,7 +104,9 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     'bad_id' when ID is missing, null, or not a whole number (JSON number or
     string of digits) that fits a long.
     """
-    is_object = F.json_object_keys(F.col("payload")).isNotNull()
+    # Text after the object or a second object would go unseen, but breaks a list around it.
+    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    is_object = (F.size(listed) == 1) & F.json_object_keys(F.col("payload")).isNotNull()
     parsed = feed.withColumn("msg", F.from_json("payload", PAYLOAD_SCHEMA)).withColumn(
         "num", F.from_json("payload", NUMERIC_SCHEMA)
     )

@@ -1,12 +1,11 @@
-"""Tables stored as one folder per load, so a reload replaces data without deleting any.
-
-Every write appends a new ``load=<id>`` folder (ids sort by time). A reader sees,
-for each scope, only the newest load: for a snapshot table the scope is the
-whole table, for a table loaded month by month it is one ``batch`` value. This
-gives the replace-on-rerun behaviour of an overwrite while never removing
-files, and a load that stops half-way is invisible: Spark's commit protocol only
-moves files into the final folder when the job commits, so readers keep seeing
-the previous load. Old loads can be removed by a separate retention job.
+"""Tables stored as one folder per load, made visible by a commit record.
+
+A write first puts its data in a folder of its own and then appends one small
+record that names the folder and what it replaces. Readers look only at the
+records, so a write that stops anywhere before its record changes nothing, a
+retry starts over in a new folder, and a load without rows still replaces the
+rows before it. Nothing is deleted: the table as it stood before any load stays
+readable, and folders that no record needs can be removed by a retention job.
 """
 
 from __future__ import annotations
@@ -14,8 +13,8 @@ from __future__ import annotations
 import threading
 import time
 import uuid
-from collections.abc import Sequence
-from urllib.parse import unquote, urlparse
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +22,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOAD_COLUMN = "load"
+RECORDS = "_loads"
+RECORD_SCHEMA = "load string, folder string, whole boolean, scopes array<string>"
+# Folders are named by copies of the columns, so the real values, empty text
+# included, stay in the files.
+FOLDER_PREFIX = "by_"
 
 _last_id = [0]
 _lock = threading.Lock()
 
 
+@dataclass(frozen=True)
+class Load:
+    """A committed load. ``whole`` replaces all earlier loads, else only the listed scope values."""
+
+    load: str
+    folder: str
+    whole: bool
+    scopes: tuple[str, ...]
+
+
 def new_load_id() -> str:
     """Load id that sorts by creation time, unique across processes."""
     with _lock:
@@ -36,126 +50,81 @@ def new_load_id() -> str:
     return f"{stamp:020d}-{uuid.uuid4().hex[:12]}"
 
 
-def write_load(
-    df: DataFrame,
-    root: str,
-    scope: Sequence[str] = (),
-    partition_by: Sequence[str] = (),
-    load_id: str | None = None,
-    rebalance: bool = False,
-) -> str:
-    """Append ``df`` as a new load of the table at ``root``; returns the load id.
-
-    ``scope`` columns come before the load folder (``root/batch=X/load=ID``) and
-    are replaced one value at a time; ``partition_by`` columns come after it
-    (``root/load=ID/country=Y``) and only organise the files of one load.
-    ``rebalance`` clusters rows by folder first (one extra shuffle), so each
-    task writes few, well-sized files; worth it for many folders holding
-    little data each, not for a large table split into a few folders.
-    """
-    load_id = load_id or new_load_id()
-    folders = [*scope, *partition_by]
-    out = df.withColumn(LOAD_COLUMN, F.lit(load_id))
-    if rebalance and folders:
-        # Adaptive execution also splits a folder that holds a large share of rows.
-        out = out.hint("rebalance", *folders)
-    (
-        out.write.mode("append")
-        .partitionBy(*scope, LOAD_COLUMN, *partition_by)
-        .parquet(root)
-    )
-    return load_id
-
-
-def _partition_values(path: str, root: str = "") -> list[tuple[str, str]]:
-    """``name=value`` folders of a file path below ``root`` (folders above it are ignored)."""
-    file_path = unquote(urlparse(path).path)
-    root_path = unquote(urlparse(root).path).rstrip("/")
-    if root_path and file_path.startswith(root_path + "/"):
-        file_path = file_path[len(root_path) + 1 :]
-    parts = file_path.split("/")
-    values = []
-    for part in parts[:-1]:
-        if "=" in part:
-            name, value = part.split("=", 1)
-            values.append((name, value))
-    return values
-
-
-def stored_files(spark: SparkSession, root: str) -> list[str]:
-    """Data files under ``root``; empty when nothing is stored yet."""
+def loads(spark: SparkSession, root: str, before: str | None = None) -> list[Load]:
+    """Committed loads in order of their ids, up to but without ``before``."""
     try:
-        # A fixed schema skips footer reads: this only lists files.
-        return spark.read.schema("_listing string").parquet(root).inputFiles()
+        rows = spark.read.schema(RECORD_SCHEMA).json(f"{root}/{RECORDS}").collect()
     except AnalysisException:
         return []
+    found = {r.load: Load(r.load, r.folder, r.whole, tuple(r.scopes)) for r in rows}
+    return [found[k] for k in sorted(found) if before is None or k < before]
 
 
 def load_exists(spark: SparkSession, root: str, load_id: str) -> bool:
-    marker = f"/{LOAD_COLUMN}={load_id}/"
-    return any(marker in f for f in stored_files(spark, root))
+    return any(x.load == load_id for x in loads(spark, root))
 
 
-def newest_loads(
-    files: Sequence[str],
-    scope: Sequence[str] = (),
-    before: str | None = None,
-    only: set[tuple] | None = None,
-    root: str = "",
-) -> dict[tuple, str]:
-    """Newest load id of every scope value found in ``files``.
+def write_load(
+    df: DataFrame,
+    root: str,
+    scope: str | None = None,
+    partition_by: Sequence[str] = (),
+    load_id: str | None = None,
+    replaces: Iterable[str] | None = None,
+    append: bool = False,
+) -> str:
+    """Write ``df`` as a new load of the table at ``root`` and commit it; returns the load id.
 
-    ``before`` ignores loads whose id is not below it (the table as it stood
-    before that load); ``only`` keeps just those scope values.
+    By default the load replaces the whole table. With ``scope`` it replaces the
+    values of that column which it holds, or those in ``replaces``, rows or
+    not. With ``append`` it adds to the loads before it. ``partition_by``
+    columns only organise the files of one load.
     """
-    newest: dict[tuple, str] = {}
-    for f in files:
-        values = _partition_values(f, root)
-        names = [n for n, _ in values]
-        if LOAD_COLUMN not in names:
-            continue
-        at = names.index(LOAD_COLUMN)
-        if names[:at] != list(scope):
-            continue
-        key = tuple(v for _, v in values[:at])
-        load = values[at][1]
-        if before is not None and load >= before:
-            continue
-        if only is not None and key not in only:
-            continue
-        if key not in newest or load > newest[key]:
-            newest[key] = load
-    return newest
+    spark = df.sparkSession
+    load_id = load_id or new_load_id()
+    folder = f"{LOAD_COLUMN}={load_id}.{uuid.uuid4().hex[:8]}"
+    out = df.withColumns({FOLDER_PREFIX + c: F.col(c).cast("string") for c in partition_by})
+    out.write.partitionBy(*(FOLDER_PREFIX + c for c in partition_by)).parquet(f"{root}/{folder}")
+    scopes: list[str] = []
+    if scope:
+        stored = spark.read.schema(df.schema).parquet(f"{root}/{folder}")
+        held = {r[0] for r in stored.select(F.col(scope).cast("string")).distinct().collect()}
+        scopes = sorted(held | set(replaces or ()))
+    record = spark.createDataFrame([(load_id, folder, not scope and not append, scopes)], RECORD_SCHEMA)
+    record.coalesce(1).write.mode("append").json(f"{root}/{RECORDS}")
+    return load_id
 
 
 def read_current(
-    spark: SparkSession,
-    root: str,
-    schema: T.StructType,
-    scope: Sequence[str] = (),
-    before: str | None = None,
-    only: set[tuple] | None = None,
+    spark: SparkSession, root: str, schema: T.StructType, scope: str | None = None, before: str | None = None, with_load: bool = False
 ) -> DataFrame:
-    """The newest load of every scope value, with the columns of ``schema`` in order.
+    """The rows that no later load has replaced, with the columns of ``schema``.
 
-    The table is listed once; the chosen loads are selected with a filter on
-    the partition columns, so Spark prunes every other folder before reading.
-    An empty table gives an empty frame. Scope columns must be part of ``schema``.
+    Only folders that still hold such rows are read. ``before`` gives the table
+    as it stood before that load; ``with_load`` adds each row's load id.
     """
-    with_load = T.StructType([*schema.fields, T.StructField(LOAD_COLUMN, T.StringType())])
-    try:
-        table = spark.read.schema(with_load).parquet(root)
-        files = table.inputFiles()
-    except AnalysisException:
-        files = []
-    newest = newest_loads(files, scope, before, only, root)
-    if not newest:
-        return spark.createDataFrame([], schema)
-    types = {f.name: f.dataType for f in schema.fields}
-    wanted = F.lit(False)
-    for key, load in newest.items():
-        match = F.col(LOAD_COLUMN) == F.lit(load)
-        for name, value in zip(scope, key):
-            match = match & (F.col(name) == F.lit(value).cast(types[name]))
-        wanted = wanted | match
-    return table.filter(wanted).select(*[F.col(f.name) for f in schema.fields])
+    current: dict[str, list[str] | None] = {}
+    newest: dict[str, str] = {}
+    for x in loads(spark, root, before):
+        if x.whole:
+            current, newest = {}, {}
+        if scope and not x.whole:
+            newest.update(dict.fromkeys(x.scopes, x.folder))
+        else:
+            current[x.folder] = None
+    for value, folder in newest.items():
+        current.setdefault(folder, []).append(value)
+    columns = [*schema.fieldNames(), *([LOAD_COLUMN] if with_load else [])]
+    stored = T.StructType([*schema.fields, T.StructField(LOAD_COLUMN, T.StringType())])
+    if not current:
+        return spark.createDataFrame([], stored).select(columns)
+    table = spark.read.schema(stored).option("basePath", root).parquet(*(f"{root}/{folder}" for folder in current))
+    if scope:
+        value, wanted = F.col(scope).cast("string"), F.lit(False)
+        for folder, values in current.items():
+            here = F.col(LOAD_COLUMN) == folder.removeprefix(f"{LOAD_COLUMN}=")
+            # Rows of a load of the whole table count where no later load replaced their scope.
+            own = ~value.isin(list(newest)) if values is None else value.isin(values)
+            wanted = wanted | (here & F.coalesce(own, F.lit(True)))
+        table = table.where(wanted)
+    return table.select(columns)

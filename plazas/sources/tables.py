@@ -100,11 +100,6 @@ SCHEMAS = {
     "stop_words": STOP_WORD_SCHEMA,
 }
 
-# Upper bound on the rows of any lookup table that is collected to build an
-# expression or broadcast to every task; the real tables hold a few dozen rows.
-MAX_LOOKUP_ROWS = 10_000
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder under its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(data_path(data_dir, name))
@@ -141,35 +136,27 @@ def read_first_available(
     raise FileNotFoundError(f"none of the candidate locations could be read: {failures}")
 
 
-def _bounded_lookup(df: DataFrame, name: str) -> list:
-    rows = df.limit(MAX_LOOKUP_ROWS + 1).collect()
-    if len(rows) > MAX_LOOKUP_ROWS:
-        raise ValueError(f"{name} has more than {MAX_LOOKUP_ROWS} rows; it is meant to be a small lookup")
-    return rows
+def _repeats(df: DataFrame, *columns: str) -> list:
+    """Up to ten values of ``columns`` that several rows share."""
+    return df.groupBy(*columns).count().where("count > 1").select(*columns).orderBy(*columns).head(10)
 
 
 def load_program_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Program/track catalog; fails when a column is null or a track code repeats."""
     df = read_table(spark, data_dir, "program_catalog")
-    rows = _bounded_lookup(df, "program_catalog")
-    if any(v is None for r in rows for v in r):
+    if not df.where(" OR ".join(f"{c} IS NULL" for c in df.columns)).isEmpty():
         raise ValueError("program_catalog has a null value")
-    codes = [r.track_code for r in rows]
-    if len(codes) != len(set(codes)):
-        dup = sorted({c for c in codes if codes.count(c) > 1})
-        raise ValueError(f"program_catalog repeats track codes {dup}")
+    if repeated := _repeats(df, "track_code"):
+        raise ValueError(f"program_catalog repeats track codes {[r.track_code for r in repeated]}")
     return df
 
 
 def load_state_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """State-to-map-key lists; keys stay text. Fails on repeated (country, state) or (country, key)."""
     df = read_table(spark, data_dir, "state_keys")
-    rows = _bounded_lookup(df, "state_keys")
-    by_state = [(r.country, r.state) for r in rows]
-    by_key = [(r.country, r.geo_key) for r in rows]
-    if len(by_state) != len(set(by_state)):
+    if _repeats(df, "country", "state"):
         raise ValueError("state_keys repeats a (country, state)")
-    if len(by_key) != len(set(by_key)):
+    if _repeats(df, "country", "geo_key"):
         raise ValueError("state_keys repeats a (country, geo_key)")
     return df
 
@@ -178,8 +165,7 @@ def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map features with nested polygon coordinates.
 
     Validation runs as one Spark aggregate: the job fails when a feature id
-    repeats, a ring's first vertex differs from its last, or there are more
-    features than a lookup may hold (map joins broadcast the feature keys).
+    repeats or a ring's first vertex differs from its last.
     """
     df = read_table(spark, data_dir, "boundaries")
     open_rings = F.size(
@@ -195,12 +181,9 @@ def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum(F.when(F.col("rows") > 1, 1).otherwise(0)).alias("repeated"),
             F.coalesce(F.sum("open_rings"), F.lit(0)).alias("open_rings"),
-            F.count(F.lit(1)).alias("features"),
         )
         .first()
     )
-    if check["features"] > MAX_LOOKUP_ROWS:
-        raise ValueError(f"boundaries has more than {MAX_LOOKUP_ROWS} features; map joins broadcast them")
     if check["repeated"]:
         raise ValueError("boundaries repeats a feature_id")
     if check["open_rings"]:
@@ -211,13 +194,13 @@ def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def education_rules(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
     """Ordered (pattern, replacement) pairs of the education synonym table."""
     df = read_table(spark, data_dir, "education_synonyms")
-    rows = _bounded_lookup(df.orderBy("rule_no"), "education_synonyms")
+    rows = df.orderBy("rule_no").collect()
     return [(r.pattern, r.replacement) for r in rows]
 
 
 def stop_word_list(spark: SparkSession, data_dir: str) -> list[str]:
     """Stop words, as stored (lower case)."""
-    rows = _bounded_lookup(read_table(spark, data_dir, "stop_words"), "stop_words")
+    rows = read_table(spark, data_dir, "stop_words").distinct().collect()
     return sorted({r.word for r in rows if r.word is not None})
 
 

@@ -1,33 +1,20 @@
-"""Keyed upserts into a bucketed table of the load store.
+"""Keyed upserts that write only the rows they bring.
 
-Rows are spread over hash buckets of their key, and an upsert rewrites only the
-buckets its incoming rows touch: it reads their newest loads, keeps the newest
-version per key, and appends one new load per touched bucket. Nothing is
-deleted, a rerun of the same rows changes nothing, and the table as it stood
-before any load stays readable.
+An upsert appends its newest row per key as one load. Readers take the newest
+version per key over all loads, so a small batch never rewrites the table, a
+repeated batch changes nothing, and the table as it stood before any load stays
+readable. :func:`compact` folds all loads into one when reading gets slow.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plazas.sources.store import load_exists, new_load_id, read_current, write_load
-
-BUCKET_COLUMN = "bucket"
-# Buckets of a new table; size it so one bucket holds about a gigabyte. The
-# count is fixed at creation (stored in the table's ``_layout``), since keys
-# must keep their bucket for every later upsert.
-DEFAULT_BUCKETS = 16
-LAYOUT_DIR = "_layout"
-
-
-def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+from plazas.sources.store import LOAD_COLUMN, load_exists, new_load_id, read_current, write_load
 
 
 def newest_by(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
@@ -40,35 +27,20 @@ def newest_by(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     )
 
 
-def table_buckets(spark: SparkSession, root: str, buckets: int) -> int:
-    """Bucket count of the table at ``root``; a new table records ``buckets``."""
-    layout = f"{root.rstrip('/')}/{LAYOUT_DIR}"
-    try:
-        return int(spark.read.schema("buckets int").json(layout).first()["buckets"])
-    except (AnalysisException, TypeError):
-        pass
-    spark.createDataFrame([(int(buckets),)], "buckets int").coalesce(1).write.mode("ignore").json(layout)
-    row = spark.read.schema("buckets int").json(layout).first()
-    if row is None or row["buckets"] is None:
-        raise RuntimeError(f"the table layout at {layout} is unreadable")
-    return int(row["buckets"])
-
-
-def stored_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(BUCKET_COLUMN, T.IntegerType())])
-
-
 def read_table(
     spark: SparkSession,
     root: str,
     schema: T.StructType,
+    key: str,
+    order: Sequence[Column],
     before: str | None = None,
-    buckets: set[int] | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Current rows of a bucketed table (or as they stood before load ``before``)."""
-    only = {(str(b),) for b in buckets} if buckets is not None else None
-    df = read_current(spark, root, stored_schema(schema), scope=(BUCKET_COLUMN,), before=before, only=only)
-    return df
+    """The newest version of every key (or of ``keys``), as of load ``before`` if given. Later loads win ties."""
+    versions = read_current(spark, root, schema, before=before, with_load=True)
+    if keys is not None:
+        versions = versions.join(keys, key, "left_semi")
+    return newest_by(versions, key, [*order, F.col(LOAD_COLUMN)]).select(schema.fieldNames())
 
 
 def upsert(
@@ -79,33 +51,22 @@ def upsert(
     key: str,
     order: Sequence[Column],
     load_id: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> tuple[str, DataFrame, DataFrame]:
     """Merge ``rows`` into the table at ``root``, newest ``order`` winning per ``key``.
 
-    Returns (load id, rows of touched buckets before the load, rows after it);
-    the caller may derive change sets from the two frames. When the load
-    already exists nothing is written again. ``buckets`` only applies when the
-    table is created.
+    Returns (load id, the touched keys' rows before the load, and after it). A
+    load that exists is not written again.
     """
     load_id = load_id or new_load_id()
-    buckets = table_buckets(spark, root, buckets)
-    incoming = (
-        newest_by(rows.select(*schema.fieldNames()), key, order)
-        .withColumn(BUCKET_COLUMN, bucket_of(F.col(key), buckets))
-        .persist()
-    )
-    touched = {r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()}
-    before = read_table(spark, root, schema, before=load_id, buckets=touched)
-    # On equal versions the incoming row wins, so re-ingesting a source rewrites
-    # its rows deterministically.
-    merged = newest_by(
-        before.withColumn("_incoming", F.lit(0)).unionByName(incoming.withColumn("_incoming", F.lit(1))),
-        key,
-        [*order, F.col("_incoming")],
-    ).drop("_incoming")
-    if touched and not load_exists(spark, root, load_id):
-        write_load(merged, root, scope=(BUCKET_COLUMN,), load_id=load_id, rebalance=True)
-    after = read_table(spark, root, schema, buckets=touched) if touched else merged
-    incoming.unpersist()
+    if not load_exists(spark, root, load_id):
+        write_load(newest_by(rows.select(*schema.fieldNames()), key, order), root, load_id=load_id, append=True)
+    keys = rows.select(key).distinct()
+    before = read_table(spark, root, schema, key, order, before=load_id, keys=keys)
+    # Ids sort as text, so this bound takes in the load itself and nothing later.
+    after = read_table(spark, root, schema, key, order, before=load_id + "\x00", keys=keys)
     return load_id, before, after
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, key: str, order: Sequence[Column]) -> str:
+    """Replace all loads of a table by one that holds the newest version of every key."""
+    return write_load(read_table(spark, root, schema, key, order), root)

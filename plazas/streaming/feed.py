@@ -4,8 +4,8 @@ The feed is read as a file stream and every micro-batch runs, in
 ``foreachBatch``, the same parsing and upsert as the batch ingestion:
 
 * invalid messages go to the quarantine table;
-* valid ones are upserted into the typed vacancy table (bucketed by id, only
-  touched buckets rewritten), the newest ``fetched_at`` winning, so a message
+* valid ones are upserted into the typed vacancy table (only the batch's
+  own rows are written), the newest ``fetched_at`` winning, so a message
   that arrives after a newer version of its vacancy changes nothing;
 * monthly area counts and skill mention counts are kept current by adding the
   new version of each touched vacancy and retracting the version it replaced.
@@ -27,10 +27,10 @@ from pyspark.sql import types as T
 
 from plazas.functions.text import month_of
 from plazas.operators.profile import kind_mentions
-from plazas.sources.feed import FEED_VACANCY_SCHEMA, parse_feed, quarantined, typed_feed_rows
-from plazas.sources.store import load_exists, read_current, stored_files, write_load
+from plazas.sources.feed import FEED_VACANCY_SCHEMA, QUARANTINE_SCHEMA, parse_feed, quarantined, typed_feed_rows
+from plazas.sources.store import load_exists, read_current, write_load
 from plazas.sources.tables import FEED_SCHEMA
-from plazas.sources.upsert import upsert
+from plazas.sources.upsert import read_table, upsert
 
 AREA_COUNT_SCHEMA = T.StructType(
     [
@@ -116,15 +116,12 @@ def process_feed_batch(batch: DataFrame, batch_id: int, tables: FeedTables) -> N
     load_id = f"{batch_id:020d}"
     parsed = parse_feed(batch).persist()
     if not load_exists(spark, tables.quarantine, load_id):
-        write_load(quarantined(parsed), tables.quarantine, load_id=load_id)
+        write_load(quarantined(parsed), tables.quarantine, load_id=load_id, append=True)
     typed = typed_feed_rows(parsed)
     _, before, after = upsert(
         spark, tables.vacancies, typed, FEED_VACANCY_SCHEMA, "vacancy_id", feed_order(), load_id=load_id
     )
-    ids = typed.select("vacancy_id").distinct()
-    old = before.join(ids, "vacancy_id", "left_semi")
-    new = after.join(ids, "vacancy_id", "left_semi")
-    versions = _signed(new, 1).unionByName(_signed(old, -1)).persist()
+    versions = _signed(after, 1).unionByName(_signed(before, -1)).persist()
 
     area_delta = versions.select(
         "country", "area", month_of(F.col("posted_on")).alias("month"), F.col("sign").alias("d")
@@ -179,18 +176,12 @@ def run_feed_stream(
 
 def feed_vacancies(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The typed vacancy table kept by the stream."""
-    from plazas.sources.upsert import read_table
-
-    return read_table(spark, tables.vacancies, FEED_VACANCY_SCHEMA).select(*FEED_VACANCY_SCHEMA.fieldNames())
+    return read_table(spark, tables.vacancies, FEED_VACANCY_SCHEMA, "vacancy_id", feed_order())
 
 
 def feed_quarantine(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Every quarantined message of the stream so far (all loads; each is one micro-batch)."""
-    from plazas.sources.feed import QUARANTINE_SCHEMA
-
-    if not stored_files(spark, tables.quarantine):
-        return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(tables.quarantine)
+    return read_current(spark, tables.quarantine, QUARANTINE_SCHEMA)
 
 
 def monthly_area_counts(spark: SparkSession, tables: FeedTables) -> DataFrame:

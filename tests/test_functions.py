@@ -264,9 +264,9 @@ def test_store_reads_newest_loads_under_any_root(spark, tmp_path):
     # A root whose own path holds '=' and a space must not confuse partition parsing.
     root = str(tmp_path / "dt=2024" / "my table")
     df = spark.createDataFrame([("2023-01", "x", 1), ("2023-02", "y", 2)], "batch string, v string, n long")
-    write_load(df, root, scope=["batch"])
-    write_load(spark.createDataFrame([("2023-01", "z", 3)], df.schema), root, scope=["batch"])
-    got = sorted(tuple(r) for r in read_current(spark, root, df.schema, scope=["batch"]).collect())
+    write_load(df, root, scope="batch")
+    write_load(spark.createDataFrame([("2023-01", "z", 3)], df.schema), root, scope="batch")
+    got = sorted(tuple(r) for r in read_current(spark, root, df.schema, scope="batch").collect())
     assert got == [("2023-01", "z", 3), ("2023-02", "y", 2)]
     snapshot = root + "_snapshot"
     write_load(df, snapshot, partition_by=["batch"])

@@ -62,8 +62,8 @@ def test_monthly_batches_replace_their_month(spark, data_dir, tmp_path):
     order = months + random.Random(3).sample(months, len(months) // 2)
     random.Random(5).shuffle(order)
     for i in range(0, len(order), 7):
-        write_load(typed.filter(F.col("batch").isin(order[i : i + 7])), root, scope=["batch"])
-    stored = read_current(spark, root, typed.schema, scope=["batch"])
+        write_load(typed.filter(F.col("batch").isin(order[i : i + 7])), root, scope="batch")
+    stored = read_current(spark, root, typed.schema, scope="batch")
     expected = [tuple(typed_row(v, data_dir)[c] for c in TYPED_COLUMNS) for v in vacancy_rows(data_dir)]
     assert_rows(stored, expected, TYPED_COLUMNS)
 
@@ -73,8 +73,8 @@ def test_monthly_batches_replace_their_month(spark, data_dir, tmp_path):
         "title", F.when(F.col("vacancy_id") % 2 == 0, F.raise_error(F.lit("stopped"))).otherwise(F.col("title"))
     )
     with pytest.raises(Exception):
-        write_load(failing, root, scope=["batch"])
-    again = read_current(spark, root, typed.schema, scope=["batch"])
+        write_load(failing, root, scope="batch")
+    again = read_current(spark, root, typed.schema, scope="batch")
     assert_rows(again, expected, TYPED_COLUMNS)
 
 
