@@ -31,7 +31,7 @@ MAX_REPEATS = 3
 # Words in a block, and the least number of blocks in a source, so that small
 # sources also meet their targets closely.
 BLOCK_WORDS = 4096
-MIN_BLOCKS = 100
+MIN_BLOCKS = 200
 # Blocks in an output shard: some 16 million words.
 SHARD_BLOCKS = 4096
 # Documents of a source whose running sum one task takes.
@@ -197,12 +197,15 @@ def mix(
     """
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     sizes = cut_lineage(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")))
-    length = F.greatest(F.lit(1), F.least(F.lit(block_words), F.ceil(F.col("source_size") / MIN_BLOCKS)))
+    words = F.col("source_size")
+    number = F.greatest(F.ceil(words / block_words), F.least(words, F.lit(MIN_BLOCKS)))
+    # Blocks differ by one word at most: the first ``longer`` ones have ``length`` + 1 words, the others ``length``.
     sources = cut_lineage(
         source_targets(sizes)
-        .withColumn("length", length.cast("long"))
-        .withColumn("blocks", F.ceil(F.col("source_size") / F.col("length")))
-        .withColumn("quota", F.round(F.col("target") / F.col("length")).cast("long"))
+        .withColumn("blocks", number.cast("long"))
+        .withColumn("length", F.when(words > 0, F.floor(words / F.col("blocks"))).otherwise(1))
+        .withColumn("longer", words - F.col("length") * F.col("blocks"))
+        .withColumn("quota", F.when(words > 0, F.round(F.col("target") / words * F.col("blocks"))).otherwise(0).cast("long"))
         .withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
     )
     draws = split_quotas(sources, seed, shard_blocks).join(sources.select("source_no", "blocks"), "source_no")
@@ -212,11 +215,18 @@ def mix(
     draws = draws.select("source_no", "shard", "draw", block.alias("block"))
 
     placed = stream_places(sizes, sources.drop("blocks", "quota").withColumnRenamed("source", "of"), seed)
-    last = F.floor((F.col("start") + F.col("size") - 1) / F.col("length"))
-    spread = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / F.col("length")), last))
+
+    def block_at(place: Column) -> Column:
+        past = place - F.col("longer") * (F.col("length") + 1)
+        return F.when(past < 0, F.floor(place / (F.col("length") + 1))).otherwise(F.col("longer") + F.floor(past / F.col("length")))
+
+    def start_of(block: Column) -> Column:
+        return block * F.col("length") + F.least(block, F.col("longer"))
+
+    spread = F.when(F.col("size") > 0, F.sequence(block_at(F.col("start")), block_at(F.col("start") + F.col("size") - 1)))
     pieces = placed.withColumn("block", F.explode_outer(spread))
-    first = F.greatest(F.lit(0), F.col("block") * F.col("length") - F.col("start"))
-    end = F.least(F.col("size"), (F.col("block") + 1) * F.col("length") - F.col("start"))
+    first = F.greatest(F.lit(0), start_of(F.col("block")) - F.col("start"))
+    end = F.least(F.col("size"), start_of(F.col("block") + 1) - F.col("start"))
     drawn = F.col("shard").isNotNull()
     return pieces.join(draws, ["source_no", "block"], "left").select(
         "id", "source", "size", "source_size", "target", "start", "nth", "shard", "draw",

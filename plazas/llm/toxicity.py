@@ -248,9 +248,10 @@ def train(words: list[Counter], labels: np.ndarray, lengths: np.ndarray, styles:
             for k in range(3, len(w) + 1):
                 if w[:k] in place:
                     counts[row, place[w[:k]]] += n
-    # Made-up texts, one per insult and one without any cue, so the seed lexicon works without labels.
-    extra = np.vstack([np.eye(len(stems))[: len(INSULTS)] * 2, np.zeros((1, len(stems)))])
-    counts, labels = np.vstack([counts, extra]), np.concatenate([labels, np.ones(len(INSULTS), int), [0]])
+    # Made-up texts, one per insult and more without any cue, so the seed lexicon works without labels.
+    plain = 6 * len(INSULTS)
+    extra = np.vstack([np.eye(len(stems))[: len(INSULTS)] * 2, np.zeros((plain, len(stems)))])
+    counts, labels = np.vstack([counts, extra]), np.concatenate([labels, np.ones(len(INSULTS), int), np.zeros(plain, int)])
     lengths = np.concatenate([lengths, np.full(len(extra), 200.0)])
     styles = np.vstack([styles, np.zeros((len(extra), 3))])
     votes = np.hstack(
