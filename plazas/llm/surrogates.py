@@ -216,7 +216,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     )
     again = collisions(held.select("kind", "value").distinct(), key)
     attempts = held.join(again, ["kind", "value"]).groupBy("of_id").agg(
-        F.collect_set(F.struct(F.concat_ws("\n", "kind", "value").alias("name"), "attempt")).alias("attempts")
+        F.collect_set(F.struct(F.concat_ws("\n", "kind", "value").alias("name"), "attempt")).alias("_retries")
     )
 
     @F.pandas_udf("text string, replaced map<string,int>")
@@ -233,9 +233,13 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
             rows.append((text if not out else "".join(out) + text[end:], counts))
         return pd.DataFrame(rows, columns=["text", "replaced"])
 
-    joined = docs.join(attempts, docs[id_col].eqNullSafe(attempts["of_id"]), "left")
+    # Without a collision there is nothing to join, and the texts stay where they are.
+    if again.isEmpty():
+        joined = docs.withColumn("_retries", F.lit(None).cast("array<struct<name:string,attempt:int>>"))
+    else:
+        joined = docs.join(attempts, docs[id_col].eqNullSafe(attempts["of_id"]), "left")
     # Texts without a cue skip Python: the function sees null for them.
-    new = rewritten(F.when(cue, F.col(text_col)), F.col("attempts"))
-    changed = joined.select(*(docs[c] for c in docs.columns), new.alias("_new"))
+    new = rewritten(F.when(cue, F.col(text_col)), F.col("_retries"))
+    changed = joined.select(*docs.columns, new.alias("_new"))
     text = F.coalesce("_new.text", F.col(text_col)).alias(text_col)
     return changed.select(*(text if c == text_col else F.col(c) for c in docs.columns), F.col("_new.replaced").alias("replaced"))
