@@ -36,8 +36,12 @@ SAMPLE = 20_000
 # Mean entries in a cell that the number of centroids aims at, and most centroids of a half.
 CELL_ENTRIES = 24
 MAX_CENTROIDS = 1024
-BLOCK_ENTRIES = 2_000
-CANDIDATES = 6_000
+# Entries that a task holds at once.
+BLOCK_ENTRIES = 10_000
+# Entries that a query reranks: this share of all, and no fewer than this number.
+# Vectors without clusters need half of them for a recall over 0.9.
+CANDIDATE_SHARE = 0.5
+LEAST_CANDIDATES = 6_000
 
 
 def centroids(points: np.ndarray, k: int, seed: int = 0, rounds: int = 12) -> np.ndarray:
@@ -67,25 +71,26 @@ class MultiIndex:
     first_block: np.ndarray
     n_blocks: np.ndarray
 
-    def blocks_for(self, query: np.ndarray, candidates: int) -> list[int]:
-        """Blocks of the nearest cells that together hold ``candidates`` entries."""
+    def cells_for(self, query: np.ndarray, candidates: int) -> list[dict]:
+        """The nearest cells that together hold ``candidates`` entries, by the block they are in."""
         cut, k = self.left.shape[1], len(self.right)
         near_left, near_right = self.left @ query[:cut], self.right @ query[cut:]
         by_left, by_right = np.argsort(-near_left, kind="stable"), np.argsort(-near_right, kind="stable")
         near_left, near_right = near_left[by_left].tolist(), near_right[by_right].tolist()
-        heap, found, met = [(-near_left[0] - near_right[0], 0, 0)], 0, set()
+        heap, found, met = [(-near_left[0] - near_right[0], 0, 0)], 0, {}
         while heap and found < candidates:
             _, i, j = heapq.heappop(heap)
-            cell = by_left[i] * k + by_right[j]
+            cell = int(by_left[i] * k + by_right[j])
             if self.sizes[cell]:
                 found += self.sizes[cell]
-                met.update(range(self.first_block[cell], self.first_block[cell] + self.n_blocks[cell]))
+                for block in range(self.first_block[cell], self.first_block[cell] + self.n_blocks[cell]):
+                    met.setdefault(int(block), []).append(cell)
             # Each pair is reached from its left neighbour, or from above in the first column.
             if j + 1 < k:
                 heapq.heappush(heap, (-near_left[i] - near_right[j + 1], i, j + 1))
             if j == 0 and i + 1 < len(near_left):
                 heapq.heappush(heap, (-near_left[i + 1] - near_right[0], i + 1, 0))
-        return sorted(met)
+        return [{"block": block, "cells": cells} for block, cells in met.items()]
 
 
 def usable(vector: Column) -> Column:
@@ -99,7 +104,7 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
 
 
 def build(entries: DataFrame) -> tuple[MultiIndex, DataFrame]:
-    """The index of ``entries`` (``ids``, ``vector``), and the entries with their ``block``."""
+    """The index of ``entries`` (``ids``, ``vector``), and the entries with their ``cell`` and ``block``."""
     n = entries.count()
     share = min(1.0, SAMPLE / max(1, n))
     sample = _matrix(entries.where(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) <= int(share * 1_000_000)).select("vector").toPandas()["vector"])
@@ -132,14 +137,15 @@ def build(entries: DataFrame) -> tuple[MultiIndex, DataFrame]:
         return pd.Series(index.first_block[at] + salt.to_numpy(np.int64) % index.n_blocks[at], dtype="int32")
 
     salt = F.pmod(F.xxhash64("vector"), F.lit(1 << 30))
-    return index, placed.withColumn("block", block_of("cell", salt)).drop("cell")
+    return index, placed.withColumn("block", block_of("cell", salt))
 
 
-def search(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", candidates: int = CANDIDATES) -> DataFrame:
+def search(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", candidates: int | None = None) -> DataFrame:
     """The ``k`` nearest other rows of each row for which ``queries`` holds.
 
     Columns ``query_id``, ``rank`` (from 1), the neighbour's id and ``score``,
-    the inner product in double precision; ties go to the smaller id.
+    the inner product in double precision; ties go to the smaller id. Clustered
+    vectors do with far fewer ``candidates`` than the default.
     """
     rows = vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col)))
     rows = rows.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), queries.alias("asks"))
@@ -152,28 +158,28 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_
     least = rows.select("id", "vector").withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
     index, entries = build(cut_lineage(least.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))))
 
-    @F.pandas_udf("array<int>")
+    candidates = candidates or max(LEAST_CANDIDATES, int(CANDIDATE_SHARE * index.sizes.sum()))
+
+    @F.pandas_udf("array<struct<block:int,cells:array<int>>>")
     def visits(asked: pd.Series) -> pd.Series:
-        return pd.Series([index.blocks_for(q, candidates) for q in _matrix(asked)] if len(asked) else [], dtype=object)
+        return pd.Series([index.cells_for(q, candidates) for q in _matrix(asked)] if len(asked) else [], dtype=object)
 
-    asked = rows.where("asks").select(F.explode(visits("vector")).alias("block"), F.array("id").alias("ids"), "vector", F.lit(1).alias("asks"))
-    both = entries.select("block", "ids", "vector", F.lit(0).alias("asks")).unionByName(asked)
+    asked = rows.where("asks").select(F.explode(visits("vector")).alias("v"), F.array("id").alias("ids"), "vector", F.lit(1).alias("asks"))
+    asked = asked.select("v.block", "v.cells", "ids", "vector", "asks")
+    both = entries.select("block", F.array("cell").alias("cells"), "ids", "vector", F.lit(0).alias("asks")).unionByName(asked)
 
     def rerank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, held_ids, held, points = None, [], [], None
+        block, held, cells = None, [], {}
         for batch in batches:
             for (own, asks), part in batch.groupby(["block", "asks"], sort=False):
                 if own != block:
-                    block, held_ids, held, points = own, [], [], None
+                    block, held, cells = own, [], {}
                 if not asks:
-                    held_ids.extend(part["ids"])
-                    held.append(_matrix(part["vector"]))
-                    points = None
-                    continue
-                if not held:
+                    held.append(part)
                     continue
-                points = np.concatenate(held) if points is None else points
-                yield _best(part, points, held_ids, k)
+                if held:
+                    cells, held = _by_cell(pd.concat(held)), []
+                yield _best(part, cells, k)
 
     # A block's entries come first in its task, then its queries stream past.
     ordered = both.repartition("block").sortWithinPartitions("block", "asks")
@@ -182,18 +188,26 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_
     return near.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
-def _best(asked: pd.DataFrame, points: np.ndarray, ids: list[np.ndarray], k: int) -> pd.DataFrame:
-    """For each query the ``k`` best ids among a block's entries, itself excluded."""
+def _by_cell(entries: pd.DataFrame) -> dict[int, tuple[np.ndarray, list]]:
+    """Vectors and ids of each cell of a block."""
+    own = entries.assign(cell=entries["cells"].str[0])
+    return {cell: (_matrix(part["vector"]), list(part["ids"])) for cell, part in own.groupby("cell")}
+
+
+def _best(asked: pd.DataFrame, cells: dict[int, tuple[np.ndarray, list]], k: int) -> pd.DataFrame:
+    """For each query the ``k`` best ids among the cells it visits in one block, itself excluded."""
     out_query, out_id, out_score = [], [], []
-    queries = _matrix(asked["vector"])
-    for at in range(0, len(queries), 256):
-        rough = queries[at : at + 256] @ points.T
-        top = np.argpartition(-rough, min(k, rough.shape[1] - 1), axis=1)[:, : k + 1]
-        for query, own, picks in zip(queries[at : at + 256], asked["ids"].iloc[at : at + 256], top, strict=True):
-            # Summed in one fixed order, so equal vectors and reruns give equal scores.
-            exact = (points[picks] * query).sum(axis=1)
-            options = sorted((-s, i) for s, p in zip(exact.tolist(), picks, strict=True) for i in ids[p].tolist() if i != own[0])[:k]
-            out_query += [own[0]] * len(options)
-            out_id += [i for _, i in options]
-            out_score += [-s for s, _ in options]
+    for query, own, visited in zip(_matrix(asked["vector"]), asked["ids"], asked["cells"], strict=True):
+        met = [cells[c] for c in visited if c in cells]
+        if not met:
+            continue
+        points, ids = np.concatenate([m[0] for m in met]), [i for m in met for i in m[1]]
+        rough = points @ query
+        picks = np.argpartition(-rough, min(k, len(rough) - 1))[: k + 1]
+        # Summed in one fixed order, so equal vectors and reruns give equal scores.
+        exact = (points[picks] * query).sum(axis=1)
+        options = sorted((-s, i) for s, p in zip(exact.tolist(), picks, strict=True) for i in ids[p].tolist() if i != own[0])[:k]
+        out_query += [own[0]] * len(options)
+        out_id += [i for _, i in options]
+        out_score += [-s for s, _ in options]
     return pd.DataFrame({"query_id": out_query, "id": out_id, "score": out_score}).astype({"query_id": "int64", "id": "int64", "score": "float64"})
