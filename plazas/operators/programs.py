@@ -80,6 +80,16 @@ def _track_names(selections: Sequence[ProgramSelection]) -> Column:
     return F.create_map(*[F.lit(x) for pair in pairs for x in pair])
 
 
+def program_members(df: DataFrame, selections: Sequence[ProgramSelection]) -> DataFrame:
+    """One row per (vacancy row, program it mentions), whatever its tracks.
+
+    Adds ``program``. Track codes are not read.
+    """
+    names = [F.when(s.member(F.col("program_codes")), F.lit(s.program)) for s in selections]
+    programs = F.array_compact(F.array(*names)).cast("array<string>")
+    return df.select("*", F.explode(programs).alias("program"))
+
+
 def program_memberships(df: DataFrame, selections: Sequence[ProgramSelection]) -> DataFrame:
     """One row per (vacancy row, program it mentions), with the program's track occurrences.
 

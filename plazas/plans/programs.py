@@ -22,10 +22,11 @@ from plazas.sources.tables import (
 SLICE_COLUMNS = ["program", "vacancy_id", "state", "area", "title", "track", "hard_skills", "soft_skills"]
 
 
-def program_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mexican vacancy rows of every program, one per matching track occurrence (all columns)."""
+def program_slice(spark: SparkSession, data_dir: str, program: str | None = None) -> DataFrame:
+    """Mexican vacancy rows of every program, or of one, once per matching track occurrence (all columns)."""
     catalog = load_program_catalog(spark, data_dir)
-    return slice_rows(read_vacancies(spark, data_dir), program_selections(catalog))
+    selections = [s for s in program_selections(catalog) if program in (None, s.program)]
+    return slice_rows(read_vacancies(spark, data_dir), selections)
 
 
 def resolve_program(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,7 @@ KIND_FIELDS = {"hard": "hard_skills", "soft": "soft_skills"}
 
 def program_baskets(spark: SparkSession, data_dir: str, program: str, kind: str) -> DataFrame:
     """Baskets of one kind for the slice rows of one program."""
-    rows = program_slice(spark, data_dir).filter(F.col("program") == program)
-    return rules.baskets_of(rows, KIND_FIELDS[kind])
+    return rules.baskets_of(program_slice(spark, data_dir, program), KIND_FIELDS[kind])
 
 
 def program_rules(

@@ -49,7 +49,7 @@ def test_reports_run_without_python(spark, sf, job):
 def test_scan_reads_only_used_columns_and_pushes_filters(spark, sf):
     plan = plan_of(maps.program_demand_map(spark, sf))
     assert "EqualTo(country,Mexico)" in plan
-    assert "ReadSchema: struct<country:string,state:string,program_codes:string,track_codes:string>" in plan
+    assert "ReadSchema: struct<country:string,state:string,program_codes:string>" in plan
 
 
 def test_lookup_joins_are_broadcast(spark, sf):

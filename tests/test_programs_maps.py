@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import brute
 from compare import assert_rows, rules_of, stop_of, table_rows, vacancy_rows
 
+from plazas.operators.programs import program_members
 from plazas.plans import maps, programs, titles
 
 
@@ -162,6 +163,12 @@ def test_area_demand_by_state_share(spark, data_dir):
     assert_rows(maps.area_demand_by_state_share(spark, data_dir), expected, cols)
 
 
+def test_no_selected_program_has_no_members(spark):
+    df = spark.createDataFrame([("P1",)], "program_codes string")
+    members = program_members(df, [])
+    assert members.columns == ["program_codes", "program"] and members.isEmpty()
+
+
 def test_program_demand_maps(spark, data_dir):
     keys = keys_of(data_dir)
     counts = Counter()

@@ -37,6 +37,10 @@ def test_program_rules(spark, data_dir, kind, field, anchors):
     assert_rows(got, expected, RULE_COLS)
 
 
+def test_unknown_program_has_no_rules(spark, data_dir):
+    assert rules.hard_skill_rules(spark, data_dir, program="no such program").isEmpty()
+
+
 def test_top_skill_rules(spark, data_dir):
     program = rules.DEFAULT_PROGRAM
     expected = []
