@@ -184,3 +184,13 @@ def month_of(ts: Column) -> Column:
 def loose_name(c: Column) -> Column:
     """Name folded for fuzzy matching: edge spaces trimmed, lower case, no diacritics."""
     return F.lower(fold_latin(F.trim(c)))
+
+
+def trim_edges(c: Column) -> Column:
+    """Text without white space of any kind at its edges."""
+    return F.regexp_replace(c, r"(?U)\A\s+|\s+\z", "")
+
+
+def matching_name(c: Column) -> Column:
+    """Key under which spellings of a name match: edge white space, case and diacritics do not count."""
+    return F.lower(fold_latin(trim_edges(c)))

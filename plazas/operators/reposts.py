@@ -1,10 +1,15 @@
 """Postings of one job repeated on several portals under different ids.
 
-Two postings are taken as the same job when they share country, state (edge
-spaces, case and accents ignored), publication date and title after
-normalisation (case, accents, punctuation and spacing ignored). Postings are
-grouped on that key with aggregations only -- no pairwise comparison -- so a
-very common title in a large state costs one group, not its square.
+Two postings are near-identical when they share country and state, were
+published at most a day apart, and at least two thirds of the words of both
+titles together are common to both. Case, accents, word order and spacing do
+not matter.
+
+Postings with equal place, date and title words are first collapsed to one
+wording, so a popular title costs one row. Wordings are then compared only when
+they share one of their rarest words in the same place and days: of two sets
+that agree in two thirds of their words, the first n - ceil(2n/3) + 1 words of
+each, in any common order, have one in common.
 """
 
 from __future__ import annotations
@@ -12,59 +17,107 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plazas.functions.text import fold_latin, loose_name
+from plazas.functions.text import fold_latin, matching_name
+from plazas.operators.components import components
+from plazas.session import cut_lineage
+
+
+def title_word_set(title: Column) -> Column:
+    """Sorted distinct runs of letters and digits, lower case and without accents."""
+    return F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(fold_latin(title)), F.lit(r"[\p{L}\p{Nd}]+"), 0)))
 
 
-def title_key(title: Column) -> Column:
-    """Title folded for matching: lower case, no accents, only letters and digits, single spaces."""
-    text = F.lower(fold_latin(title))
-    text = F.regexp_replace(text, r"[^\p{L}\p{Nd}]+", " ")
-    return F.trim(text)
+def with_wording(postings: DataFrame) -> DataFrame:
+    """The postings that can match others, with ``place``, ``day``, ``words`` and a ``wording`` id of the three.
+
+    Rows without country, state, publication date or any title word are left out.
+    """
+    keyed = postings.withColumns(
+        {
+            "place": F.struct(matching_name(F.col("country")).alias("country"), matching_name(F.col("state")).alias("state")),
+            "day": F.col("posted_at").cast("date"),
+            "words": title_word_set(F.col("title")),
+        }
+    )
+    known = F.col("country").isNotNull() & F.col("state").isNotNull() & F.col("day").isNotNull() & (F.size("words") > 0)
+    return keyed.where(known).withColumn("wording", F.sha2(F.to_json(F.struct("place", "day", "words")), 256))
+
+
+def similar_wordings(wordings: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of different near-identical wordings."""
+    spread = wordings.select("wording", "place", "day", F.explode("words").alias("word"))
+    rarity = spread.groupBy("word").agg(F.count("*").alias("uses"))
+    ordered = spread.join(rarity, "word").groupBy("wording", "place", "day").agg(F.array_sort(F.collect_list(F.struct("uses", "word"))).alias("ranked"))
+    # n - ceil(2n/3) + 1 words, in whole numbers.
+    ordered = cut_lineage(
+        ordered.select("wording", "place", "day", F.transform("ranked", lambda r: r["word"]).alias("words"))
+        .withColumn("rarest", F.slice("words", F.lit(1), F.expr("size(words) - (2 * size(words) + 2) div 3 + 1").cast("int")))
+    )
+    left = ordered.select(F.col("wording").alias("a"), "place", "day", F.col("words").alias("words_a"), F.explode("rarest").alias("word"))
+    days = F.explode(F.array(F.date_sub("day", 1), F.col("day"), F.date_add("day", 1)))
+    right = ordered.select(F.col("wording").alias("b"), "place", days.alias("day"), F.col("words").alias("words_b"), "rarest").select(
+        "b", "place", "day", "words_b", F.explode("rarest").alias("word")
+    )
+    common = F.size(F.array_intersect("words_a", "words_b"))
+    alike = 3 * common >= 2 * (F.size("words_a") + F.size("words_b") - common)
+    return left.join(right, ["place", "day", "word"]).where((F.col("a") < F.col("b")) & alike).select("a", "b").distinct()
 
 
 def cross_portal_reposts(raw: DataFrame) -> DataFrame:
     """One row per posting in a group seen on at least two portals under at least two ids.
 
-    Columns: repost_group (a stable hash of the key), vacancy_id, portal,
-    country, state, posted_on, title, plus the group's id and portal counts.
+    A group holds all postings that near-identical ones connect, so a job
+    reposted day after day stays one group. Columns: repost_group, vacancy_id,
+    portal, country, state, posted_on, title, plus the group's id and portal
+    counts. Repeated deliveries of a posting are one row.
     """
-    keyed = raw.filter(
-        F.col("country").isNotNull() & F.col("posted_at").isNotNull() & F.col("title").isNotNull()
-    ).select(
-        "vacancy_id",
-        "portal",
-        "country",
-        "state",
-        F.col("posted_at").cast("date").alias("posted_on"),
-        "title",
-        F.col("country").alias("k_country"),
-        F.coalesce(loose_name(F.col("state")), F.lit("")).alias("k_state"),
-        F.col("posted_at").cast("date").alias("k_date"),
-        title_key(F.col("title")).alias("k_title"),
-    ).filter(F.col("k_title") != "")
-    key = ["k_country", "k_state", "k_date", "k_title"]
-    postings = keyed.groupBy(*key, "vacancy_id", "portal").agg(
-        F.min("country").alias("country"),
-        F.min("state").alias("state"),
-        F.min("posted_on").alias("posted_on"),
-        F.min("title").alias("title"),
+    keyed = cut_lineage(
+        with_wording(raw)
+        .groupBy("wording", "place", "day", "words", "vacancy_id", "portal")
+        .agg(*(F.min(c).alias(c) for c in ("country", "state", "title")))
+    )
+    linked = components(similar_wordings(keyed.select("wording", "place", "day", "words").distinct()))
+    postings = keyed.join(linked.withColumnRenamed("node", "wording"), "wording", "left").withColumn(
+        "repost_group", F.coalesce("root", "wording")
     )
     groups = (
-        postings.groupBy(*key)
-        .agg(
-            F.countDistinct("vacancy_id").alias("group_ids"),
-            F.countDistinct("portal").alias("group_portals"),
-        )
-        .filter((F.col("group_ids") >= 2) & (F.col("group_portals") >= 2))
+        postings.groupBy("repost_group")
+        .agg(F.countDistinct("vacancy_id").alias("group_ids"), F.countDistinct("portal").alias("group_portals"))
+        .where("group_ids >= 2 AND group_portals >= 2")
+    )
+    return postings.join(groups, "repost_group").select(
+        "repost_group", "vacancy_id", "portal", "country", "state", F.col("day").alias("posted_on"), "title", "group_ids", "group_portals"
+    )
+
+
+def portal_overlap(raw: DataFrame) -> DataFrame:
+    """Per ordered pair of portals: the postings of the first, and how many the other also offers.
+
+    A posting is also on the other portal when a near-identical one stands
+    there under another id.
+    """
+    keyed = cut_lineage(with_wording(raw).select("wording", "place", "day", "words", "vacancy_id", "portal").distinct())
+    wordings = keyed.select("wording", "place", "day", "words").distinct()
+    pairs = similar_wordings(wordings)
+    near = pairs.union(pairs.select("b", "a")).union(wordings.select("wording", "wording")).toDF("wording", "near")
+    # The least and greatest id on a portal tell whether it holds an id other than a given one.
+    ids = keyed.groupBy(F.col("wording").alias("near"), F.col("portal").alias("other_portal")).agg(
+        F.min("vacancy_id").alias("low"), F.max("vacancy_id").alias("high")
+    )
+    offers = near.join(ids, "near").groupBy("wording", "other_portal").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    shared = (
+        keyed.select("wording", "portal", "vacancy_id")
+        .join(offers, "wording")
+        .where("portal <> other_portal AND (low <> vacancy_id OR high <> vacancy_id)")
+        .groupBy("portal", "other_portal")
+        .agg(F.countDistinct("vacancy_id").alias("found"))
     )
-    return postings.join(groups, key).select(
-        F.sha2(F.concat_ws("\u0001", *[F.col(k).cast("string") for k in key]), 256).alias("repost_group"),
-        "vacancy_id",
-        "portal",
-        "country",
-        "state",
-        "posted_on",
-        "title",
-        "group_ids",
-        "group_portals",
+    totals = raw.where("portal IS NOT NULL").groupBy("portal").agg(F.countDistinct("vacancy_id").alias("postings"))
+    portals = totals.agg(F.collect_list(F.struct("portal", "postings")).alias("portals"))
+    grid = portals.select("portals", F.inline("portals")).select("portal", "postings", F.explode("portals.portal").alias("other_portal"))
+    also = F.coalesce("found", F.lit(0)).cast("long")
+    return (
+        grid.where("portal <> other_portal")
+        .join(shared, ["portal", "other_portal"], "left")
+        .select("portal", "other_portal", "postings", also.alias("also_on_other"), (also / F.col("postings")).alias("share"))
     )

@@ -9,6 +9,7 @@ grows with the data and the output, never with all pairs of a group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -176,67 +177,47 @@ def skill_pair_lift(df: DataFrame, field: str = "hard_skills") -> DataFrame:
     )
 
 
-def _subsets_of_size(items: Column, k: int) -> Column:
-    return F.filter(subsets_up_to(items, k), lambda s: F.size(s) == k)
-
-
 def frequent_itemsets(df: DataFrame, min_support: float = 0.005, field: str = "hard_skills") -> DataFrame:
     """Every item set held by at least ``min_support`` of a country's baskets (level-wise Apriori).
 
-    Level k counts the k-subsets of each basket restricted to items that occur
-    in a frequent set of level k-1, which is exact: every item of a frequent
-    k-set lies in one of its frequent (k-1)-subsets. The loop over levels ends
-    when a level finds nothing.
+    Each basket carries the frequent sets it holds, as a head and a last item.
+    Two of them with the same head join to a candidate of the next size, so a
+    long basket costs no more than the frequent sets in it. The loop ends when a
+    level finds nothing.
     """
-    # Each distinct basket gets an id once, so restricted baskets can be rebuilt
-    # by grouping on it (a group is one basket's items, never a whole country).
     baskets = country_baskets(df, field).withColumn("basket_id", F.monotonically_increasing_id())
-    items = cut_lineage(baskets.select("basket_id", "country", "w", F.explode("items").alias("item")))
+    basket = ["basket_id", "country", "w"]
+    none = F.array().cast("array<string>")
+    # Ids are fixed by materialising them once; groups by basket hold one basket's sets.
+    candidates = cut_lineage(baskets.select(*basket, none.alias("head"), F.explode("items").alias("last")))
     totals = cut_lineage(baskets.groupBy("country").agg(F.sum("w").alias("N")))
-
-    def qualify(counts: DataFrame) -> DataFrame:
-        return (
-            counts.join(totals, "country")
+    levels = []
+    while True:
+        level = cut_lineage(
+            candidates.groupBy("country", "head", "last")
+            .agg(F.sum("w").alias("baskets"))
+            .join(totals, "country")
             .withColumn("support", F.col("baskets") / F.col("N"))
             .filter(F.col("support") >= F.lit(min_support))
-            .drop("N")
         )
-
-    level = cut_lineage(
-        qualify(
-            items.groupBy("country", F.array("item").alias("itemset")).agg(F.sum("w").alias("baskets"))
-        )
-    )
-    levels = []
-    k = 1
-    while not level.isEmpty():
-        levels.append(level.withColumn("size", F.lit(k)))
-        k += 1
-        # Only items of frequent (k-1)-sets can be in a frequent k-set; the item
-        # table shrinks at every level.
-        allowed = level.select("country", F.explode("itemset").alias("item")).distinct()
-        items = cut_lineage(items.join(allowed, ["country", "item"], "left_semi"))
-        restricted = (
-            items.groupBy("basket_id", "country", "w")
-            .agg(F.array_sort(F.collect_list("item")).alias("items"))
-            .filter(F.size("items") >= k)
-            .groupBy("country", "items")
-            .agg(F.sum("w").alias("w"))
-        )
-        level = cut_lineage(
-            qualify(
-                restricted.select("country", F.explode(_subsets_of_size(F.col("items"), k)).alias("itemset"), "w")
-                .groupBy("country", "itemset")
-                .agg(F.sum("w").alias("baskets"))
+        levels.append(level)
+        if level.isEmpty():
+            break
+        held = candidates.join(level.select("country", "head", "last"), ["country", "head", "last"], "left_semi")
+        tails = held.groupBy(*basket, "head").agg(F.array_sort(F.collect_list("last")).alias("tails")).filter(F.size("tails") >= 2)
+        longer = tails.select(*basket, "head", "tails", F.posexplode("tails").alias("at", "next"))
+        candidates = cut_lineage(
+            longer.select(
+                *basket,
+                F.array_append("head", F.col("next")).alias("head"),
+                F.explode(F.slice("tails", F.col("at") + 2, F.size("tails"))).alias("last"),
             )
         )
-    result = level.withColumn("size", F.lit(k))
-    for found in levels:
-        result = result.unionByName(found)
-    return result.select(
+    found = reduce(DataFrame.unionByName, levels)
+    return found.select(
         "country",
-        "itemset",
-        F.col("size").cast("int"),
+        F.array_append("head", F.col("last")).alias("itemset"),
+        (F.size("head") + 1).cast("int").alias("size"),
         F.col("baskets").cast("long"),
         "support",
     )

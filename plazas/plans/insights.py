@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plazas.operators import classify, quality, reposts, sketches
-from plazas.sources.tables import read_vacancies, stop_word_list
+from plazas.operators import classify, quality, reposts, seasons, sketches
+from plazas.sources.tables import read_all_postings, read_vacancies, stop_word_list
 
 
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,22 @@ def area_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_portal_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings of one job found on several portals under different ids."""
-    return reposts.cross_portal_reposts(read_vacancies(spark, data_dir))
+    return reposts.cross_portal_reposts(read_all_postings(spark, data_dir))
+
+
+def portal_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each portal's offer every other portal also has, to decide which ones to scrape."""
+    return reposts.portal_overlap(read_all_postings(spark, data_dir))
+
+
+def seasonal_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend and season of the monthly vacancies of every country and area."""
+    return seasons.seasonal_demand(read_vacancies(spark, data_dir))
+
+
+def forecast_area_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected vacancies of every country and area in each month of the next half year."""
+    return seasons.forecast_area_demand(read_vacancies(spark, data_dir))
 
 
 def vacancy_reach_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plazas.operators import cleaning
 from plazas.operators.conform import TYPED_COLUMNS, conform_vacancies as conform
 from plazas.operators.geo import attach_geo_key
+from plazas.operators.history import vacancy_history as versions_of
 from plazas.operators.quality import latest_versions
 from plazas.plans.common import table_root
-from plazas.session import data_path
+from plazas.session import cut_lineage, data_path
 from plazas.sources import feed as feeds
 from plazas.sources import tables
 from plazas.sources.store import read_current, write_load
@@ -56,6 +58,27 @@ def latest_vacancy_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_snapshot(spark, df, table_root(spark, data_dir, "latest_vacancies"))
 
 
+def vacancy_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every vacancy with the time it held and what changed, stored."""
+    df = versions_of(tables.read_vacancies(spark, data_dir))
+    return _store_snapshot(spark, df, table_root(spark, data_dir, "vacancy_history"))
+
+
+CLEAN_COLUMNS = [c for c in TYPED_COLUMNS if c not in ("education", "batch")]
+
+
+def clean_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One repaired row per vacancy of a report country, stored; the others go to a quarantine table."""
+    latest = latest_versions(tables.read_vacancies(spark, data_dir)).drop("copies")
+    latest = cut_lineage(latest.withColumn("report_country", cleaning.report_country(F.col("country"))))
+    rejected = latest.where("report_country IS NULL").drop("report_country")
+    write_load(rejected, table_root(spark, data_dir, "rejected_vacancies"))
+    kept = latest.where("report_country IS NOT NULL").withColumn("country", F.col("report_country")).drop("report_country")
+    named = cleaning.repair_names(kept, tables.load_state_keys(spark, data_dir))
+    clean = cleaning.repair_numbers(named).withColumn("posted_on", F.col("posted_at").cast("date")).select(CLEAN_COLUMNS)
+    return _store_snapshot(spark, clean, table_root(spark, data_dir, "clean_vacancies"))
+
+
 def load_monthly_batch(spark: SparkSession, data_dir: str, batches: Sequence[str] | None = None) -> DataFrame:
     """Load monthly deliveries into the typed table, each month replacing its earlier load.
 

@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plazas.functions.text import skill_mentions
 from plazas.operators import rules
+from plazas.operators.programs import program_memberships, program_selections
+from plazas.operators.quality import latest_versions
+from plazas.operators.significance import significant_pairs
 from plazas.operators.slices import by_area, by_country
 from plazas.plans.programs import program_slice
-from plazas.sources.tables import read_vacancies
+from plazas.sources.tables import load_program_catalog, read_vacancies
 
 # The dashboard's rule charts open on the digital-skills program with two common anchors per kind.
 DEFAULT_PROGRAM = "Jóvenes Digitales"
@@ -105,3 +109,17 @@ def skill_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_skill_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.005) -> DataFrame:
     """Hard-skill sets held by at least ``min_support`` of a country's vacancies."""
     return rules.frequent_itemsets(read_vacancies(spark, data_dir), min_support)
+
+
+def significant_skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill pairs of every program, and whether they occur together more often than chance explains.
+
+    Each vacancy counts once, in its latest version, however many tracks it names.
+    """
+    latest = latest_versions(read_vacancies(spark, data_dir))
+    selections = program_selections(load_program_catalog(spark, data_dir))
+    members = program_memberships(by_country(latest, "Mexico"), selections).where(F.size("track_occurrences") > 0)
+    fields = F.array(*(F.struct(F.lit(kind).alias("kind"), skill_mentions(F.col(field)).alias("skills")) for kind, field in KIND_FIELDS.items()))
+    items = F.array_sort(F.array_distinct(F.filter("skills", lambda s: s != "")))
+    baskets = members.select("program", F.inline(fields)).select("program", "kind", items.alias("items"))
+    return significant_pairs(baskets, ["program", "kind"])

@@ -92,6 +92,7 @@ STOP_WORD_SCHEMA = T.StructType([T.StructField("word", T.StringType())])
 
 SCHEMAS = {
     "vacancies": RAW_VACANCY_SCHEMA,
+    "syndicated_vacancies": RAW_VACANCY_SCHEMA,
     "feed_records": FEED_SCHEMA,
     "program_catalog": PROGRAM_CATALOG_SCHEMA,
     "state_keys": STATE_KEYS_SCHEMA,
@@ -109,6 +110,11 @@ def read_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vacancies")
 
 
+def read_all_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered vacancies together with those that portals pass on to each other."""
+    return read_vacancies(spark, data_dir).unionByName(read_table(spark, data_dir, "syndicated_vacancies"))
+
+
 def read_first_available(
     spark: SparkSession, paths: list[str], fmt: str = "parquet", schema: T.StructType | None = None
 ) -> DataFrame:

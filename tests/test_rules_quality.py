@@ -105,6 +105,16 @@ def test_frequent_skill_itemsets(spark, data_dir):
     assert_rows(rules.frequent_skill_itemsets(spark, data_dir), expected, cols)
 
 
+def test_frequent_itemsets_with_one_long_basket(spark):
+    from plazas.operators.rules import frequent_itemsets
+
+    # Made-up skills: six groups of eight that go together, and one vacancy that lists all 48.
+    groups = [" ".join(f"s{g}{i}" for i in range(8)) for g in range(6)]
+    rows = [("Mexico", g) for g in groups for _ in range(20)] + [("Mexico", " ".join(groups))]
+    found = frequent_itemsets(spark.createDataFrame(rows, "country string, hard_skills string"), 0.05)
+    assert [tuple(r) for r in found.groupBy("baskets").count().collect()] == [(21, 6 * (2**8 - 1))]
+
+
 def test_latest_vacancy_versions(spark, data_dir):
     from plazas.plans import loads
 
@@ -226,8 +236,15 @@ def test_cross_portal_reposts_groups_same_job(spark):
         row(5, "portal-sur", "Vendedor", day=6),
         row(6, "portal-sur", "Chofer", state=" villa verde"),
         row(7, "portal-sur", "Chofer"),
+        row(8, "portal-sur", "Vendedor", day=9),
+        row(9, "bolsa-norte", "Analista senior de datos financieros"),
+        row(10, "portal-sur", "Analista de datos financieros", day=4),
+        row(11, "empleos-alfa", "Analista de crédito"),
     ]
     df = spark.createDataFrame(data, RAW_VACANCY_SCHEMA)
     got = {r["vacancy_id"]: r["repost_group"] for r in cross_portal_reposts(df).collect()}
-    assert set(got) == {1, 2, 3}
-    assert len(set(got.values())) == 1
+    groups = defaultdict(set)
+    for vacancy, group in got.items():
+        groups[group].add(vacancy)
+    # A changed word and a shift by a day still match; other days, places and jobs do not.
+    assert sorted(map(sorted, groups.values())) == [[1, 2, 3], [4, 5], [9, 10]]
