@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plazas.functions.numbers import mean_double_half_even, mean_half_even
 from plazas.functions.text import (
+    ALL_LEVELS,
     EDUCATION_LEVELS,
     education_levels,
     month_of,
@@ -92,20 +93,12 @@ def area_profile(raw: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """Count, mean salary and mean experience per (country, level, area), plus the area's total.
 
     The area total ignores the country, as the dashboard's first figure does.
-    It comes from the same pre-aggregated groups, so the raw rows are read once.
+    It is summed over the finished groups, so the raw rows are read once.
     """
-    groups = raw.groupBy("country", "area", *RAW_EDUCATION).agg(*measure_sums())
-    totals = (
-        groups.filter(F.col("area").isNotNull())
-        .groupBy("area")
-        .agg(F.sum("n").alias("area_total"))
-    )
-    profile = (
-        with_levels(with_education(known_slices(groups), rules))
-        .groupBy("country", "level", "area")
-        .agg(*resum())
-    )
-    return profile.join(totals, "area", "left").select(
+    groups = raw.filter(F.col("area").isNotNull()).groupBy("country", "area", *RAW_EDUCATION).agg(*measure_sums())
+    profile = with_levels(with_education(groups, rules)).groupBy("country", "level", "area").agg(*resum())
+    everywhere = F.sum(F.when(F.col("level") == ALL_LEVELS, F.col("n"))).over(Window.partitionBy("area"))
+    return profile.withColumn("area_total", everywhere).filter(F.col("country").isNotNull()).select(
         "country",
         "level",
         "area",

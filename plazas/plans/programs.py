@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazas.functions.text import month_of
+from plazas.functions.text import basket_items, month_of
 from plazas.operators import profile
 from plazas.operators.programs import program_memberships, program_selections, program_tracks as slice_rows
 from plazas.operators.programs import resolve_program as resolve
 from plazas.operators.ranking import number_in_order, top_k_with_ties
-from plazas.operators.rules import baskets_of
 from plazas.operators.titles import top_trigrams, trigram_counts
 from plazas.sources.tables import (
     education_rules,
@@ -128,6 +127,6 @@ def program_vacancy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One basket of distinct skills per slice row and kind."""
     rows = program_slice(spark, data_dir).select("program", "vacancy_id", "track", "hard_skills", "soft_skills")
-    hard = baskets_of(rows, "hard_skills", keep=["program", "vacancy_id", "track"]).withColumn("kind", F.lit("hard"))
-    soft = baskets_of(rows, "soft_skills", keep=["program", "vacancy_id", "track"]).withColumn("kind", F.lit("soft"))
-    return hard.unionByName(soft).select("program", "kind", "vacancy_id", "track", "items")
+    kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), basket_items(F.col(f"{kind}_skills")).alias("items")) for kind in ("hard", "soft")))
+    baskets = rows.select("program", "vacancy_id", "track", F.inline(kinds)).where(F.col("items").isNotNull())
+    return baskets.select("program", "kind", "vacancy_id", "track", "items")

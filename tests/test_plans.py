@@ -52,6 +52,11 @@ def test_scan_reads_only_used_columns_and_pushes_filters(spark, sf):
     assert "ReadSchema: struct<country:string,state:string,program_codes:string>" in plan
 
 
+@pytest.mark.parametrize("job", [dashboard.area_profile, programs.skill_baskets], ids=lambda j: j.__name__)
+def test_vacancies_are_scanned_once(spark, sf, job):
+    assert plan_of(job(spark, sf)).count("ReadSchema:") == 1
+
+
 def test_lookup_joins_are_broadcast(spark, sf):
     plan = plan_of(maps.area_demand_map(spark, sf))
     assert "BroadcastHashJoin" in plan

@@ -7,7 +7,9 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from itertools import combinations
 
+import brute
 import pytest
 from compare import assert_rows, collect, table_rows, vacancy_rows
 
@@ -30,6 +32,14 @@ def row_order(v):
     return tuple((0, "") if v[c] is None else (1, v[c]) for c in COLUMNS)
 
 
+def latest_rows(data_dir):
+    latest = {}
+    for v in sorted(vacancy_rows(data_dir), key=row_order):
+        if v["vacancy_id"] not in latest or v["fetched_at"] > latest[v["vacancy_id"]]["fetched_at"]:
+            latest[v["vacancy_id"]] = v
+    return list(latest.values())
+
+
 def test_vacancy_history(spark, data_dir):
     content = [c for c in COLUMNS if c not in ("vacancy_id", "fetched_at", "batch")]
     deliveries = defaultdict(dict)
@@ -127,12 +137,8 @@ def test_forecast_beats_or_nears_the_yearly_mean(spark, data_dir):
 
 
 def test_clean_vacancies(spark, data_dir):
-    latest = {}
-    for v in sorted(vacancy_rows(data_dir), key=row_order):
-        if v["vacancy_id"] not in latest or v["fetched_at"] > latest[v["vacancy_id"]]["fetched_at"]:
-            latest[v["vacancy_id"]] = v
     countries = {key(c): c for c in cleaning.COUNTRIES}
-    kept = [v for v in latest.values() if key(v["country"]) in countries]
+    kept = [v for v in latest_rows(data_dir) if key(v["country"]) in countries]
     states = {}
     for s in sorted(table_rows(data_dir, "state_keys"), key=lambda s: s["state"]):
         states.setdefault((s["country"], key(s["state"])), s["state"])
@@ -165,10 +171,22 @@ def test_chance_of_joint_baskets():
 
 
 def test_significant_skill_pairs(spark, data_dir):
-    pairs = [r.asDict() for r in rules.significant_skill_pairs(spark, data_dir).collect()]
-    assert pairs and all(r["skill_a"] < r["skill_b"] and r["together"] >= 1 for r in pairs)
-    # Only pairs above their expected count can be significant, and stronger ones of equal expectation are too.
-    assert all(r["together"] > r["expected"] for r in pairs if r["significant"])
+    slices = brute.program_slice(latest_rows(data_dir), table_rows(data_dir, "program_catalog"))
+    baskets = defaultdict(dict)
+    for v in slices:
+        for kind in ("hard", "soft"):
+            if items := sorted({s for s in brute.mentions(v[f"{kind}_skills"]) if s}):
+                baskets[v["program"], kind][v["vacancy_id"]] = items
+    expected = []
+    for group, by_vacancy in baskets.items():
+        single = Counter(s for items in by_vacancy.values() for s in items)
+        pairs = Counter(p for items in by_vacancy.values() for p in combinations(items, 2))
+        total = len(by_vacancy)
+        p = {(a, b): chance_of_at_least(n, *sorted((single[a], single[b])), total) for (a, b), n in pairs.items()}
+        bound = max((x for rank, x in enumerate(sorted(p.values()), 1) if x <= rank / len(p) * 0.05), default=-1)
+        expected += [(*group, a, b, n, single[a] * single[b] / total, p[a, b] <= bound) for (a, b), n in pairs.items()]
+    assert {row[-1] for row in expected} == {True, False}
+    assert_rows(rules.significant_skill_pairs(spark, data_dir), expected, ["program", "kind", "skill_a", "skill_b", "together", "expected", "significant"])
 
 
 def test_published_tables_change_together(spark, small_dir, monkeypatch):
