@@ -3,8 +3,13 @@
 Word counts come from every learning document. Frequent words are numbered and
 sent to the tasks, where a gated recurrent network (see ``recurrent``) scores
 each document from its first to its last word. Words outside that bounded
-vocabulary meet their counts in a join. The network itself is trained on a
-bounded sample of ``max_docs`` documents.
+vocabulary meet their counts in a join.
+
+The network is trained on every learning document. In each round, tasks train
+copies of the shared weights on their own documents, and the mean of the copies,
+weighted by words read, is what the next round starts from. Copies that drift far
+apart have no useful mean, so the first pass is made in rounds that grow from a
+small share of the documents to half of them.
 
 A document is its lower-cased words and one end mark. A word of the network's
 open class has the class's probability times its share ``(count + 1) / (all such
@@ -17,16 +22,18 @@ words are unseen.
 
 from __future__ import annotations
 
+import copy
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plazas.llm.recurrent import GatedModel
+from plazas.llm.recurrent import PASSES, GatedModel
 from plazas.session import cut_lineage
 
 # The end mark; no word holds a space.
@@ -34,7 +41,11 @@ END = b" "
 # Words that the network tells apart, and words whose counts travel to the tasks.
 KNOWN_WORDS = 4_096
 SENT_WORDS = 200_000
-MAX_DOCS = 1_200
+# Shares of the documents that rounds of the first pass are made of; a power of two.
+SHARES = 64
+# Words that a task trains on at a time, and slices in which weights are summed.
+TRAIN_WORDS = 4_000_000
+SLICES = 32
 # Distinct words a task gathers before it hands their counts on.
 FLUSH_WORDS = 400_000
 # Words of a document that are scored at once with others.
@@ -94,12 +105,72 @@ def vocabulary(counts: DataFrame, sent: int = SENT_WORDS) -> Vocabulary:
     )
 
 
-def train(texts: list[str | None], words: Vocabulary) -> GatedModel:
-    """The network, fitted on these texts in turn."""
+def numbered(learning: DataFrame, words: Vocabulary, text_col: str = "text") -> DataFrame:
+    """Each text as ``words``, its 16-bit word numbers, and the ``share`` of the documents it belongs to."""
+    known = min(KNOWN_WORDS, len(words.words))
+    sent = learning.sparkSession.sparkContext.broadcast(words.words[:known])
+
+    @F.pandas_udf("binary")
+    def numbers(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        number = {w: i for i, w in enumerate(sent.value)}
+        for texts in batches:
+            yield pd.Series([np.array([number.get(w, known) for w in tokens(t)], np.uint16).tobytes() for t in texts], dtype=object)
+
+    coded = learning.select(numbers(F.col(text_col)).alias("words"))
+    return coded.withColumn("share", F.pmod(F.xxhash64("words"), F.lit(SHARES)).cast("int"))
+
+
+def _round(docs: DataFrame, model: GatedModel, start: int) -> None:
+    """Train copies of ``model`` on all ``docs``, one a task, and give it their mean weights."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+        first = np.array([start], np.uint16)
+        waiting, size = [first], 0
+        for batch in batches:
+            for words in batch["words"]:
+                waiting.append(np.frombuffer(words, np.uint16))
+                size += len(waiting[-1])
+                if size > TRAIN_WORDS:
+                    yield np.concatenate(waiting)
+                    waiting, size = [first], 0
+        yield np.concatenate(waiting)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = copy.deepcopy(sent.value)
+        read = own.fit(sequences(batches))
+        if read:
+            flat = np.concatenate([w.ravel() for w in own.weights.values()]).astype(np.float64) * read
+            yield pd.DataFrame({"slice": range(SLICES), "n": read, "total": [part.tobytes() for part in np.array_split(flat, SLICES)]})
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(part) for part in parts["total"])
+        return pd.DataFrame({"slice": parts["slice"][:1], "n": parts["n"].sum(), "total": [total.tobytes()]})
+
+    schema = "slice int, n long, total binary"
+    # As many copies as tasks run at once: more would only add weights to send.
+    copies = docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInPandas(fit, schema)
+    sums = sorted(copies.groupBy("slice").applyInPandas(add, schema).collect())
+    if sums:
+        model.words_read += sums[0].n
+        flat, at = np.concatenate([np.frombuffer(s.total) / s.n for s in sums]), 0
+        for name, old in model.weights.items():
+            model.weights[name] = flat[at : at + old.size].reshape(old.shape).astype(np.float32)
+            at += old.size
+    sent.unpersist()
+
+
+def train(learning: DataFrame, words: Vocabulary, text_col: str = "text") -> GatedModel:
+    """The network, fitted on all texts of ``learning``."""
     known = min(KNOWN_WORDS, len(words.words))
-    number = {w: i for i, w in enumerate(words.words[:known])}
     model = GatedModel(known)
-    model.fit(np.array([number.get(w, known) for text in texts for w in tokens(text)], dtype=np.int64))
+    start = words.words.index(END) if END in words.words[:known] else known
+    docs = cut_lineage(numbered(learning, words, text_col))
+    edges = [0, *(2**i for i in range(SHARES.bit_length()))]
+    for low, high in pairwise(edges):
+        _round(docs.where(F.col("share").between(low, high - 1)), model, start)
+    for _ in range(PASSES - 1):
+        _round(docs, model, start)
     return model
 
 
@@ -134,7 +205,7 @@ def _score(docs: DataFrame, words: Vocabulary, model: GatedModel) -> DataFrame:
     return docs.select("id", scored(F.col("body")).alias("s")).select("id", "s.*")
 
 
-def log_likelihoods(docs: DataFrame, learning: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_docs: int = MAX_DOCS) -> DataFrame:
+def log_likelihoods(docs: DataFrame, learning: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document of ``docs``: ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Scores are log10 probabilities of the whole text. ``learning`` are the
@@ -142,9 +213,7 @@ def log_likelihoods(docs: DataFrame, learning: DataFrame, id_col: str = "doc_id"
     """
     counts = cut_lineage(word_counts(learning, text_col))
     words = vocabulary(counts)
-    share = min(1.0, max_docs / max(1, learning.count()))
-    sample = learning.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)).select(id_col, text_col)
-    model = train([row[1] for row in sorted(sample.collect(), key=lambda r: (r[0] is None, r[0]))], words)
+    model = train(learning, words, text_col)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     scored = cut_lineage(_score(rows, words, model).withColumn("row", F.monotonically_increasing_id()))

@@ -9,14 +9,17 @@ the open class are told apart by their corpus counts, outside this module.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 HIDDEN = 24
 CLASS_WORDS = 64
 # Training: parallel streams, steps through which errors flow back, and passes.
+# A long text is read in more streams, up to MAX_STREAMS of STREAM_WORDS words, which costs less per word.
 STREAMS = 64
+MAX_STREAMS = 512
+STREAM_WORDS = 2_000
 STEPS = 24
 PASSES = 3
 RATE = 0.008
@@ -35,6 +38,8 @@ class GatedModel:
     def __init__(self, known: int, seed: int = 0):
         rng = np.random.default_rng(seed)
         self.known = known
+        # Words that the weights were trained to predict, each pass counted.
+        self.words_read = 0
         classes = -(-known // CLASS_WORDS)
 
         def start(*shape: int) -> np.ndarray:
@@ -100,27 +105,40 @@ class GatedModel:
                 back[at] += chance @ w["words"][k][:-1].T
         return result, back
 
-    def fit(self, tokens: np.ndarray, passes: int = PASSES) -> None:
-        """Train on one long sequence of word numbers by truncated backpropagation through time."""
-        length = len(tokens) // STREAMS
-        if length < 2:
-            return
-        lanes = tokens[: length * STREAMS].reshape(STREAMS, length).T
+    def fit(self, texts: Iterable[np.ndarray]) -> int:
+        """Train on long sequences of word numbers by truncated backpropagation through time.
+
+        Every word but the first of a sequence is predicted at least once. Returns how many that are.
+        """
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         spread = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        updates = 0
-        for _ in range(passes):
-            state = np.zeros((STREAMS, HIDDEN), np.float32)
-            for at in range(0, length - 1, STEPS):
-                part = lanes[at : at + STEPS + 1]
-                gradient, state = self._gradient(part, state)
+        updates = read = 0
+        for tokens in texts:
+            if len(tokens) < 2:
+                continue
+            read += len(tokens) - 1
+            lanes = self._lanes(tokens)
+            streams = lanes.shape[1]
+            state = np.zeros((streams, HIDDEN), np.float32)
+            for at in range(0, len(lanes) - 1, STEPS):
+                gradient, state = self._gradient(lanes[at : at + STEPS + 1].astype(np.int64), state)
                 updates += 1
+                scale = RATE * np.sqrt(1 - 0.99**updates) / (1 - 0.9**updates)
                 for k, g in gradient.items():
-                    g = np.clip(g / STREAMS, -1, 1)
+                    g /= streams
+                    np.clip(g, -1, 1, out=g)
                     mean[k] += 0.1 * (g - mean[k])
                     spread[k] += 0.01 * (g * g - spread[k])
-                    scale = RATE * np.sqrt(1 - 0.99**updates) / (1 - 0.9**updates)
-                    self.weights[k] += scale * mean[k] / (np.sqrt(spread[k]) + 1e-6)
+                    self.weights[k] += np.float32(scale) * mean[k] / (np.sqrt(spread[k]) + np.float32(1e-6))
+        return read
+
+    @staticmethod
+    def _lanes(tokens: np.ndarray) -> np.ndarray:
+        """The sequence as streams side by side; each starts at the latest with the last word of the one before."""
+        streams = min(len(tokens) // 2, max(STREAMS, min(MAX_STREAMS, len(tokens) // STREAM_WORDS)))
+        length = min(len(tokens), -(-len(tokens) // streams) + 1)
+        starts = np.arange(streams) * (len(tokens) - length) // max(1, streams - 1)
+        return tokens[np.arange(length)[:, None] + starts]
 
     def _gradient(self, part: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
         w, h = self.weights, HIDDEN
@@ -132,7 +150,7 @@ class GatedModel:
         learn = {k: np.zeros_like(v) for k, v in w.items()}
         _, back = self.output(np.concatenate(states), part[1:].ravel().copy(), learn)
         back = back.reshape(len(kept), -1, h)
-        flow = np.zeros_like(state)
+        flow, into = np.zeros_like(state), []
         for t in range(len(kept) - 1, -1, -1):
             word, before, update, reset, candidate = kept[t]
             flow = flow + back[t]
@@ -143,8 +161,12 @@ class GatedModel:
             gates = np.hstack([to_update, to_reset])
             learn["back"][:, : 2 * h] += before.T @ gates
             learn["back"][:, 2 * h :] += (reset * before).T @ to_candidate
-            np.add.at(learn["into"], word, np.hstack([gates, to_candidate]))
+            into.append(np.hstack([gates, to_candidate]))
             flow = flow * update + through * reset + gates @ w["back"][:, : 2 * h].T
+        read = part[len(kept) - 1 :: -1].ravel()
+        order = np.argsort(read, kind="stable")
+        words, first = np.unique(read[order], return_index=True)
+        learn["into"][words] = np.add.reduceat(np.concatenate(into)[order], first)
         return learn, state
 
     def score(self, documents: list[np.ndarray], start: int) -> np.ndarray:
