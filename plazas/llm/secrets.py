@@ -42,13 +42,21 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+# A private key through its END line. A key that is cut off goes on through its header
+# lines, runs of base64 and a last shorter run that is padded or ends its line.
+PEM = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:(?:(?!-----)[\s\S])*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\r\n]*+)*+(?:(?:\s|\\[nr])*+[A-Za-z0-9+/]{16,}+=*+)*+"
+    r"(?:(?:\s|\\[nr])*+[A-Za-z0-9+/]{1,15}+(?:=++|(?=[\x20\t]*(?:[\r\n\\\"']|\z))))?+)"
+)
+
 # Assigned credentials, access key ids and long hex strings, then two formats
 # that the first three miss. Order decides between findings that start together.
 RULES = (
     Rule("assign", 1, r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", 1, r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", 1, r"[0-9a-f]{32,}"),
-    Rule("pem", 1, r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("pem", 2, PEM),
     Rule("github", 1, r"gh[opsur]_[A-Za-z0-9]{36,}"),
 )
 
@@ -136,7 +144,8 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rule
     found = findings(docs, scan(docs, rules=rules, text_col=text_col), id_col, text_col)
     flagged = found.where(F.size("spans") > 0).select(F.col(id_col).alias("flagged_id")).distinct().withColumn("flagged", F.lit(True))
     text = F.col(text_col)
-    for rule in rules:
+    # Whole keys go first, before the marks of other rules break them up.
+    for rule in sorted(rules, key=lambda r: r.kind != "pem"):
         # Each value is the end of its match, so what stands before it stays readable.
         text = let(text, lambda t: F.when(t.rlike(rule.pattern), _redacted(t, rule, mark)).otherwise(t))
     changed = F.when(F.col("flagged"), text).otherwise(F.col(text_col)).alias(text_col)
