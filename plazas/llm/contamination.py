@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plazas.session import cut_lineage
+
 # Benchmark text that one automaton takes. Bounds what is sent to each task.
 MAX_BLOCK_BYTES = 1_000_000
 
@@ -122,6 +124,22 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, max_bytes: int)
         yield [tuple(row) for row in part.distinct().collect()]
 
 
+def _with_key(rows: DataFrame) -> DataFrame:
+    """``rows`` with a key in the column ``row`` that stays the same in every later scan."""
+    return cut_lineage(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _scan_blocks(rows: DataFrame, blocks: list[list[tuple[int | None, str]]], window: int, text_col: str) -> DataFrame:
+    """Findings of all blocks together for each key in ``row``."""
+    scans = [_scan_block(rows, items, window, text_col).select("row", "hit") for items in blocks]
+    return reduce(DataFrame.union, scans).groupBy("row").agg(
+        F.max("hit.n_words").alias("n_words"),
+        F.expr(_merged("ranges")),
+        F.expr(_merged("spans")),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit.items")))).alias("items"),
+    )
+
+
 def _hit_words() -> Column:
     return F.aggregate("ranges", F.lit(0).cast("long"), lambda n, r: n + r["last"] - r["first"])
 
@@ -142,21 +160,12 @@ def find_contamination(
     ``n_hit`` counts the words inside any occurrence of a pattern.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-    rows = rows.withColumn("row", F.struct("id", F.xxhash64("body")))
-    scans = [_scan_block(rows, items, window, "body").drop("body") for items in _blocks(benchmark, item_col, item_text_col, max_block_bytes)]
-    if len(scans) == 1:
-        hits = scans[0].select("id", "hit.*")
+    blocks = list(_blocks(benchmark, item_col, item_text_col, max_block_bytes))
+    if len(blocks) == 1:
+        hits = _scan_block(rows, blocks[0], window, "body").select("id", "hit.*")
     else:
-        # Equal rows of a repeated id hold equal findings, so merging them changes nothing but their number.
-        hits = reduce(DataFrame.union, scans).groupBy("row").agg(
-            (F.count("*") / len(scans)).cast("int").alias("copies"),
-            F.first("id").alias("id"),
-            F.max("hit.n_words").alias("n_words"),
-            F.expr(_merged("ranges")),
-            F.expr(_merged("spans")),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit.items")))).alias("items"),
-        )
-        hits = hits.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        rows = _with_key(rows)
+        hits = rows.select("row", "id").join(_scan_blocks(rows, blocks, window, "body"), "row")
     return hits.select(F.col("id").alias(id_col), "n_words", _hit_words().alias("n_hit"), "items", "spans")
 
 
@@ -173,12 +182,13 @@ def drop_contaminated(
     text_col: str = "text",
     max_block_bytes: int = MAX_BLOCK_BYTES,
 ) -> DataFrame:
-    """The documents that are not contaminated, columns unchanged. Rows with a null id stay if a benchmark needs several blocks."""
+    """The documents that are not contaminated, columns unchanged. Every row is judged by its own text."""
     blocks = list(_blocks(benchmark, "item_id", "text", max_block_bytes))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))
     if len(blocks) == 1:
-        whole = docs.select(F.struct(*docs.columns).alias("doc"))
         found = _scan_block(whole, blocks[0], window, f"doc.{text_col}").select("doc", "hit.*")
         return found.where(~contaminated(F.col("n_words"), _hit_words())).select("doc.*")
-    hits = find_contamination(docs, benchmark, window, id_col, text_col, max_block_bytes=max_block_bytes)
-    bad = hits.where(contaminated(F.col("n_words"), F.col("n_hit"))).select(id_col).distinct()
-    return docs.join(bad, id_col, "left_anti").select(docs.columns)
+    whole = _with_key(whole)
+    hits = _scan_blocks(whole, blocks, window, f"doc.{text_col}")
+    bad = hits.where(contaminated(F.col("n_words"), _hit_words())).select("row")
+    return whole.join(bad, "row", "left_anti").select("doc.*")
