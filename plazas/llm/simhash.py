@@ -211,6 +211,21 @@ def links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """Per row with an id: ``row``, which is its id and a hash of its text, ``fp`` and the smallest ``row`` of its group as ``first``."""
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    rows = cut_lineage(
+        docs.where(F.col(id_col).isNotNull()).select(row.alias("row"), fingerprint(F.col(text_col), shingle_words).alias("fp"))
+    )
+    distinct = cut_lineage(rows.groupBy("fp").agg(F.min("row").alias("first")))
+    linked = components(links(distinct.select("fp"), max_distance))
+    rooted = distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", "first", F.coalesce("root", "fp").alias("root")
+    )
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    return rows.join(rooted.select("fp", "root").join(smallest, "root").select("fp", "first"), "fp")
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
@@ -220,20 +235,8 @@ def near_duplicate_groups(
     document itself included. Equal fingerprints are collapsed before the
     search, so a large group of copies costs one row there.
     """
-    rows = cut_lineage(
-        docs.where(F.col(id_col).isNotNull()).select(
-            F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fp")
-        )
-    )
-    distinct = cut_lineage(rows.groupBy("fp").agg(F.min("id").alias("first")))
-    linked = components(links(distinct.select("fp"), max_distance))
-    rooted = distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "first", F.coalesce("root", "fp").alias("root")
-    )
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    labelled = rooted.join(smallest, "root").select("fp", "component_id")
-    return rows.join(labelled, "fp").select(
-        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
+    return _grouped(docs, id_col, text_col, shingle_words, max_distance).select(
+        F.col("row.id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), F.col("first.id").alias("component_id")
     )
 
 
@@ -242,14 +245,19 @@ def keep_first_of_groups(
 ) -> DataFrame:
     """The documents without all but one of each near-duplicate group, columns unchanged.
 
-    The smallest id of a group stays; of rows that repeat this id, one stays.
-    Rows with a null id stay.
+    A row with the smallest id of its group stays. An id that repeats with
+    different texts is a document for each of them. Rows with a null id stay.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance)
-    extra = cut_lineage(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct())
-    repeated = cut_lineage(groups.groupBy(id_col).count().where("count > 1").select(id_col))
-    kept = docs.join(extra, id_col, "left_anti").select(docs.columns)
+    groups = _grouped(docs, id_col, text_col, shingle_words, max_distance)
+    extra = cut_lineage(groups.where(F.col("row") != F.col("first")).select(F.col("row").alias("_row")).distinct())
+    copies = groups.where(F.col("row") == F.col("first")).groupBy("row").count().where("count > 1")
+    repeated = cut_lineage(copies.select(F.col("row").alias("_row")))
+
+    def is_row() -> Column:
+        return (F.col(id_col) == F.col("_row.id")) & (F.xxhash64(text_col) == F.col("_row.text"))
+
+    kept = docs.join(extra, is_row(), "left_anti")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
-    return kept.join(repeated, id_col, "left_anti").unionByName(once).select(docs.columns)
+    once = kept.join(repeated, is_row(), "left_semi").dropDuplicates([id_col, text_col])
+    return kept.join(repeated, is_row(), "left_anti").unionByName(once)
