@@ -1,7 +1,8 @@
 """Replace personal data with surrogates that read like the real thing.
 
 E-mail addresses, IP addresses, phone, card, account and social-security
-numbers, and names after a title are replaced by values of the same kind. A
+numbers, names after a title, and full names that begin with a common given name
+are replaced by values of the same kind. A
 surrogate depends only on a secret key and the value, so a value has the same
 surrogate wherever it stands. It keeps the format: length, punctuation,
 letter case, the check digit of a valid card. Names keep their gender and
@@ -36,12 +37,14 @@ PATTERN = re.compile(
     r"|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)"
     r"|(?<![\w.])(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
     r"|(?<![\w.+-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
-    r"|(?<![\w.+-])(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\w-])"
+    r"|(?<![\w.+-])(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\w-])"
     r"|(?<![\w.+-])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
-    r"|\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4}|\d{10,12})(?![\w-])"
+    r"|\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|1[ .-]?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}"
+    # National numbers with a leading zero, in pairs or in two or three longer groups.
+    r"|0\d(?:[ .-]\d{2}){4}|0\d[ .-]\d{4}[ .-]\d{4}|0\d{2,4}[ .-]\d{3,4}[ .-]\d{3,4}|0\d{2,4}[ /-]\d{5,8}|\d{10,12})(?![\w-])"
 )
 # Any text with personal data has one of these.
-CUE = r"[0-9@]|\b(Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Господин|Госпожа)\b"
+CUE = r"[0-9@]|\p{Lu}\p{L}+ |\b(Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Господин|Госпожа)\b"
 
 TITLES = {
     "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"),
@@ -51,6 +54,12 @@ _NAME = r"[^\W\d_a-z][^\W\d_]+"
 PERSON = re.compile(rf"\b({'|'.join(t for ts in TITLES.values() for t in ts)})\b\.? ({_NAME})(?: ({_NAME}))?")
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 
+# A capitalised word with the name after it; between them may stand initials, a patronymic and particles.
+_LONG_NAME = rf"(?:[^\W\d_a-z]['’])?{_NAME}(?:-{_NAME})*"
+FULL_NAME = re.compile(
+    rf"\b({_NAME}(?:-{_NAME})*)(?=(?: [^\W\d_a-z]\.)*(?: ({_NAME}(?:вич|вна)))?(?: (?:van|von|der|den|de|del|la|di|da|dos|bin))* ({_LONG_NAME}))"
+)
+
 # Surrogate names by gender and script.
 GIVEN = {
     ("m", "LATIN"): "Adam Bruno Carl David Emil Felix Gabriel Hugo Ivan Jonas Karim Leon Martin Nico Oscar Pablo Robin Simon Thomas Victor".split(),
@@ -62,6 +71,28 @@ SURNAMES = {
     "LATIN": "Abbott Becker Castro Duval Ellis Fischer Garcia Hoffman Ibarra Jensen Keller Lambert Moreau Navarro Olsen Porter Quinn Romero Schmitt Turner".split(),
     "CYRILLIC": "Волков Гусев Жуков Зайцев Комаров Лебедев Морозов Новиков Орлов Соколов".split(),
 }
+# Given names that mark a full name without a title, by gender; surrogate names count too.
+COMMON_GIVEN = {
+    "m": """Aaron Abdul Ahmed Alan Albert Alejandro Alessandro Alex Alexander Alfred Ali Andrea Andreas Andrew Antoine Anthony Antonio
+        Arthur Benjamin Bernard Bill Bob Brian Carlos Charles Chris Christian Christopher Claude Daniel Dennis Diego Dieter Donald Douglas
+        Edward Enrique Eric Erik Ernst Fernando Francesco Francisco François Frank Franz Fred Frederick Friedrich Gary George Georg Giovanni
+        Giuseppe Gregory Guillaume Hans Harold Harry Heinrich Henri Henry Ibrahim Jack Jacob Jacques James Jan Jason Javier Jean Jeff Jeffrey
+        Jerry Jesús Jim Joe Johann Johannes John Jonathan Jorge José Joseph Joshua Juan Jürgen Justin Karl Keith Kenneth Kevin Klaus Lars
+        Larry Lorenzo Louis Luca Lucas Ludwig Luigi Luis Lukas Manuel Marco Mario Mark Markus Matthew Maximilian Michael Michel Miguel Mike
+        Mohamed Mohammed Nicholas Nicolas Olivier Omar Otto Patrick Paul Pedro Peter Philip Philippe Pierre Rafael Ralph Ramón Raymond
+        Ricardo Richard Robert Roberto Roger Ronald Ryan Samuel Scott Sebastian Sergio Stefan Stephen Steve Steven Sven Terry Tim Timothy Tom
+        Tobias Uwe Walter Werner William Wolfgang Yusuf Александр Андрей Антон Артём Василий Владимир Дмитрий Евгений Игорь Константин
+        Михаил Николай Павел Пётр Роман Сергей Фёдор Юрий""".split(),
+    "f": """Aisha Alice Alicia Amanda Amelia Amy Ana Andrée Angela Anita Ann Anne Annie Antonia Ashley Barbara Beatriz Betty Birgit Brenda Brigitte
+        Camille Carla Carmen Carol Caroline Catherine Chantal Charlotte Chiara Christina Christine Claire Claudia Cristina Cynthia Deborah Debra
+        Denise Donna Dorothy Elisabeth Elizabeth Ellen Emily Emma Erika Eva Evelyn Fatima Florence Françoise Frances Francesca Gabriela Giulia
+        Gloria Hannah Heather Heidi Ingrid Inès Isabel Isabelle Jacqueline Jane Janet Jennifer Jessica Joan Joanna Judith Julie Karin Kate
+        Katharina Katherine Kathleen Kelly Kimberly Lena Leah Linda Lisa Louise Lucía Lucy Margaret Marie Marta Martha Martine Mary Megan
+        Melissa Michelle Mónica Monika Monique Nancy Natalie Nathalie Nicole Pamela Patricia Petra Pilar Rachel Rebecca Renate Ruth Sabine
+        Samantha Sandra Sara Sarah Sharon Shirley Silvia Sophie Stephanie Susan Susanne Sylvie Ursula Valentina Valérie Victoria Virginia
+        Yvonne Анастасия Анна Валентина Екатерина Ирина Любовь Людмила Мария Надежда Наталья Светлана София Татьяна Юлия""".split(),
+}
+GENDER_OF_GIVEN = {n: g for names in (COMMON_GIVEN.items(), ((g, ns) for (g, _), ns in GIVEN.items())) for g, ns in names for n in ns}
 VOWELS = "aeiou"
 CONSONANTS = "bcdfghjklmnprstvwz"
 
@@ -159,6 +190,21 @@ def detect(text: str | None) -> list[tuple[int, int, str, str]]:
         if m[3]:
             names.setdefault(m[2], f"given-{gender}")
         names.setdefault(m[3] or m[2], f"surname-{gender}")
+    for m in reversed(list(FULL_NAME.finditer(text))):
+        gender = GENDER_OF_GIVEN.get(m[1].split("-")[0].capitalize())
+        if not gender or not m[1][0].isupper() or not m[3][0].isupper():
+            continue
+        for group, kind in ((1, "given"), (2, "surname"), (3, "surname")):
+            name = m[group]
+            if not name:
+                continue
+            # A name that is also a word of this text is replaced here, but not wherever it stands alone.
+            if name in names or not re.search(rf"\b{re.escape(name.lower())}\b", text):
+                kind = names.setdefault(name, f"{kind}-{gender}")
+            else:
+                kind = f"{kind}-{gender}"
+            found.append((*m.span(group), kind, name))
+    found.sort()
     if names:
         again = re.compile(r"\b(" + "|".join(map(re.escape, sorted(names, key=len, reverse=True))) + r")\b")
         found += [(*m.span(), names[m[0]], m[0]) for m in again.finditer(text)]
