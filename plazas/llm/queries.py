@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazas.llm import contamination, language, likelihood, mixing, neighbours, secrets, simhash, surrogates, toxicity, warc
+from plazas.llm import contamination, language, likelihood, mixing, neighbours, secrets, simhash, surrogates, toxicity, vectors, warc
 from plazas.session import data_path, shared_dir
 
 
@@ -96,6 +96,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.search(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every embedding among those of its label."""
+    return vectors.near_vectors(_table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as read back from WARC archives that this job writes to the shared folder."""
     warc.register(spark)
