@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plazas.functions.text import plain_number
+from plazas.operators.conform import SALARY_TYPE
+
 
 def vacancy_history(raw: DataFrame, key: str = "vacancy_id", time: str = "fetched_at", delivery: str = "batch") -> DataFrame:
     """One row per version of every vacancy, with the time it held and the columns that changed.
@@ -29,3 +32,27 @@ def vacancy_history(raw: DataFrame, key: str = "vacancy_id", time: str = "fetche
         "changed",
         *content,
     )
+
+
+def feed_changes(messages: DataFrame, history: DataFrame) -> DataFrame:
+    """Every typed feed message beside the delivered version that was valid when it was fetched.
+
+    ``history`` has the versions of :func:`vacancy_history`. They do not overlap, so a
+    message meets at most one; it keeps nulls if there was none at that time.
+    """
+
+    def middle(lo: Column, hi: Column) -> Column:
+        return (lo + hi) / 2
+
+    versions = history.select(
+        F.col("vacancy_id").alias("of"), "version", "valid_from", "valid_to",
+        middle(plain_number(F.col("salary_lo"), SALARY_TYPE), plain_number(F.col("salary_hi"), SALARY_TYPE)).alias("delivered"),
+    )
+    valid = (F.col("valid_from") <= F.col("fetched_at")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("fetched_at")))
+    own = messages.select("record_id", "vacancy_id", "fetched_at", middle(F.col("salary_lo"), F.col("salary_hi")).alias("fed"))
+    return own.join(versions, (F.col("vacancy_id") == F.col("of")) & valid, "left").select(
+        "record_id", "vacancy_id", "fetched_at", "version", "valid_from",
+        F.col("fed").cast("double").alias("feed_salary"),
+        F.col("delivered").cast("double").alias("delivered_salary"),
+        (F.col("fed") - F.col("delivered")).cast("double").alias("salary_change"),
+    )

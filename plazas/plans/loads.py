@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from plazas.operators import cleaning
 from plazas.operators.conform import TYPED_COLUMNS, conform_vacancies as conform
 from plazas.operators.geo import attach_geo_key
+from plazas.operators.history import feed_changes
 from plazas.operators.history import vacancy_history as versions_of
 from plazas.operators.quality import latest_versions
 from plazas.plans.common import table_root
@@ -64,6 +65,12 @@ def vacancy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_snapshot(spark, df, table_root(spark, data_dir, "vacancy_history"))
 
 
+def feed_changes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary of every feed message beside that of the delivered version valid at its time."""
+    messages = feeds.typed_feed_rows(feeds.parse_feed(tables.read_table(spark, data_dir, "feed_records")))
+    return feed_changes(messages, versions_of(tables.read_vacancies(spark, data_dir)))
+
+
 CLEAN_COLUMNS = [c for c in TYPED_COLUMNS if c not in ("education", "batch")]
 
 
