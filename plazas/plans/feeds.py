@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plazas.plans.common import table_root
 from plazas.session import data_path
 from plazas.streaming import feed as stream
+from plazas.streaming.outages import run_outage_stream
 
 
 def feed_stream_tables(spark: SparkSession, data_dir: str) -> stream.FeedTables:
@@ -35,3 +36,8 @@ def stream_monthly_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_skill_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill mention counts per country and area kept current by the feed stream."""
     return stream.skill_mention_counts(spark, run_feed(spark, data_dir))
+
+
+def portal_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times of more than a day in which a portal sent nothing, kept current by a stream."""
+    return run_outage_stream(spark, data_path(data_dir, "feed_records") + "*", table_root(spark, data_dir, "portal_outages"))

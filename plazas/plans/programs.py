@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazas.functions.text import basket_items, month_of
-from plazas.operators import profile
+from plazas.operators import labelling, profile
 from plazas.operators.programs import program_memberships, program_selections, program_tracks as slice_rows
 from plazas.operators.programs import resolve_program as resolve
 from plazas.operators.ranking import number_in_order, top_k_with_ties
@@ -130,3 +130,9 @@ def skill_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), basket_items(F.col(f"{kind}_skills")).alias("items")) for kind in ("hard", "soft")))
     baskets = rows.select("program", "vacancy_id", "track", F.inline(kinds)).where(F.col("items").isNotNull())
     return baskets.select("program", "kind", "vacancy_id", "track", "items")
+
+
+def label_program_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely programs and tracks of every vacancy row delivered without any."""
+    selections = program_selections(load_program_catalog(spark, data_dir))
+    return labelling.label_vacancies(read_vacancies(spark, data_dir), selections, stop_word_list(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazas.functions.text import skill_mentions
-from plazas.operators import rules
+from plazas.operators import communities, rules
 from plazas.operators.programs import program_memberships, program_selections
 from plazas.operators.quality import latest_versions
 from plazas.operators.significance import significant_pairs
@@ -123,3 +123,8 @@ def significant_skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     items = F.array_sort(F.array_distinct(F.filter("skills", lambda s: s != "")))
     baskets = members.select("program", F.inline(fields)).select("program", "kind", items.alias("items"))
     return significant_pairs(baskets, ["program", "kind"])
+
+
+def skill_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of hard skills that the employers of each country request together."""
+    return communities.skill_communities(read_vacancies(spark, data_dir))
