@@ -1,10 +1,10 @@
 """Groups of skills that employers request together, by weighted modularity.
 
 Skills start in the area that mentions them most. Then two steps take turns until
-neither helps. In the first, skills move to the group that they share most
-postings with. Moves made at the same time can get in each other's way, so a
-country keeps them only if its modularity rose, and otherwise fewer skills move
-in the next try. In the second, groups that are each other's best partner merge.
+neither helps. First, groups that are each other's best partner merge. Then half
+of the skills, another half each time, move to the group that they are tied to
+most. Moves made at the same time can get in each other's way, so a country keeps
+them only if its modularity rose.
 Modularity is compared in whole numbers, so neither the order of rows nor the
 number of tasks can change the result.
 
@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plazas.functions.text import skill_mentions
-from plazas.session import cut_lineage
+from plazas.session import stored
 
 WHOLE = "decimal(38,0)"
-# Every try moves one in this many of the skills that would gain.
-MOVING = (1, 2, 4, 8)
+# The search ends when no country's modularity rises by more than one in this many.
+FINE = 500
 
 
 def distinct_skills(field: Column) -> Column:
@@ -47,63 +47,49 @@ def main_areas(raw: DataFrame) -> DataFrame:
     return top.select("country", "skill", F.coalesce(F.concat(F.lit("area "), "area"), F.lit("")).alias("community"))
 
 
-def _totals(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """Per country and pair of communities: the weight between them; within one, twice its weight."""
-    a = groups.toDF("country", "a", "from")
-    b = groups.toDF("country", "b", "to")
-    return edges.join(a, ["country", "a"]).join(b, ["country", "b"]).groupBy("country", "from", "to").agg(F.sum("w").cast(WHOLE).alias("w"))
-
-
 def modularity(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """Modularity of ``groups`` per country, as the whole number ``q`` = modularity times the square of ``all``."""
-    between = _totals(edges, groups)
-    inner = F.sum(F.when(F.col("from") == F.col("to"), F.col("w")).otherwise(0))
-    own = between.groupBy("country", "from").agg(inner.cast(WHOLE).alias("inner"), F.sum("w").cast(WHOLE).alias("d"))
-    sums = own.groupBy("country").agg(F.sum("inner").cast(WHOLE).alias("inner"), F.sum("d").cast(WHOLE).alias("all"), F.sum((F.col("d") * F.col("d")).cast(WHOLE)).cast(WHOLE).alias("squares"))
-    return sums.select("country", "all", ((F.col("inner") * F.col("all")).cast(WHOLE) - F.col("squares")).cast(WHOLE).alias("q"))
-
-
-def _moved(edges: DataFrame, groups: DataFrame, one_in: int, turn: int) -> DataFrame:
-    """``groups`` after some skills moved to the community where they add most."""
-    degree = edges.groupBy("country", "a").agg(F.sum("w").cast(WHOLE).alias("k")).withColumnRenamed("a", "skill")
-    placed = groups.join(degree, ["country", "skill"])
-    sizes = placed.groupBy("country", "community").agg(F.sum("k").cast(WHOLE).alias("d"))
-    everything = sizes.groupBy("country").agg(F.sum("d").cast(WHOLE).alias("all"))
-    ties = edges.join(groups.toDF("country", "b", "to"), ["country", "b"]).groupBy("country", F.col("a").alias("skill"), "to").agg(F.sum("w").cast(WHOLE).alias("w"))
-    stay = placed.select("country", "skill", F.col("community").alias("to"), F.lit(0).cast(WHOLE).alias("w"))
-    options = ties.unionByName(stay).groupBy("country", "skill", "to").agg(F.sum("w").cast(WHOLE).alias("w"))
-    options = options.join(placed, ["country", "skill"]).join(sizes.withColumnRenamed("community", "to"), ["country", "to"]).join(everything, "country")
-    others = F.when(F.col("to") == F.col("community"), F.col("d") - F.col("k")).otherwise(F.col("d"))
-    gain = (F.col("w") * F.col("all")).cast(WHOLE) - (F.col("k") * others).cast(WHOLE)
-    first = Window.partitionBy("country", "skill").orderBy(F.desc("gain"), F.desc(F.col("to") == F.col("community")), "to")
-    best = options.withColumn("gain", gain).withColumn("place", F.row_number().over(first)).where("place = 1")
-    free = F.pmod(F.xxhash64("skill", F.lit(turn)), F.lit(one_in)) == 0
-    return best.select("country", "skill", F.when(free, F.col("to")).otherwise(F.col("community")).alias("community"))
+    own = groups.select("country", F.col("skill").alias("a"), F.col("community").alias("from"))
+    other = groups.select("country", F.col("skill").alias("b"), F.col("community").alias("to"))
+    within = edges.join(own, ["country", "a"]).join(other, ["country", "b"]).where(F.col("from") == F.col("to"))
+    inner = within.groupBy("country").agg(F.sum("w").cast(WHOLE).alias("inner"))
+    sizes = groups.groupBy("country", "all", "community").agg(F.sum("k").cast(WHOLE).alias("d"))
+    squares = sizes.groupBy("country", "all").agg(F.sum((F.col("d") * F.col("d")).cast(WHOLE)).cast(WHOLE).alias("squares"))
+    gained = (F.coalesce("inner", F.lit(0)).cast(WHOLE) * F.col("all")).cast(WHOLE)
+    return squares.join(inner, "country", "left").select("country", (gained - F.col("squares")).cast(WHOLE).alias("q"))
+
+
+def _sizes(groups: DataFrame, name: str, size: str) -> DataFrame:
+    return groups.groupBy("country", F.col("community").alias(name)).agg(F.sum("k").cast(WHOLE).alias(size))
+
+
+def _moved(edges: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """``groups`` after half of the skills moved to the community where they add most."""
+    ties = edges.join(groups.select("country", F.col("skill").alias("b"), F.col("community").alias("to")), ["country", "b"])
+    stay = groups.select("country", F.col("skill").alias("a"), F.col("community").alias("to"), F.lit(0).cast("long").alias("w"))
+    options = ties.select(stay.columns).unionByName(stay).groupBy("country", F.col("a").alias("skill"), "to").agg(F.sum("w").cast(WHOLE).alias("w"))
+    options = options.join(groups, ["country", "skill"]).join(_sizes(groups, "to", "d"), ["country", "to"])
+    here = F.col("to") == F.col("community")
+    gain = (F.col("w") * F.col("all")).cast(WHOLE) - (F.col("k") * F.when(here, F.col("d") - F.col("k")).otherwise(F.col("d"))).cast(WHOLE)
+    # The greatest gain wins, then staying, then the least name.
+    best = options.groupBy("country", "skill", "community", "k", "all").agg(F.min(F.struct((-gain).alias("loss"), (~here).alias("leaves"), "to")).alias("best"))
+    free = F.pmod(F.xxhash64("skill", F.lit(turn)), F.lit(2)) == 0
+    return best.select("country", "skill", F.when(free, F.col("best.to")).otherwise(F.col("community")).alias("community"), "k", "all")
 
 
 def _merged(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """``groups`` after communities that are each other's best partner became one. Such merges add up, so all can happen at once."""
-    between = _totals(edges, groups)
-    sizes = between.groupBy("country", "from").agg(F.sum("w").cast(WHOLE).alias("d"))
-    everything = sizes.groupBy("country").agg(F.sum("d").cast(WHOLE).alias("all"))
-    pairs = between.where("from <> to").join(sizes, ["country", "from"]).join(sizes.toDF("country", "to", "d_to"), ["country", "to"]).join(everything, "country")
+    own = groups.select("country", F.col("skill").alias("a"), F.col("community").alias("from"), "all")
+    other = groups.select("country", F.col("skill").alias("b"), F.col("community").alias("to"))
+    between = edges.join(own, ["country", "a"]).join(other, ["country", "b"]).where("from <> to").groupBy("country", "all", "from", "to").agg(F.sum("w").cast(WHOLE).alias("w"))
+    pairs = between.join(_sizes(groups, "from", "d"), ["country", "from"]).join(_sizes(groups, "to", "d_to"), ["country", "to"])
     gain = (F.col("w") * F.col("all")).cast(WHOLE) - (F.col("d") * F.col("d_to")).cast(WHOLE)
     # Both sides order their partners by the same pair of names, so ties can't go round in circles.
-    first = Window.partitionBy("country", "from").orderBy(F.desc("gain"), F.least("from", "to"), F.greatest("from", "to"))
-    best = pairs.withColumn("gain", gain).where("gain > 0").withColumn("place", F.row_number().over(first)).where("place = 1").select("country", "from", "to")
-    mutual = best.join(best.toDF("country", "to", "from"), ["country", "from", "to"]).where(F.col("from") > F.col("to"))
-    named = groups.join(mutual.toDF("country", "community", "into"), ["country", "community"], "left")
-    return named.select("country", "skill", F.coalesce("into", "community").alias("community"))
-
-
-def _better(edges: DataFrame, old: DataFrame, new: DataFrame) -> tuple[DataFrame, bool]:
-    """Per country the grouping with the higher modularity, and whether any country took the new one."""
-    new = cut_lineage(new)
-    before, after = modularity(edges, old), modularity(edges, new).withColumnRenamed("q", "new_q")
-    risen = cut_lineage(before.join(after, "country").where("new_q > q").select("country"))
-    if risen.isEmpty():
-        return old, False
-    return cut_lineage(new.join(risen, "country", "left_semi").unionByName(old.join(risen, "country", "left_anti"))), True
+    order = F.struct((-gain).alias("loss"), F.least("from", "to").alias("low"), F.greatest("from", "to").alias("high"))
+    best = pairs.where(gain > 0).groupBy("country", "from").agg(F.min(order).alias("best"))
+    mutual = best.groupBy("country", "best.low", "best.high").count().where("count = 2")
+    named = groups.join(mutual.select("country", F.col("high").alias("community"), F.col("low").alias("into")), ["country", "community"], "left")
+    return named.select("country", "skill", F.coalesce("into", "community").alias("community"), "k", "all")
 
 
 def skill_communities(raw: DataFrame) -> DataFrame:
@@ -111,14 +97,25 @@ def skill_communities(raw: DataFrame) -> DataFrame:
 
     A community is named after its least skill; ``size`` is its number of skills.
     """
-    edges = cut_lineage(shared_postings(raw))
-    linked = edges.select("country", F.col("a").alias("skill")).distinct()
-    groups, turn, rising = cut_lineage(main_areas(raw).join(linked, ["country", "skill"])), 0, True
-    while rising:
-        groups, rising = _better(edges, groups, _merged(edges, groups))
-        for one_in in MOVING:
-            turn += 1
-            groups, moved = _better(edges, groups, _moved(edges, groups, one_in, turn))
-            rising = rising or moved
+    edges = stored(shared_postings(raw))
+    degrees = edges.groupBy("country", F.col("a").alias("skill")).agg(F.sum("w").cast(WHOLE).alias("k"))
+    totals = degrees.groupBy("country").agg(F.sum("k").cast(WHOLE).alias("all"))
+    groups = stored(main_areas(raw).join(degrees, ["country", "skill"]).join(totals, "country").select("country", "skill", "community", "k", "all"))
+    squares = totals.select("country", (F.col("all") * F.col("all")).cast(WHOLE).alias("square"))
+    turn, best = 0, stored(modularity(edges, groups).join(squares, "country"))
+    while True:
+        turn += 1
+        merged = stored(_merged(edges, groups))
+        moved = stored(_moved(edges, merged, turn))
+        quality = modularity(edges, merged).withColumnRenamed("q", "merged_q").join(modularity(edges, moved).withColumnRenamed("q", "moved_q"), "country")
+        quality = stored(quality.join(best, "country").withColumn("moves", F.col("moved_q") > F.col("merged_q")))
+        groups = stored(
+            moved.join(quality.where("moves").select("country"), "country", "left_semi")
+            .unionByName(merged.join(quality.where("NOT moves").select("country"), "country", "left_semi"))
+        )
+        rise = F.greatest("merged_q", "moved_q") - F.col("q")
+        if quality.where((rise * FINE).cast(WHOLE) > F.col("square")).isEmpty():
+            break
+        best = quality.select("country", F.greatest("merged_q", "moved_q").alias("q"), "square")
     own = Window.partitionBy("country", "community")
     return groups.select("country", "skill", F.min("skill").over(own).alias("community"), F.count("*").over(own).alias("size"))

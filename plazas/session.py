@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,6 +88,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and read it from there.
+
+    Does what :func:`cut_lineage` does, and Spark learns the true size. A
+    checkpoint keeps the estimate of its plan, which multiplies with every join of
+    a loop until planning itself fails, and hides that a table is small.
+    """
+    path = shared_dir(df.sparkSession, "steps", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def data_path(data_dir: str, table: str) -> str:
     """Location of one Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{table}.parquet")
