@@ -246,26 +246,26 @@ def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Sort each shard by ``place`` to read it in its shuffled order. ``options``
     are those of :func:`mix`. A document's ranges are gathered before they meet
-    its text, so texts move once.
+    its text, so texts move once. Columns of ``docs`` named ``shard`` or ``place`` give way.
     """
     columns, key = docs.columns, id_col
     if not docs.groupBy(id_col).count().where(F.col(id_col).isNull() | (F.col("count") > 1)).isEmpty():
-        key = "row_of_mix"
+        key = "_row"
         docs = cut_lineage(docs.withColumn(key, F.monotonically_increasing_id()))
     drawn = mix(docs, key, text_col, source_col, **options).where(F.col("shard").isNotNull())
-    ranges = drawn.groupBy(F.col("id").alias("mixed_id")).agg(
-        F.first("size").alias("mixed_size"), F.collect_list(F.struct("shard", "place", "first_word", "words")).alias("ranges")
+    ranges = drawn.groupBy(F.col("id").alias("_id")).agg(
+        F.first("size").alias("_size"), F.collect_list(F.struct("shard", "place", "first_word", "words")).alias("_ranges")
     )
     text = F.col(text_col)
 
     def cut(words: Column) -> Column:
         return F.transform(
-            "ranges", lambda r: F.struct(r["shard"], r["place"], F.array_join(F.slice(words, r["first_word"] + 1, r["words"]), "").alias("passage"))
+            "_ranges", lambda r: F.struct(r["shard"], r["place"], F.array_join(F.slice(words, r["first_word"] + 1, r["words"]), "").alias("passage"))
         )
 
-    whole = F.transform("ranges", lambda r: F.struct(r["shard"], r["place"], text.alias("passage")))
+    whole = F.transform("_ranges", lambda r: F.struct(r["shard"], r["place"], text.alias("passage")))
     parts = let(F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)), cut)
-    kept_whole = F.forall("ranges", lambda r: r["words"] == F.col("mixed_size"))
-    pieces = docs.join(ranges, F.col(key) == F.col("mixed_id")).withColumn("piece", F.explode(F.when(kept_whole, whole).otherwise(parts)))
-    passage = F.col("piece.passage").alias(text_col)
-    return pieces.select(*(passage if c == text_col else F.col(c) for c in columns), "piece.shard", "piece.place")
+    kept_whole = F.forall("_ranges", lambda r: r["words"] == F.col("_size"))
+    pieces = docs.join(ranges, F.col(key) == F.col("_id")).withColumn("_piece", F.explode(F.when(kept_whole, whole).otherwise(parts)))
+    passage = F.col("_piece.passage").alias(text_col)
+    return pieces.select(*(passage if c == text_col else F.col(c) for c in columns if c not in ("shard", "place")), "_piece.shard", "_piece.place")

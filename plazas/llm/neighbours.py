@@ -203,7 +203,9 @@ def _best(asked: pd.DataFrame, cells: dict[int, tuple[np.ndarray, list]], k: int
             continue
         points, ids = np.concatenate([m[0] for m in met]), [i for m in met for i in m[1]]
         rough = points @ query
-        picks = np.argpartition(-rough, min(k, len(rough) - 1))[: k + 1]
+        # All entries that reach the k-th best score, with room for rounding, so ties are settled by id below.
+        floor = np.partition(rough, -k - 1)[-k - 1] if len(rough) > k else -np.inf
+        picks = np.flatnonzero(rough >= floor - 1e-9 * max(1.0, np.abs(rough).max()))
         # Summed in one fixed order, so equal vectors and reruns give equal scores.
         exact = (points[picks] * query).sum(axis=1)
         options = sorted((-s, i) for s, p in zip(exact.tolist(), picks, strict=True) for i in ids[p].tolist() if i != own[0])[:k]

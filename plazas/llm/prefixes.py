@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from plazas.session import cut_lineage
+from plazas.session import cut_lineage, stored
 
 # Ids of one piece of a node's list of conversations lie this many bits apart.
 PIECE_BITS = 12
@@ -74,14 +74,14 @@ def _compressed(live: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The tree without its nodes of one child, and those nodes with their chain's end (``to``) and the sum up to it."""
     only = live.groupBy("parent").agg(F.count("*").alias("n"), F.min("node").alias("to"), *(F.sum(f"extra_{t}").alias(f"extra_{t}") for t in TOTALS))
     chained = live.where("parent is not null").join(only.where("n = 1").withColumnRenamed("parent", "node").select("node", "to", *(F.col(f"extra_{t}").alias(f"below_{t}") for t in TOTALS)), "node")
-    hops = cut_lineage(chained.select("node", "to", *(F.col(t) + F.col(f"below_{t}") for t in TOTALS)).toDF("node", "to", *TOTALS))
+    hops = stored(chained.select("node", "to", *(F.col(t) + F.col(f"below_{t}") for t in TOTALS)).toDF("node", "to", *TOTALS))
     if hops.isEmpty():
         return live, None
     while True:
         ahead = hops.toDF("to", "next", *(f"next_{t}" for t in TOTALS))
         longer = hops.join(ahead, "to", "left")
         sums = (F.col(t) + F.coalesce(f"next_{t}", F.lit(0)) for t in TOTALS)
-        jumped = cut_lineage(longer.select("node", F.coalesce("next", "to"), *sums, F.col("next").isNotNull()).toDF("node", "to", *TOTALS, "moved"))
+        jumped = stored(longer.select("node", F.coalesce("next", "to"), *sums, F.col("next").isNotNull()).toDF("node", "to", *TOTALS, "moved"))
         hops = jumped.drop("moved")
         if jumped.where("moved").isEmpty():
             break
@@ -92,12 +92,12 @@ def _compressed(live: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     moved = first.select(F.col("to").alias("node"), F.col("parent").alias("above"), *((F.col(f"chain_{t}") + F.col(f"extra_{t}")).alias(f"chain_{t}") for t in TOTALS))
     hung = kept.join(moved, "node", "left")
     extras = (F.coalesce(f"chain_{t}", f"extra_{t}").alias(f"extra_{t}") for t in TOTALS)
-    return cut_lineage(hung.select("node", F.coalesce("above", "parent").alias("parent"), *TOTALS, *extras)), hops
+    return stored(hung.select("node", F.coalesce("above", "parent").alias("parent"), *TOTALS, *extras)), hops
 
 
 def subtree_totals(nodes: DataFrame) -> DataFrame:
     """Sums of the columns ``TOTALS`` over every node's subtree, for ``node`` and ``parent`` (null for the root)."""
-    live = cut_lineage(nodes.select("node", "parent", *TOTALS, *(F.lit(0).cast("long").alias(f"extra_{t}") for t in TOTALS)))
+    live = stored(nodes.select("node", "parent", *TOTALS, *(F.lit(0).cast("long").alias(f"extra_{t}") for t in TOTALS)))
     raked, chains = [], []
     while True:
         live, chain = _compressed(live)
@@ -111,13 +111,13 @@ def subtree_totals(nodes: DataFrame) -> DataFrame:
         given = leaves.groupBy("parent").agg(*(F.sum(F.col(t) + F.col(f"extra_{t}")).alias(f"given_{t}") for t in TOTALS)).withColumnRenamed("parent", "node")
         rest = live.join(inner, "node", "left_semi").join(given, "node", "left")
         sums = ((F.col(t) + F.coalesce(f"given_{t}", F.lit(0))).alias(t) for t in TOTALS)
-        live = cut_lineage(rest.select("node", "parent", *sums, *(f"extra_{t}" for t in TOTALS)))
+        live = stored(rest.select("node", "parent", *sums, *(f"extra_{t}" for t in TOTALS)))
     known = raked[0]
     for leaves in raked[1:]:
         known = known.unionByName(leaves)
     for chain in reversed(chains):
         ends = known.toDF("to", *(f"end_{t}" for t in TOTALS))
-        known = cut_lineage(known.unionByName(chain.join(ends, "to").select("node", *((F.col(t) + F.col(f"end_{t}")).alias(t) for t in TOTALS))))
+        known = stored(known.unionByName(chain.join(ends, "to").select("node", *((F.col(t) + F.col(f"end_{t}")).alias(t) for t in TOTALS))))
     return known
 
 

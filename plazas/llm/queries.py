@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazas.llm import contamination, language, likelihood, mixing, neighbours, secrets, simhash, surrogates, toxicity, vectors, warc
+from plazas.plans.common import table_root
 from plazas.session import data_path, shared_dir
 
 
@@ -37,10 +39,34 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_ledger(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The ledger of the data folder, with the texts of ``docs`` scanned and added where it lacks them."""
+    return secrets.updated_ledger(docs, table_root(spark, data_dir, "secret_ledger"))
+
+
+def revision_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document revision, scanned delivery by delivery; no delivery reads a text that an earlier one held.
+
+    ``scanned_in`` is the delivery that first held the text, and ``secrets`` lists where its secrets begin.
+    """
+    revisions = _table(spark, data_dir, "document_revisions").where("text IS NOT NULL")
+    folder = table_root(spark, data_dir, "revision_ledger")
+    deliveries = sorted(r.delivery for r in revisions.select("delivery").distinct().collect())
+    ledger = None
+    for delivery in deliveries:
+        ledger = secrets.updated_ledger(revisions.where(F.col("delivery") == delivery), folder, (secrets.NAMED_VALUE,))
+    if ledger is None:
+        ledger = secrets.scan(revisions, rules=(secrets.NAMED_VALUE,))
+    blobs = revisions.select("revision_id", "doc_id", "delivery", secrets.blob_id(F.col("text")).alias("blob"))
+    first = blobs.groupBy("blob").agg(F.min("delivery").alias("scanned_in"))
+    found = secrets.findings(revisions, ledger, path_col="revision_id").select("revision_id", F.transform("spans", lambda s: s["start"].cast("int")).alias("secrets"))
+    return blobs.join(first, "blob").join(found, "revision_id").select("revision_id", "doc_id", "delivery", "scanned_in", "secrets")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document, from a first scan with an empty ledger."""
+    """Secrets of every document. A ledger kept for the data folder spares later runs the texts that it knows."""
     docs = _table(spark, data_dir, "documents")
-    found = secrets.findings(docs, secrets.scan(docs), path_col="doc_id")
+    found = secrets.findings(docs, secret_ledger(spark, docs, data_dir), path_col="doc_id")
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -118,6 +144,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with surrogates for personal data. Productive runs set a key of their own."""
-    key = spark.conf.get("plazas.surrogates.key", "documents")
+    """Every document with surrogates for personal data.
+
+    The key is the setting ``plazas.surrogates.key``. Without one each run draws
+    its own, and surrogates of different runs don't match.
+    """
+    key = spark.conf.get("plazas.surrogates.key", None) or token_hex(32)
     return surrogates.replace_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"), key)

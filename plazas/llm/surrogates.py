@@ -4,9 +4,11 @@ E-mail addresses, IP addresses, phone, card, account and social-security
 numbers, names after a title, and full names that begin with a common given name
 are replaced by values of the same kind. A
 surrogate depends only on a secret key and the value, so a value has the same
-surrogate wherever it stands. It keeps the format: length, punctuation,
-letter case, the check digit of a valid card. Names keep their gender and
-script, and a name that stands alone later in a text follows its first mention.
+surrogate wherever it stands, in capitals and after any title too. It keeps the
+format: length, punctuation, letter case, the check digit of a valid card. Given
+names keep their gender and all names their script, and a name that stands alone
+in a text follows its full mention. A text is read a fixed number of times,
+however many names it holds.
 
 Two values must not share a surrogate, and no surrogate may be a value that the
 corpus really holds. Spark checks that over all distinct values; a value that
@@ -60,18 +62,28 @@ FULL_NAME = re.compile(
     rf"\b({_NAME}(?:-{_NAME})*)(?=(?: [^\W\d_a-z]\.)*(?: ({_NAME}(?:вич|вна)))?(?: (?:van|von|der|den|de|del|la|di|da|dos|bin))* ({_LONG_NAME}))"
 )
 
-# Surrogate names by gender and script.
-GIVEN = {
-    ("m", "LATIN"): "Adam Bruno Carl David Emil Felix Gabriel Hugo Ivan Jonas Karim Leon Martin Nico Oscar Pablo Robin Simon Thomas Victor".split(),
-    ("f", "LATIN"): "Anna Bella Clara Diana Elena Fiona Greta Helen Irene Julia Karen Laura Maria Nina Olivia Paula Rosa Sofia Teresa Vera".split(),
-    ("m", "CYRILLIC"): "Алексей Борис Виктор Глеб Денис Егор Иван Кирилл Максим Олег".split(),
-    ("f", "CYRILLIC"): "Алина Вера Галина Дарья Елена Инна Ксения Лидия Марина Ольга".split(),
+# A word that may be a name; its parts may be names of their own.
+WORD = re.compile(r"[^\W\d_]+(?:[-'’][^\W\d_]+)*")
+
+# Syllables of surrogate names by script, and their endings by gender. Surnames in Latin script have no gender.
+STARTS = {
+    "LATIN": "Al Bar Bel Cal Cor Dal Dor El Fen Gal Har Hol Jan Kal Lan Lor Mar Mel Nor Or Pal Ren Ros Sal Tal Tor Val Ver Wen Zel".split(),
+    "CYRILLIC": "Бар Вел Вор Гал Дар Дол Жар Зим Кор Лад Лес Мал Мир Нор Ост Пол Рад Сав Тар Яр".split(),
+}
+MIDDLES = {
+    "LATIN": "ba be bi da de di do ga ge go la le li lo ma me mi na ne no ra re ri ta te ti va ve vi".split(),
+    "CYRILLIC": "а аб ад ак ал ам ан ар ас ат ен ер ил им ин ис от".split(),
 }
-SURNAMES = {
-    "LATIN": "Abbott Becker Castro Duval Ellis Fischer Garcia Hoffman Ibarra Jensen Keller Lambert Moreau Navarro Olsen Porter Quinn Romero Schmitt Turner".split(),
-    "CYRILLIC": "Волков Гусев Жуков Зайцев Комаров Лебедев Морозов Новиков Орлов Соколов".split(),
+ENDS = {
+    ("given", "m", "LATIN"): "rd n s k x mir bert win".split(),
+    ("given", "f", "LATIN"): "na lle tta ra nne lia sa ya".split(),
+    ("given", "m", "CYRILLIC"): "ий мир слав ян".split(),
+    ("given", "f", "CYRILLIC"): "ина ия ела ана".split(),
+    ("surname", "", "LATIN"): "nner ller mont ssen well ford rini ndez rski lström".split(),
+    ("surname", "m", "CYRILLIC"): "ов ев ин".split(),
+    ("surname", "f", "CYRILLIC"): "ова ева ина".split(),
 }
-# Given names that mark a full name without a title, by gender; surrogate names count too.
+# Given names that mark a full name without a title, by gender.
 COMMON_GIVEN = {
     "m": """Aaron Abdul Ahmed Alan Albert Alejandro Alessandro Alex Alexander Alfred Ali Andrea Andreas Andrew Antoine Anthony Antonio
         Arthur Benjamin Bernard Bill Bob Brian Carlos Charles Chris Christian Christopher Claude Daniel Dennis Diego Dieter Donald Douglas
@@ -81,6 +93,8 @@ COMMON_GIVEN = {
         Larry Lorenzo Louis Luca Lucas Ludwig Luigi Luis Lukas Manuel Marco Mario Mark Markus Matthew Maximilian Michael Michel Miguel Mike
         Mohamed Mohammed Nicholas Nicolas Olivier Omar Otto Patrick Paul Pedro Peter Philip Philippe Pierre Rafael Ralph Ramón Raymond
         Ricardo Richard Robert Roberto Roger Ronald Ryan Samuel Scott Sebastian Sergio Stefan Stephen Steve Steven Sven Terry Tim Timothy Tom
+        Adam Bruno Carl David Emil Felix Gabriel Hugo Ivan Jonas Karim Leon Martin Nico Oscar Pablo Robin Simon Thomas Victor
+        Алексей Борис Виктор Глеб Денис Егор Иван Кирилл Максим Олег
         Tobias Uwe Walter Werner William Wolfgang Yusuf Александр Андрей Антон Артём Василий Владимир Дмитрий Евгений Игорь Константин
         Михаил Николай Павел Пётр Роман Сергей Фёдор Юрий""".split(),
     "f": """Aisha Alice Alicia Amanda Amelia Amy Ana Andrée Angela Anita Ann Anne Annie Antonia Ashley Barbara Beatriz Betty Birgit Brenda Brigitte
@@ -90,9 +104,11 @@ COMMON_GIVEN = {
         Katharina Katherine Kathleen Kelly Kimberly Lena Leah Linda Lisa Louise Lucía Lucy Margaret Marie Marta Martha Martine Mary Megan
         Melissa Michelle Mónica Monika Monique Nancy Natalie Nathalie Nicole Pamela Patricia Petra Pilar Rachel Rebecca Renate Ruth Sabine
         Samantha Sandra Sara Sarah Sharon Shirley Silvia Sophie Stephanie Susan Susanne Sylvie Ursula Valentina Valérie Victoria Virginia
+        Anna Bella Clara Diana Elena Fiona Greta Helen Irene Julia Karen Laura Maria Nina Olivia Paula Rosa Sofia Teresa Vera
+        Алина Вера Галина Дарья Елена Инна Ксения Лидия Марина Ольга
         Yvonne Анастасия Анна Валентина Екатерина Ирина Любовь Людмила Мария Надежда Наталья Светлана София Татьяна Юлия""".split(),
 }
-GENDER_OF_GIVEN = {n: g for names in (COMMON_GIVEN.items(), ((g, ns) for (g, _), ns in GIVEN.items())) for g, ns in names for n in ns}
+GENDER_OF_GIVEN = {n: g for g, names in COMMON_GIVEN.items() for n in names}
 VOWELS = "aeiou"
 CONSONANTS = "bcdfghjklmnprstvwz"
 
@@ -155,60 +171,68 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
         if kind == "card" and _luhn(value) == 0:
             digits = next(d for d in (digits[:-1] + str(i) for i in range(10)) if _luhn(d) == 0)
         return digits
-    script = script_of(value)
-    gender = kind[-1]
-    names = GIVEN[gender, script] if kind.startswith("given") else SURNAMES[script]
-    parts = [names[next(draw) % len(names)] for _ in range(1 + (attempt + 1) // 2)]
-    if script == "CYRILLIC" and kind == "surname-f":
-        parts = [p + "а" for p in parts]
-    return "-".join(parts)
+    script, (part, _, gender) = script_of(value), kind.partition("-")
+    # Later attempts are longer, so there are always free names.
+    syllables = (STARTS[script], *[MIDDLES[script]] * (1 + attempt // 3), ENDS[part, gender, script])
+    return "".join(s[(next(draw) << 8 | next(draw)) % len(s)] for s in syllables)
 
 
 def plain(kind: str, text: str) -> str:
     """The form under which spellings of one value are the same."""
     if kind in ("card", "phone", "ssn"):
         return re.sub(r"\D", "", text)
-    return text.lower() if kind == "email" else text.replace(" ", "") if kind == "iban" else text
+    return text.replace(" ", "") if kind in ("iban", "ip") else text.lower()
 
 
 def dressed(kind: str, text: str, new: str) -> str:
-    """``new`` with the punctuation of ``text``."""
+    """``new`` with the punctuation of ``text``, and in capitals if that is."""
+    if kind.startswith(("given", "surname")) and len(text) > 1 and text.isupper():
+        return new.upper()
     if kind not in ("card", "phone", "ssn", "iban"):
         return new
     fresh = iter(new)
     return "".join(next(fresh) if c.isalnum() else c for c in text)
 
 
+def _name_kind(part: str, gender: str, name: str) -> str:
+    """Kind of a name; only given names and surnames in Cyrillic script have a gender."""
+    return f"{part}-{gender}" if part == "given" or script_of(name) == "CYRILLIC" else part
+
+
 def detect(text: str | None) -> list[tuple[int, int, str, str]]:
     """Personal data in order: start, end, kind and plain value; stretches do not overlap."""
     if not text:
         return []
     found = [(*m.span(), m.lastgroup, plain(m.lastgroup, m.group())) for m in PATTERN.finditer(text)]
+    # Kind of each name by its lower-case form, and all words that are written in lower case.
     names: dict[str, str] = {}
+    words = list(WORD.finditer(text))
+    common = {part for w in words for part in (w[0], *re.split("[-'’]", w[0])) if part[:1].islower()}
     for m in PERSON.finditer(text):
-        gender = GENDER[m[1]]
         if m[3]:
-            names.setdefault(m[2], f"given-{gender}")
-        names.setdefault(m[3] or m[2], f"surname-{gender}")
+            names.setdefault(m[2].lower(), _name_kind("given", GENDER[m[1]], m[2]))
+        own = m[3] or m[2]
+        names.setdefault(own.lower(), _name_kind("surname", GENDER[m[1]], own))
     for m in reversed(list(FULL_NAME.finditer(text))):
         gender = GENDER_OF_GIVEN.get(m[1].split("-")[0].capitalize())
         if not gender or not m[1][0].isupper() or not m[3][0].isupper():
             continue
-        for group, kind in ((1, "given"), (2, "surname"), (3, "surname")):
+        for group, part in ((1, "given"), (2, "surname"), (3, "surname")):
             name = m[group]
             if not name:
                 continue
+            kind = _name_kind(part, gender, name)
             # A name that is also a word of this text is replaced here, but not wherever it stands alone.
-            if name in names or not re.search(rf"\b{re.escape(name.lower())}\b", text):
-                kind = names.setdefault(name, f"{kind}-{gender}")
-            else:
-                kind = f"{kind}-{gender}"
-            found.append((*m.span(group), kind, name))
+            if name.lower() in names or name.lower() not in common:
+                kind = names.setdefault(name.lower(), kind)
+            found.append((*m.span(group), kind, name.lower()))
+    for w in words if names else ():
+        at = w.start()
+        for part in (w[0],) if w[0].lower() in names else re.split("([-'’])", w[0]):
+            if part[:1].isupper() and part.lower() in names:
+                found.append((at, at + len(part), names[part.lower()], part.lower()))
+            at += len(part)
     found.sort()
-    if names:
-        again = re.compile(r"\b(" + "|".join(map(re.escape, sorted(names, key=len, reverse=True))) + r")\b")
-        found += [(*m.span(), names[m[0]], m[0]) for m in again.finditer(text)]
-        found.sort()
     kept, end = [], 0
     for item in found:
         if item[0] >= end:
@@ -237,7 +261,7 @@ def collisions(values: DataFrame, key: str, make: Callable[[str, str, str, int],
 
     @F.pandas_udf("string")
     def made(kinds: pd.Series, of: pd.Series, attempts: pd.Series) -> pd.Series:
-        return pd.Series([make(key, k, v, a) for k, v, a in zip(kinds, of, attempts, strict=True)], dtype=object)
+        return pd.Series([plain(k, make(key, k, v, a)) for k, v, a in zip(kinds, of, attempts, strict=True)], dtype=object)
 
     family = F.split("kind", "-")[0].alias("family")
     taken = values.select(family, F.col("value").alias("surrogate"))
@@ -255,7 +279,10 @@ def collisions(values: DataFrame, key: str, make: Callable[[str, str, str, int],
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with surrogates in ``text_col`` and the column ``replaced``: how many values of each kind."""
+    """``docs`` with surrogates in ``text_col`` and the column ``replaced``: how many values of each kind.
+
+    A column of that name in ``docs`` gives way to it.
+    """
     cue = F.coalesce(F.col(text_col).rlike(CUE), F.lit(False))
     held = cut_lineage(
         docs.where(cue).select(F.col(id_col).alias("of_id"), F.explode(_values(F.col(text_col))).alias("v")).select("of_id", "v.*")
@@ -288,4 +315,5 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     new = rewritten(F.when(cue, F.col(text_col)), F.col("_retries"))
     changed = joined.select(*docs.columns, new.alias("_new"))
     text = F.coalesce("_new.text", F.col(text_col)).alias(text_col)
-    return changed.select(*(text if c == text_col else F.col(c) for c in docs.columns), F.col("_new.replaced").alias("replaced"))
+    kept = (text if c == text_col else F.col(c) for c in docs.columns if c != "replaced")
+    return changed.select(*kept, F.col("_new.replaced").alias("replaced"))
