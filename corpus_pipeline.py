@@ -5,6 +5,10 @@
 with the other tables, and returns a DataFrame. ``run`` writes every stage's
 result to the session's shared folder and reads it back as the next one's input,
 so a lost executor never repeats an earlier stage.
+
+Defined results for odd rows: a null or empty text is a document like others,
+rows with a repeated or null id are judged by their own texts, additional columns are kept,
+and empty documents, labels or benchmarks give the stage's result for nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazas.llm import contamination, mixing, secrets, simhash, toxicity
-from plazas.llm.queries import learning_rows
+from plazas.llm.queries import learning_rows, secret_ledger
 from plazas.session import data_path, shared_dir
 
 
@@ -37,7 +41,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials replaced by a mark."""
-    return secrets.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+    ledger = secret_ledger(spark, docs, sf_dir)
+    return secrets.redact(docs, ledger=ledger).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from plazas.session import shared_dir
 
 
 # Version of the stored-table layout; a new layout starts new tables.
-TABLE_FORMAT = "v3"
+TABLE_FORMAT = "v4"
 
 
 def table_root(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -6,6 +6,9 @@ records, so a write that stops anywhere before its record changes nothing, a
 retry starts over in a new folder, and a load without rows still replaces the
 rows before it. Nothing is deleted: the table as it stood before any load stays
 readable, and folders that no record needs can be removed by a retention job.
+
+Loads count in the order in which they were written, whatever their ids look like,
+so a stream may number its loads while other jobs compact the same table.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import types as T
 
 LOAD_COLUMN = "load"
 RECORDS = "_loads"
-RECORD_SCHEMA = "load string, folder string, whole boolean, scopes array<string>"
+RECORD_SCHEMA = "load string, at long, folder string, whole boolean, scopes array<string>"
 # Folders are named by copies of the columns, so the real values, empty text
 # included, stay in the files.
 FOLDER_PREFIX = "by_"
@@ -37,27 +40,41 @@ class Load:
     """A committed load. ``whole`` replaces all earlier loads, else only the listed scope values."""
 
     load: str
+    at: int
     folder: str
     whole: bool
     scopes: tuple[str, ...]
 
 
-def new_load_id() -> str:
-    """Load id that sorts by creation time, unique across processes."""
+def _stamp() -> int:
+    """Time in nanoseconds that never repeats or falls within a process."""
     with _lock:
-        stamp = max(time.time_ns(), _last_id[0] + 1)
-        _last_id[0] = stamp
-    return f"{stamp:020d}-{uuid.uuid4().hex[:12]}"
+        _last_id[0] = max(time.time_ns(), _last_id[0] + 1)
+        return _last_id[0]
 
 
-def loads(spark: SparkSession, root: str, before: str | None = None) -> list[Load]:
-    """Committed loads in order of their ids, up to but without ``before``."""
+def new_load_id() -> str:
+    """Load id unique across processes."""
+    return f"{_stamp():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def loads(spark: SparkSession, root: str, before: str | None = None, through: str | None = None) -> list[Load]:
+    """Committed loads in the order they were written, up to ``before`` without it or ``through`` with it.
+
+    If that load isn't committed yet, these are all loads.
+    """
     try:
         rows = spark.read.schema(RECORD_SCHEMA).json(f"{root}/{RECORDS}").collect()
     except AnalysisException:
         return []
-    found = {r.load: Load(r.load, r.folder, r.whole, tuple(r.scopes)) for r in rows}
-    return [found[k] for k in sorted(found) if before is None or k < before]
+    found: dict[str, Load] = {}
+    for r in sorted(rows, key=lambda r: (r.at, r.folder)):
+        if r.load == before:
+            break
+        found.setdefault(r.load, Load(r.load, r.at, r.folder, r.whole, tuple(r.scopes)))
+        if r.load == through:
+            break
+    return list(found.values())
 
 
 def load_exists(spark: SparkSession, root: str, load_id: str) -> bool:
@@ -82,7 +99,8 @@ def write_load(
     """
     spark = df.sparkSession
     load_id = load_id or new_load_id()
-    folder = f"{LOAD_COLUMN}={load_id}.{uuid.uuid4().hex[:8]}"
+    at = _stamp()
+    folder = f"{LOAD_COLUMN}={at:020d}.{load_id}.{uuid.uuid4().hex[:8]}"
     out = df.withColumns({FOLDER_PREFIX + c: F.col(c).cast("string") for c in partition_by})
     out.write.partitionBy(*(FOLDER_PREFIX + c for c in partition_by)).parquet(f"{root}/{folder}")
     scopes: list[str] = []
@@ -90,22 +108,22 @@ def write_load(
         stored = spark.read.schema(df.schema).parquet(f"{root}/{folder}")
         held = {r[0] for r in stored.select(F.col(scope).cast("string")).distinct().collect()}
         scopes = sorted(held | set(replaces or ()))
-    record = spark.createDataFrame([(load_id, folder, not scope and not append, scopes)], RECORD_SCHEMA)
+    record = spark.createDataFrame([(load_id, at, folder, not scope and not append, scopes)], RECORD_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root}/{RECORDS}")
     return load_id
 
 
 def read_current(
-    spark: SparkSession, root: str, schema: T.StructType, scope: str | None = None, before: str | None = None, with_load: bool = False
+    spark: SparkSession, root: str, schema: T.StructType, scope: str | None = None, before: str | None = None, with_load: bool = False, through: str | None = None
 ) -> DataFrame:
     """The rows that no later load has replaced, with the columns of ``schema``.
 
     Only folders that still hold such rows are read. ``before`` gives the table
-    as it stood before that load; ``with_load`` adds each row's load id.
+    as it stood before that load and ``through`` right after it; ``with_load`` adds a text that sorts rows by load.
     """
     current: dict[str, list[str] | None] = {}
     newest: dict[str, str] = {}
-    for x in loads(spark, root, before):
+    for x in loads(spark, root, before, through):
         if x.whole:
             current, newest = {}, {}
         if scope and not x.whole:

@@ -35,9 +35,10 @@ def read_table(
     order: Sequence[Column],
     before: str | None = None,
     keys: DataFrame | None = None,
+    through: str | None = None,
 ) -> DataFrame:
-    """The newest version of every key (or of ``keys``), as of load ``before`` if given. Later loads win ties."""
-    versions = read_current(spark, root, schema, before=before, with_load=True)
+    """The newest version of every key (or of ``keys``), just before load ``before`` or right after ``through`` if given. Later loads win ties."""
+    versions = read_current(spark, root, schema, before=before, with_load=True, through=through)
     if keys is not None:
         versions = versions.join(keys, key, "left_semi")
     return newest_by(versions, key, [*order, F.col(LOAD_COLUMN)]).select(schema.fieldNames())
@@ -62,8 +63,7 @@ def upsert(
         write_load(newest_by(rows.select(*schema.fieldNames()), key, order), root, load_id=load_id, append=True)
     keys = rows.select(key).distinct()
     before = read_table(spark, root, schema, key, order, before=load_id, keys=keys)
-    # Ids sort as text, so this bound takes in the load itself and nothing later.
-    after = read_table(spark, root, schema, key, order, before=load_id + "\x00", keys=keys)
+    after = read_table(spark, root, schema, key, order, keys=keys, through=load_id)
     return load_id, before, after
 
 

@@ -51,7 +51,7 @@ def test_upsert_writes_only_its_own_rows(spark, tmp_path):
     upsert(spark, root, spark.range(1000).select("id", F.lit(1).cast("long").alias("n")), schema, "id", order)
     _, before, after = upsert(spark, root, spark.createDataFrame([(7, 5)], schema), schema, "id", order, load_id="9" * 30)
     assert (rows(before), rows(after)) == ([(7, 1)], [(7, 5)])
-    (folder,) = glob.glob(f"{root}/load={'9' * 30}.*")
+    (folder,) = glob.glob(f"{root}/load=*.{'9' * 30}.*")
     assert spark.read.parquet(folder).count() == 1
     upsert(spark, root, spark.createDataFrame([(7, 3)], schema), schema, "id", order, load_id="9" * 31)
     current = read_table(spark, root, schema, "id", order)
@@ -69,6 +69,21 @@ def test_compacted_table_reads_the_same(spark, tmp_path):
     assert rows(read_current(spark, root, schema)) == expected == [(1, 2), (6, 1), (7, 2)]
 
 
+def test_loads_after_a_compaction_count_whatever_their_ids(spark, tmp_path):
+    """Stream batches have small numbers as ids, a compaction the time."""
+    root, order = str(tmp_path / "table"), [F.col("n")]
+    schema = spark.createDataFrame([], "id long, n long").schema
+    for batch in range(3):
+        new = spark.createDataFrame([(0, batch), (batch + 5, 1)], schema)
+        _, before, after = upsert(spark, root, new, schema, "id", order, load_id=f"{batch:020d}")
+        assert rows(after) == [(0, batch), (batch + 5, 1)] and rows(before) == ([(0, batch - 1)] if batch else [])
+        compact(spark, root, schema, "id", order)
+    assert rows(read_table(spark, root, schema, "id", order)) == [(0, 2), (5, 1), (6, 1), (7, 1)]
+    # A repeated batch sees the table as it was before it.
+    _, before, after = upsert(spark, root, new, schema, "id", order, load_id=f"{1:020d}")
+    assert rows(before) == [(0, 0)] and rows(after) == [(0, 1)]
+
+
 def test_values_must_match_to_their_end(spark):
     df = spark.createDataFrame([("12000",), ("12000\n",), ("12,000",)], "t string")
     assert [r[0] for r in df.select(plain_number(F.col("t"), "double")).collect()] == [12000.0, None, None]
