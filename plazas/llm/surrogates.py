@@ -34,16 +34,17 @@ from pyspark.sql import functions as F
 
 from plazas.session import cut_lineage
 
-PATTERN = re.compile(
-    r"(?P<email>[^\s@<>()\[\],;:\"'|]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
-    r"|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)"
+# An address is looked for only where a run of its characters begins, and a number only where one can.
+EMAIL = re.compile(r"(?<![^\s@<>()\[\],;:\"'|])[^\s@<>()\[\],;:\"'|]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+NUMBER = re.compile(
+    r"(?=[\d+(A-Z])(?:(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)"
     r"|(?<![\w.])(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
     r"|(?<![\w.+-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
     r"|(?<![\w.+-])(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\w-])"
     r"|(?<![\w.+-])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
     r"|\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|1[ .-]?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}"
     # National numbers with a leading zero, in pairs or in two or three longer groups.
-    r"|0\d(?:[ .-]\d{2}){4}|0\d[ .-]\d{4}[ .-]\d{4}|0\d{2,4}[ .-]\d{3,4}[ .-]\d{3,4}|0\d{2,4}[ /-]\d{5,8}|\d{10,12})(?![\w-])"
+    r"|0\d(?:[ .-]\d{2}){4}|0\d[ .-]\d{4}[ .-]\d{4}|0\d{2,4}[ .-]\d{3,4}[ .-]\d{3,4}|0\d{2,4}[ /-]\d{5,8}|\d{10,12})(?![\w-]))"
 )
 # Any text with personal data has one of these.
 CUE = r"[0-9@]|\p{Lu}\p{L}+ |\b(Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Господин|Госпожа)\b"
@@ -62,8 +63,9 @@ FULL_NAME = re.compile(
     rf"\b({_NAME}(?:-{_NAME})*)(?=(?: [^\W\d_a-z]\.)*(?: ({_NAME}(?:вич|вна)))?(?: (?:van|von|der|den|de|del|la|di|da|dos|bin))* ({_LONG_NAME}))"
 )
 
-# A word that may be a name; its parts may be names of their own.
-WORD = re.compile(r"[^\W\d_]+(?:[-'’][^\W\d_]+)*")
+# A capitalised word that may be a name, whose parts may be names of their own, and the parts of any word.
+CAPITALISED = re.compile(r"(?<!\w)[^\W\d_a-z][^\W\d_]*(?:[-'’][^\W\d_]+)*")
+PART = re.compile(r"[^\W\d_]+")
 
 # Syllables of surrogate names by script, and their endings by gender. Surnames in Latin script have no gender.
 STARTS = {
@@ -203,11 +205,12 @@ def detect(text: str | None) -> list[tuple[int, int, str, str]]:
     """Personal data in order: start, end, kind and plain value; stretches do not overlap."""
     if not text:
         return []
-    found = [(*m.span(), m.lastgroup, plain(m.lastgroup, m.group())) for m in PATTERN.finditer(text)]
-    # Kind of each name by its lower-case form, and all words that are written in lower case.
+    found = [(*m.span(), m.lastgroup, plain(m.lastgroup, m.group())) for m in NUMBER.finditer(text)]
+    if "@" in text:
+        found += [(*m.span(), "email", plain("email", m.group())) for m in EMAIL.finditer(text)]
+    # Kind of each name by its lower-case form, and all words of the text once they are needed.
     names: dict[str, str] = {}
-    words = list(WORD.finditer(text))
-    common = {part for w in words for part in (w[0], *re.split("[-'’]", w[0])) if part[:1].islower()}
+    words: set[str] = set()
     for m in PERSON.finditer(text):
         if m[3]:
             names.setdefault(m[2].lower(), _name_kind("given", GENDER[m[1]], m[2]))
@@ -217,22 +220,23 @@ def detect(text: str | None) -> list[tuple[int, int, str, str]]:
         gender = GENDER_OF_GIVEN.get(m[1].split("-")[0].capitalize())
         if not gender or not m[1][0].isupper() or not m[3][0].isupper():
             continue
+        words = words or set(PART.findall(text))
         for group, part in ((1, "given"), (2, "surname"), (3, "surname")):
             name = m[group]
             if not name:
                 continue
             kind = _name_kind(part, gender, name)
             # A name that is also a word of this text is replaced here, but not wherever it stands alone.
-            if name.lower() in names or name.lower() not in common:
+            if name.lower() in names or not words.issuperset(PART.findall(name.lower())):
                 kind = names.setdefault(name.lower(), kind)
             found.append((*m.span(group), kind, name.lower()))
-    for w in words if names else ():
+    for w in CAPITALISED.finditer(text) if names else ():
         at = w.start()
         for part in (w[0],) if w[0].lower() in names else re.split("([-'’])", w[0]):
             if part[:1].isupper() and part.lower() in names:
                 found.append((at, at + len(part), names[part.lower()], part.lower()))
             at += len(part)
-    found.sort()
+    found.sort(key=lambda f: (f[0], -f[1], f[2:]))
     kept, end = [], 0
     for item in found:
         if item[0] >= end:
