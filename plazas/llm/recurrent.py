@@ -1,20 +1,23 @@
 """A gated recurrent language model in numpy, with a class-factored output layer.
 
-Words are numbered by frequency. The ``known`` most frequent ones are spread
-over classes of ``CLASS_WORDS`` neighbours in rank; all others form the last,
-open class. The network predicts a word's class and then the word within its
-class, so one step costs two small softmaxes whatever the vocabulary. Words of
-the open class are told apart by their corpus counts, outside this module.
+Words are numbered by frequency. The ``known`` most frequent ones are split into
+``CLASSES`` runs of neighbours in rank, short for frequent words and long for rare
+ones; all others form the last, open class. The network predicts a word's class
+and then the word within its class, so one step costs two small softmaxes whatever
+the vocabulary. Words of the open class are told apart by their corpus counts,
+outside this module.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 
 HIDDEN = 24
-CLASS_WORDS = 64
+CLASSES = 32
+# Output weights stay within this bound. States lie in -1 to 1, so no score leaves the range of a float's exponential.
+LARGEST = 3.0
 # Training: parallel streams, steps through which errors flow back, and passes.
 # A long text is read in more streams, up to MAX_STREAMS of STREAM_WORDS words, which costs less per word.
 STREAMS = 64
@@ -23,13 +26,9 @@ STREAM_WORDS = 2_000
 STEPS = 24
 PASSES = 3
 RATE = 0.008
-# Scoring: documents side by side, and steps between two runs of the output layer.
-BATCH = 1024
-WINDOW = 16
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+# Scoring: documents side by side, and words between two runs of the output layer.
+BATCH = 2048
+WINDOW_WORDS = 16_384
 
 
 class GatedModel:
@@ -40,7 +39,11 @@ class GatedModel:
         self.known = known
         # Words that the weights were trained to predict, each pass counted.
         self.words_read = 0
-        classes = -(-known // CLASS_WORDS)
+        # First word of every class. By Zipf's law a word's share falls with its rank, so squares of
+        # even steps give classes whose size times frequency, the cost of the inner softmax, is about even.
+        classes = min(CLASSES, known)
+        self.edges = np.maximum(np.arange(classes + 1), np.arange(classes + 1) ** 2 * known // max(1, classes) ** 2)
+        self.group = np.append(np.repeat(np.arange(classes), np.diff(self.edges)), classes)
 
         def start(*shape: int) -> np.ndarray:
             return rng.normal(0, 0.1, shape).astype(np.float32)
@@ -50,60 +53,71 @@ class GatedModel:
             "into": start(known + 1, 3 * HIDDEN),
             "back": start(HIDDEN, 3 * HIDDEN),
             "classes": start(HIDDEN + 1, classes + 1),
-            "words": start(classes, HIDDEN + 1, CLASS_WORDS),
+            "words": start(HIDDEN + 1, known),
         }
-        spare = classes * CLASS_WORDS - known
-        self.closed = np.zeros((classes, CLASS_WORDS), np.float32)
-        if spare:
-            self.closed[-1, -spare:] = -1e9
 
-    def step(self, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Next state after reading ``word``, with what the backward pass needs."""
-        w, h = self.weights, HIDDEN
-        x = w["into"][word]
-        gates = _sigmoid(x[:, : 2 * h] + state @ w["back"][:, : 2 * h])
-        update, reset = gates[:, :h], gates[:, h:]
-        candidate = np.tanh(x[:, 2 * h :] + (reset * state) @ w["back"][:, 2 * h :])
-        return candidate + update * (state - candidate), (word, state, update, reset, candidate)
+    def step(self, read: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Next state after a word whose row of ``into`` is ``read``; also both gates, the candidate, and what the reset gate scaled."""
+        h = HIDDEN
+        recalled = state @ self.weights["back"]
+        gates = read[:, : 2 * h] + recalled[:, : 2 * h]
+        np.negative(gates, out=gates)
+        np.exp(gates, out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
+        candidate = gates[:, h:] * recalled[:, 2 * h :]
+        candidate += read[:, 2 * h :]
+        np.tanh(candidate, out=candidate)
+        after = state - candidate
+        after *= gates[:, :h]
+        after += candidate
+        return after, gates, candidate, recalled[:, 2 * h :]
 
     def output(self, states: np.ndarray, targets: np.ndarray, learn: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log-probability of each target; for the open class, of the class alone.
 
-        With ``learn``, adds the gradients of the output weights to it and also
+        With ``learn``, puts the gradients of the output weights into it and also
         returns those of the states.
         """
         w = self.weights
-        ones = np.ones((len(states), 1), np.float32)
-        full = np.hstack([states, ones])
-        group = targets // CLASS_WORDS
-        group[targets == self.known] = len(w["words"])
-        scores = full @ w["classes"]
-        scores -= scores.max(axis=1, keepdims=True)
-        chance = np.exp(scores)
-        total = chance.sum(axis=1)
-        rows = np.arange(len(targets))
-        result = scores[rows, group] - np.log(total)
-        back = None
+        group = self.group[targets]
+        order = np.argsort(group.astype(np.int16), kind="stable")
+        group, targets = group[order], targets[order]
+        full = np.ones((len(states), HIDDEN + 1), np.float32)
+        full[:, :-1] = states[order]
+
+        def softmax(rows: slice, weights: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+            """Probability of the ``right`` columns, and with ``learn`` the gradients of weights and states."""
+            chance = full[rows] @ weights
+            np.exp(chance, out=chance)
+            total = chance @ np.ones(chance.shape[1], np.float32)
+            cell = np.arange(len(chance)) * chance.shape[1] + right
+            found = chance.ravel()[cell] / total
+            if learn is None:
+                return found, None, None
+            chance *= (-1 / total)[:, None]
+            chance.ravel()[cell] += 1
+            return found, full[rows].T @ chance, chance @ weights[:-1].T
+
+        found, change, back = softmax(slice(None), w["classes"], group)
+        logs = np.log(found)
         if learn is not None:
-            chance /= -total[:, None]
-            chance[rows, group] += 1
-            learn["classes"] += full.T @ chance
-            back = chance @ w["classes"][:-1].T
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(len(w["words"]) + 1))
-        for k in np.flatnonzero(np.diff(edges)):
-            at = order[edges[k] : edges[k + 1]]
-            scores = full[at] @ w["words"][k] + self.closed[k]
-            scores -= scores.max(axis=1, keepdims=True)
-            chance = np.exp(scores)
-            total, place, own = chance.sum(axis=1), targets[at] % CLASS_WORDS, np.arange(len(at))
-            result[at] += scores[own, place] - np.log(total)
+            learn["classes"], learn["words"] = change, np.zeros_like(w["words"])
+        ends = np.searchsorted(group, np.arange(len(self.edges)))
+        for k in np.flatnonzero(np.diff(ends)):
+            rows, words = slice(ends[k], ends[k + 1]), slice(self.edges[k], self.edges[k + 1])
+            found, change, inner = softmax(rows, w["words"][:, words], targets[rows] - self.edges[k])
+            logs[rows] += np.log(found)
             if learn is not None:
-                chance /= -total[:, None]
-                chance[own, place] += 1
-                learn["words"][k] += full[at].T @ chance
-                back[at] += chance @ w["words"][k][:-1].T
-        return result, back
+                learn["words"][:, words] = change
+                back[rows] += inner
+        result = np.empty_like(logs)
+        result[order] = logs
+        if learn is None:
+            return result, None
+        flows = np.empty_like(back)
+        flows[order] = back
+        return result, flows
 
     def fit(self, texts: Iterable[np.ndarray]) -> int:
         """Train on long sequences of word numbers by truncated backpropagation through time.
@@ -123,13 +137,23 @@ class GatedModel:
             for at in range(0, len(lanes) - 1, STEPS):
                 gradient, state = self._gradient(lanes[at : at + STEPS + 1].astype(np.int64), state)
                 updates += 1
-                scale = RATE * np.sqrt(1 - 0.99**updates) / (1 - 0.9**updates)
+                scale = np.float32(RATE * np.sqrt(1 - 0.99**updates) / (1 - 0.9**updates))
                 for k, g in gradient.items():
                     g /= streams
                     np.clip(g, -1, 1, out=g)
-                    mean[k] += 0.1 * (g - mean[k])
-                    spread[k] += 0.01 * (g * g - spread[k])
-                    self.weights[k] += np.float32(scale) * mean[k] / (np.sqrt(spread[k]) + np.float32(1e-6))
+                    mean[k] *= 0.9
+                    mean[k] += 0.1 * g
+                    g *= g
+                    g *= 0.01
+                    spread[k] *= 0.99
+                    spread[k] += g
+                    np.sqrt(spread[k], out=g)
+                    g += 1e-6
+                    np.divide(mean[k], g, out=g)
+                    g *= scale
+                    self.weights[k] += g
+                for k in ("classes", "words"):
+                    np.clip(self.weights[k], -LARGEST, LARGEST, out=self.weights[k])
         return read
 
     @staticmethod
@@ -141,33 +165,43 @@ class GatedModel:
         return tokens[np.arange(length)[:, None] + starts]
 
     def _gradient(self, part: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
+        """Gradients over the steps of ``part``, one row of words a step, and the state after them."""
         w, h = self.weights, HIDDEN
-        kept, states = [], []
-        for word in part[:-1]:
-            state, past = self.step(word, state)
-            kept.append(past)
-            states.append(state)
-        learn = {k: np.zeros_like(v) for k, v in w.items()}
-        _, back = self.output(np.concatenate(states), part[1:].ravel().copy(), learn)
-        back = back.reshape(len(kept), -1, h)
-        flow, into = np.zeros_like(state), []
-        for t in range(len(kept) - 1, -1, -1):
-            word, before, update, reset, candidate = kept[t]
-            flow = flow + back[t]
-            to_candidate = flow * (1 - update) * (1 - candidate**2)
-            to_update = flow * (before - candidate) * update * (1 - update)
-            through = to_candidate @ w["back"][:, 2 * h :].T
-            to_reset = through * before * reset * (1 - reset)
-            gates = np.hstack([to_update, to_reset])
-            learn["back"][:, : 2 * h] += before.T @ gates
-            learn["back"][:, 2 * h :] += (reset * before).T @ to_candidate
-            into.append(np.hstack([gates, to_candidate]))
-            flow = flow * update + through * reset + gates @ w["back"][:, : 2 * h].T
-        read = part[len(kept) - 1 :: -1].ravel()
-        order = np.argsort(read, kind="stable")
+        steps, streams = len(part) - 1, part.shape[1]
+        states = np.empty((steps + 1, streams, h), np.float32)
+        gates, candidate, recalled = (np.empty((steps, streams, n), np.float32) for n in (2 * h, h, h))
+        states[0] = state
+        for t, read in enumerate(w["into"][part[:-1]]):
+            states[t + 1], gates[t], candidate[t], recalled[t] = self.step(read, states[t])
+        learn: dict = {}
+        _, back = self.output(states[1:].reshape(-1, h), part[1:].ravel(), learn)
+        back = back.reshape(steps, streams, h)
+
+        # How the state before each gate's or the candidate's squashing moves the next state.
+        update, reset = gates[:, :, :h], gates[:, :, h:]
+        by_candidate = (1 - update) * (1 - candidate * candidate)
+        by_update = (states[:-1] - candidate) * update * (1 - update)
+        by_reset = recalled * reset * (1 - reset)
+        # Errors at the inputs of the gates and of the candidate, and at what the last state recalls.
+        errors = np.empty((steps, streams, 3 * h), np.float32)
+        to_candidate = np.empty((steps, streams, h), np.float32)
+        flow, across = np.zeros_like(state), np.ascontiguousarray(w["back"].T)
+        for t in range(steps - 1, -1, -1):
+            flow += back[t]
+            np.multiply(flow, by_candidate[t], out=to_candidate[t])
+            np.multiply(flow, by_update[t], out=errors[t, :, :h])
+            np.multiply(to_candidate[t], by_reset[t], out=errors[t, :, h : 2 * h])
+            np.multiply(to_candidate[t], reset[t], out=errors[t, :, 2 * h :])
+            flow *= update[t]
+            flow += errors[t] @ across
+        learn["back"] = states[:-1].reshape(-1, h).T @ errors.reshape(-1, 3 * h)
+        errors[:, :, 2 * h :] = to_candidate
+        read = part[:-1].ravel()
+        order = np.argsort(read.astype(np.uint16), kind="stable")
         words, first = np.unique(read[order], return_index=True)
-        learn["into"][words] = np.add.reduceat(np.concatenate(into)[order], first)
-        return learn, state
+        learn["into"] = np.zeros_like(w["into"])
+        learn["into"][words] = np.add.reduceat(errors.reshape(-1, 3 * h)[order], first)
+        return learn, states[-1]
 
     def score(self, documents: list[np.ndarray], start: int) -> np.ndarray:
         """Natural log-probability of each document, its state carried from first to last word.
@@ -183,29 +217,23 @@ class GatedModel:
         return result
 
     def _score_batch(self, documents: list[np.ndarray], start: int) -> np.ndarray:
+        """Scores of documents that are ordered from the longest to the shortest."""
         lengths = np.array([len(d) for d in documents])
+        words, first = np.concatenate(documents), np.cumsum(lengths) - lengths
+        # Documents that reach each step.
+        active = len(lengths) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
         total = np.zeros(len(documents))
-        state = np.zeros((len(documents), HIDDEN), np.float32)
-        last = np.full(len(documents), start)
-        for words, active in self._windows(documents, lengths):
-            states = []
-            for word, n in zip(words, active, strict=True):
-                state, _ = self.step(last[:n], state[:n])
-                states.append(state)
-                last = word[:n]
-            found, _ = self.output(np.concatenate(states), np.concatenate([w[:n] for w, n in zip(words, active, strict=True)]))
-            owner = np.concatenate([np.arange(n) for n in active])
-            total += np.bincount(owner, weights=found, minlength=len(total))
+        state, last = np.zeros((len(documents), HIDDEN), np.float32), np.full(len(documents), start)
+        states, targets, size = [], [], 0
+        for t, n in enumerate(active):
+            state = self.step(self.weights["into"][last[:n]], state[:n])[0]
+            last = words[first[:n] + t]
+            states.append(state)
+            targets.append(last)
+            size += n
+            if size >= WINDOW_WORDS or t + 1 == len(active):
+                found, _ = self.output(np.concatenate(states), np.concatenate(targets))
+                owner = np.concatenate([np.arange(len(s)) for s in states])
+                total += np.bincount(owner, weights=found, minlength=len(total))
+                states, targets, size = [], [], 0
         return total
-
-    @staticmethod
-    def _windows(documents: list[np.ndarray], lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Windows of words, one row a step, with the number of documents that reach each step."""
-        for at in range(0, int(lengths[0]), WINDOW):
-            reach = int((lengths > at).sum())
-            steps = min(WINDOW, int(lengths[0]) - at)
-            words = np.zeros((steps, reach), np.int64)
-            for i in range(reach):
-                part = documents[i][at : at + WINDOW]
-                words[: len(part), i] = part
-            yield words, np.array([(lengths[:reach] > at + s).sum() for s in range(steps)])
