@@ -26,19 +26,14 @@ def half_even_quotient(numerator: Column, denominator: Column) -> Column:
     return F.when(d > 0, result)
 
 
-def mean_half_even(total_units: Column, count: Column, scale: int, divisor: int = 1) -> Column:
+def mean_half_even(total: Column, count: Column, scale: int, divisor: int = 1, places: int | None = None) -> Column:
     """Mean rounded half to even to ``scale`` decimals, returned as a double.
 
-    ``total_units`` is a sum of values that are exact multiples of
-    ``10**-scale`` (such as a sum of money amounts with two decimals); the mean is
-    ``total_units / (divisor * count)``.
+    ``total`` is an exact sum of values with ``places`` decimals (``scale`` if
+    not given), such as a sum of money amounts with two; the mean is
+    ``total / (divisor * count)``.
     """
-    factor = 10**scale
-    units = (total_units * F.lit(factor)).cast("decimal(38,0)")
-    rounded = half_even_quotient(units, count * F.lit(divisor))
-    return (rounded.cast("decimal(38,0)") / F.lit(factor)).cast("double")
-
-
-def mean_double_half_even(values_sum: Column, count: Column, scale: int) -> Column:
-    """Mean of doubles rounded half to even to ``scale`` decimals; null when count is 0."""
-    return F.when(count > 0, F.bround(values_sum / count, scale))
+    places = scale if places is None else places
+    units = (total * F.lit(10**places)).cast("decimal(38,0)")
+    rounded = half_even_quotient(units, count * F.lit(divisor * 10 ** (places - scale)))
+    return (rounded.cast("decimal(38,0)") / F.lit(10**scale)).cast("double")

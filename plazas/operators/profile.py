@@ -14,28 +14,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plazas.functions.numbers import mean_double_half_even, mean_half_even
+from plazas.functions.numbers import mean_half_even
 from plazas.functions.text import (
     ALL_LEVELS,
     EDUCATION_LEVELS,
     education_levels,
     month_of,
     normalize_education,
+    plain_number,
     skill_mentions,
 )
-from plazas.operators.conform import experience, salary
+from plazas.operators.conform import salary
 from plazas.operators.ranking import top_k_with_ties
 from plazas.operators.slices import by_country, by_states
 
 RAW_EDUCATION = ["education_a", "education_b"]
 
 
+# Decimals kept of years of experience where they are summed.
+EXPERIENCE_PLACES = 4
+
+
+def exact_experience(c: Column) -> Column:
+    """Years of experience as a decimal, so that sums and ties of means don't depend on the order of rows."""
+    return plain_number(c, f"decimal(24,{EXPERIENCE_PLACES})")
+
+
 def measure_sums() -> list[Column]:
     """Additive parts of the headline figures over raw rows."""
     lo = salary(F.col("salary_lo"))
     hi = salary(F.col("salary_hi"))
     both = lo.isNotNull() & hi.isNotNull()
-    exp = experience(F.col("experience_years"))
+    exp = exact_experience(F.col("experience_years"))
     return [
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(both, lo + hi)).alias("salary_sum"),
@@ -62,7 +72,8 @@ def mean_salary_col() -> Column:
 
 
 def mean_experience_col() -> Column:
-    return mean_double_half_even(F.col("experience_sum"), F.col("experience_n"), 1)
+    """Mean years of experience, rounded half-even to 1 decimal (exact)."""
+    return mean_half_even(F.col("experience_sum"), F.col("experience_n"), 1, places=EXPERIENCE_PLACES)
 
 
 def with_education(df: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -132,7 +143,7 @@ def mean_experience_level_means(raw: DataFrame, rules: Sequence[tuple[str, str]]
     Sums and means are decimals, so the order of rows cannot tip a tie; rounding
     to ten places first restores ties that thirds and sevenths blur.
     """
-    exp = experience(F.col("experience_years")).cast("decimal(12,4)")
+    exp = exact_experience(F.col("experience_years"))
     by_pair = known_slices(raw).groupBy("country", "area", *RAW_EDUCATION).agg(
         F.sum(exp).alias("experience_sum"), F.count(exp).alias("experience_n")
     )
@@ -422,13 +433,15 @@ def mean_experience(df: DataFrame, by: Sequence[str] = (), method: str = "pooled
     averages the means of each distinct ``education`` value, which needs the
     ``education`` column (see :func:`with_education`).
     """
-    exp = experience(F.col("experience_years"))
+    exp = exact_experience(F.col("experience_years"))
+    sums = F.sum(exp).alias("experience_sum"), F.count(exp).alias("experience_n")
     if method == "pooled":
-        return df.groupBy(*by).agg(F.bround(F.avg(exp), 1).alias("mean_experience"))
+        return df.groupBy(*by).agg(*sums).select(*by, mean_experience_col().alias("mean_experience"))
     if method != "group_mean":
         raise ValueError(f"unknown method {method!r}; use 'pooled' or 'group_mean'")
-    per_value = df.groupBy(*by, "education").agg(F.avg(exp).alias("m"))
-    return per_value.groupBy(*by).agg(F.bround(F.avg("m"), 1).alias("mean_experience"))
+    per_value = df.groupBy(*by, "education").agg(*sums)
+    mean = F.when(F.col("experience_n") > 0, (F.col("experience_sum") / F.col("experience_n")).cast("decimal(30,16)"))
+    return per_value.groupBy(*by).agg(F.bround(F.round(F.avg(mean), 10), 1).cast("double").alias("mean_experience"))
 
 
 def monthly_trend(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -243,7 +243,7 @@ g AS (
   SELECT {keys}, count(*) AS vacancies,
          CAST(sum(lo + hi) FILTER (WHERE lo IS NOT NULL AND hi IS NOT NULL) * 100 AS HUGEINT) AS cents,
          count(*) FILTER (WHERE lo IS NOT NULL AND hi IS NOT NULL) AS salaried,
-         round_even(avg(exp), 1) AS mean_experience
+         round_even(round(avg(exp), 10), 1) AS mean_experience
   FROM m GROUP BY {keys} {having}
 ), q AS (
   SELECT *, abs(cents) // (2 * salaried) AS fq, abs(cents) % (2 * salaried) AS r FROM g WHERE salaried > 0
@@ -443,7 +443,7 @@ g AS (
   SELECT country, level, area, count(*) AS vacancies,
          CAST(sum(lo + hi) FILTER (WHERE lo IS NOT NULL AND hi IS NOT NULL) * 100 AS HUGEINT) AS cents,
          count(*) FILTER (WHERE lo IS NOT NULL AND hi IS NOT NULL) AS salaried,
-         round_even(avg(exp), 1) AS mean_experience
+         round_even(round(avg(exp), 10), 1) AS mean_experience
   FROM l WHERE country IS NOT NULL AND area IS NOT NULL
   GROUP BY country, level, area
 ), q AS (

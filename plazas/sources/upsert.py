@@ -34,13 +34,9 @@ def read_table(
     key: str,
     order: Sequence[Column],
     before: str | None = None,
-    keys: DataFrame | None = None,
-    through: str | None = None,
 ) -> DataFrame:
-    """The newest version of every key (or of ``keys``), just before load ``before`` or right after ``through`` if given. Later loads win ties."""
-    versions = read_current(spark, root, schema, before=before, with_load=True, through=through)
-    if keys is not None:
-        versions = versions.join(keys, key, "left_semi")
+    """The newest version of every key, just before load ``before`` if given. Later loads win ties."""
+    versions = read_current(spark, root, schema, before=before, with_load=True)
     return newest_by(versions, key, [*order, F.col(LOAD_COLUMN)]).select(schema.fieldNames())
 
 
@@ -52,19 +48,23 @@ def upsert(
     key: str,
     order: Sequence[Column],
     load_id: str | None = None,
-) -> tuple[str, DataFrame, DataFrame]:
+) -> tuple[str, DataFrame]:
     """Merge ``rows`` into the table at ``root``, newest ``order`` winning per ``key``.
 
-    Returns (load id, the touched keys' rows before the load, and after it). A
-    load that exists is not written again.
+    Returns the load id and the touched keys' rows: with ``sign`` -1 as they were
+    before the load and with 1 as they are after it. Both come from one pass over
+    the table. A load that exists is not written again.
     """
     load_id = load_id or new_load_id()
     if not load_exists(spark, root, load_id):
         write_load(newest_by(rows.select(*schema.fieldNames()), key, order), root, load_id=load_id, append=True)
-    keys = rows.select(key).distinct()
-    before = read_table(spark, root, schema, key, order, before=load_id, keys=keys)
-    after = read_table(spark, root, schema, key, order, keys=keys, through=load_id)
-    return load_id, before, after
+    versions = read_current(spark, root, schema, with_load=True, through=load_id)
+    touched = versions.join(rows.select(key).distinct(), key, "left_semi")
+    row, version = F.struct(*schema.fieldNames()), F.struct(*order, F.col(LOAD_COLUMN))
+    earlier = ~F.contains(F.col(LOAD_COLUMN), F.lit(f".{load_id}."))
+    sides = touched.groupBy(key).agg(F.max_by(F.when(earlier, row), F.when(earlier, version)).alias("before"), F.max_by(row, version).alias("after"))
+    both = F.array(F.struct(F.lit(-1).alias("sign"), F.col("before").alias("row")), F.struct(F.lit(1).alias("sign"), F.col("after").alias("row")))
+    return load_id, sides.select(F.inline(both)).where("row IS NOT NULL").select("row.*", "sign")
 
 
 def compact(spark: SparkSession, root: str, schema: T.StructType, key: str, order: Sequence[Column]) -> str:

@@ -83,10 +83,6 @@ class FeedTables:
         return f"{self.root}/_checkpoint"
 
 
-def _signed(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.withColumn("sign", F.lit(sign))
-
-
 def _roll_forward(
     spark: SparkSession,
     root: str,
@@ -118,10 +114,10 @@ def process_feed_batch(batch: DataFrame, batch_id: int, tables: FeedTables) -> N
     if not load_exists(spark, tables.quarantine, load_id):
         write_load(quarantined(parsed), tables.quarantine, load_id=load_id, append=True)
     typed = typed_feed_rows(parsed)
-    _, before, after = upsert(
+    _, versions = upsert(
         spark, tables.vacancies, typed, FEED_VACANCY_SCHEMA, "vacancy_id", feed_order(), load_id=load_id
     )
-    versions = _signed(after, 1).unionByName(_signed(before, -1)).persist()
+    versions = versions.persist()
 
     area_delta = versions.select(
         "country", "area", month_of(F.col("posted_on")).alias("month"), F.col("sign").alias("d")

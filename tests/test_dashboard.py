@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import brute
 from compare import assert_rows, rules_of, vacancy_rows
 
+from plazas.operators import profile
 from plazas.plans import dashboard
 
 
@@ -215,7 +216,7 @@ def test_top_areas_in_states(spark, data_dir):
 def test_generic_aggregates_agree_with_reports(spark, data_dir):
     from pyspark.sql import functions as F
 
-    from plazas.operators import profile, slices
+    from plazas.operators import slices
     from plazas.sources.tables import education_rules, read_vacancies
 
     raw = read_vacancies(spark, data_dir).filter(F.col("country").isNotNull() & F.col("state").isNotNull())
@@ -239,3 +240,9 @@ def test_generic_aggregates_agree_with_reports(spark, data_dir):
     assert by_means == report["mean_experience"]
     trend = profile.monthly_trend(slices.by_country(typed, "Mexico"), ["area"]).filter("area = 'TI'")
     assert trend.agg(F.sum("vacancies")).first()[0] == ti.count()
+
+
+def test_ties_of_mean_experience_round_to_even_in_any_order(spark):
+    for years in (["0", "0", "0.1", "5.3"], ["5.3", "0.1", "0", "0"]):
+        df = spark.createDataFrame([(y, "x") for y in years], "experience_years string, education string").coalesce(1)
+        assert profile.mean_experience(df).first()[0] == profile.mean_experience(df, method="group_mean").first()[0] == 1.4

@@ -205,3 +205,19 @@ def test_published_tables_change_together(spark, small_dir, monkeypatch):
     with pytest.raises(RuntimeError):
         publish.publish_dashboard_tables(spark, small_dir)
     assert {(name, df.count()) for name, df in publish.published_tables(spark, small_dir).items()} == set(before)
+
+
+def test_published_tables_share_one_input(spark, small_dir, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    for name in publish.INPUTS:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    expected = publish.TABLES["state_top_areas"](spark, small_dir).count()
+
+    def interrupted(session, data_dir):
+        # A delivery replaces the vacancies while the tables are being built.
+        session.read.parquet(f"{small_dir}/vacancies.parquet").limit(0).write.mode("overwrite").parquet(f"{folder}/vacancies.parquet")
+        return session.range(1)
+
+    monkeypatch.setattr(publish, "TABLES", {"first": interrupted, "state_top_areas": publish.TABLES["state_top_areas"]})
+    assert collect(publish.publish_dashboard_tables(spark, folder), ["table_name", "rows"]) == {("first", 1): 1, ("state_top_areas", expected): 1}
+    assert expected > 0

@@ -45,12 +45,18 @@ def test_empty_load_replaces_and_empty_text_stays(spark, tmp_path):
     assert rows(read_current(spark, scoped, df.schema, scope="country")) == [("b", 2)]
 
 
+def changed(upserted):
+    """Rows of the touched keys before and after an upsert."""
+    versions = upserted[1]
+    return tuple(rows(versions.where(F.col("sign") == sign).drop("sign")) for sign in (-1, 1))
+
+
 def test_upsert_writes_only_its_own_rows(spark, tmp_path):
     root, order = str(tmp_path / "table"), [F.col("n")]
     schema = spark.createDataFrame([], "id long, n long").schema
     upsert(spark, root, spark.range(1000).select("id", F.lit(1).cast("long").alias("n")), schema, "id", order)
-    _, before, after = upsert(spark, root, spark.createDataFrame([(7, 5)], schema), schema, "id", order, load_id="9" * 30)
-    assert (rows(before), rows(after)) == ([(7, 1)], [(7, 5)])
+    before, after = changed(upsert(spark, root, spark.createDataFrame([(7, 5)], schema), schema, "id", order, load_id="9" * 30))
+    assert (before, after) == ([(7, 1)], [(7, 5)])
     (folder,) = glob.glob(f"{root}/load=*.{'9' * 30}.*")
     assert spark.read.parquet(folder).count() == 1
     upsert(spark, root, spark.createDataFrame([(7, 3)], schema), schema, "id", order, load_id="9" * 31)
@@ -75,13 +81,13 @@ def test_loads_after_a_compaction_count_whatever_their_ids(spark, tmp_path):
     schema = spark.createDataFrame([], "id long, n long").schema
     for batch in range(3):
         new = spark.createDataFrame([(0, batch), (batch + 5, 1)], schema)
-        _, before, after = upsert(spark, root, new, schema, "id", order, load_id=f"{batch:020d}")
-        assert rows(after) == [(0, batch), (batch + 5, 1)] and rows(before) == ([(0, batch - 1)] if batch else [])
+        before, after = changed(upsert(spark, root, new, schema, "id", order, load_id=f"{batch:020d}"))
+        assert after == [(0, batch), (batch + 5, 1)] and before == ([(0, batch - 1)] if batch else [])
         compact(spark, root, schema, "id", order)
     assert rows(read_table(spark, root, schema, "id", order)) == [(0, 2), (5, 1), (6, 1), (7, 1)]
     # A repeated batch sees the table as it was before it.
-    _, before, after = upsert(spark, root, new, schema, "id", order, load_id=f"{1:020d}")
-    assert rows(before) == [(0, 0)] and rows(after) == [(0, 1)]
+    before, after = changed(upsert(spark, root, new, schema, "id", order, load_id=f"{1:020d}"))
+    assert before == [(0, 0)] and after == [(0, 1)]
 
 
 def test_values_must_match_to_their_end(spark):
