@@ -7,7 +7,8 @@ hold ``candidates`` entries. Those entries are reranked on the full vectors.
 
 Cells are packed into blocks of bounded size; a cell too large for one block is
 spread over several. A task holds one block at a time and streams the queries
-that visit it. Equal vectors are one entry with the smallest ids that any query
+that visit it; many queries are dealt in groups, each with its own copy of the
+block, so a popular block is the work of many tasks. Equal vectors are one entry with the smallest ids that any query
 could need, so a vector that fills a third of the table costs one entry.
 
 The centroids are fitted on at most ``SAMPLE`` vectors; every vector is indexed.
@@ -38,6 +39,8 @@ CELL_ENTRIES = 24
 MAX_CENTROIDS = 1024
 # Entries that a task holds at once.
 BLOCK_ENTRIES = 10_000
+# Queries that one task compares with a block, about.
+GROUP_QUERIES = 20_000
 # Entries that a query reranks: this share of all, and no fewer than this number.
 # Vectors without clusters need half of them for a recall over 0.9.
 CANDIDATE_SHARE = 0.5
@@ -164,14 +167,16 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_
     def visits(asked: pd.Series) -> pd.Series:
         return pd.Series([index.cells_for(q, candidates) for q in _matrix(asked)] if len(asked) else [], dtype=object)
 
-    asked = rows.where("asks").select(F.explode(visits("vector")).alias("v"), F.array("id").alias("ids"), "vector", F.lit(1).alias("asks"))
-    asked = asked.select("v.block", "v.cells", "ids", "vector", "asks")
-    both = entries.select("block", F.array("cell").alias("cells"), "ids", "vector", F.lit(0).alias("asks")).unionByName(asked)
+    groups = max(1, -(-rows.where("asks").count() // GROUP_QUERIES))
+    asked = rows.where("asks").select(F.explode(visits("vector")).alias("v"), F.pmod(F.xxhash64("id"), F.lit(groups)).alias("group"), F.array("id").alias("ids"), "vector", F.lit(1).alias("asks"))
+    asked = asked.select("v.block", "v.cells", "group", "ids", "vector", "asks")
+    held = entries.select("block", F.array("cell").alias("cells"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>")).alias("group"), "ids", "vector", F.lit(0).alias("asks"))
+    both = held.unionByName(asked)
 
     def rerank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block, held, cells = None, [], {}
         for batch in batches:
-            for (own, asks), part in batch.groupby(["block", "asks"], sort=False):
+            for (*own, asks), part in batch.groupby(["block", "group", "asks"], sort=False):
                 if own != block:
                     block, held, cells = own, [], {}
                 if not asks:
@@ -181,8 +186,8 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_
                     cells, held = _by_cell(pd.concat(held)), []
                 yield _best(part, cells, k)
 
-    # A block's entries come first in its task, then its queries stream past.
-    ordered = both.repartition("block").sortWithinPartitions("block", "asks")
+    # A block's entries come first in its task, then a group of queries streams past.
+    ordered = both.repartition("block", "group").sortWithinPartitions("block", "group", "asks")
     near = ordered.mapInPandas(rerank, "query_id long, id long, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return near.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
