@@ -11,7 +11,8 @@ is read whole.
 
 Defined results for odd rows: text that is null or has no letter is ``und`` with
 score 0; rows without a language teach nothing; without any labelled row every
-text is ``und``.
+text is ``und``. Of languages that fit equally well the first by name counts, and
+equal texts get equal results, one for each row.
 """
 
 from __future__ import annotations

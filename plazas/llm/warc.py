@@ -15,7 +15,8 @@ the others as revisits of the record that holds the payload.
 
 Defined results for odd rows: null payloads are empty; a null id or URI leaves
 its header out and reads back as null; an empty table writes an empty archive,
-which reads back without rows.
+which reads back without rows. Every row is a record: repeated rows whose id holds
+a payload are responses each.
 """
 
 from __future__ import annotations
