@@ -248,3 +248,40 @@ def test_cross_portal_reposts_groups_same_job(spark):
         groups[group].add(vacancy)
     # A changed word and a shift by a day still match; other days, places and jobs do not.
     assert sorted(map(sorted, groups.values())) == [[1, 2, 3], [4, 5], [9, 10]]
+
+
+def test_a_busy_day_gives_one_row_a_wording_not_one_a_pair():
+    # Made-up titles: many alike ones in one place, more than are all compared with each other.
+    import itertools
+
+    import numpy as np
+    import pandas as pd
+
+    from plazas.operators import reposts
+
+    sets = [set(c) for n in (1, 3, 5, 6) for c in itertools.combinations("abcdefghijk", n)]
+    days = np.arange(len(sets)) * 3 // len(sets)
+    assert len(sets) > 2 * reposts.ALL_PAIRS
+    words = [" ".join(sorted(s)) for s in sets]
+    a, b = reposts.near_pairs(words, days)
+    expected = {
+        (i, j)
+        for i, j in itertools.combinations(range(len(sets)), 2)
+        if abs(days[i] - days[j]) <= 1 and 3 * len(sets[i] & sets[j]) >= 2 * len(sets[i] | sets[j])
+    }
+    assert set(zip(a.tolist(), b.tolist())) == expected and len(expected) > 5 * len(sets)
+    postings = pd.DataFrame({"wording": np.arange(len(sets)), "words": words, "day": days})
+    linked = reposts.linked_wordings(pd.concat([postings, postings]))
+    assert len(linked) == len(sets) > linked["root"].nunique()
+
+
+def test_a_busy_day_gives_one_row_a_posting_with_all_other_portals():
+    import pandas as pd
+
+    from plazas.operators.reposts import offered_elsewhere
+
+    # Made-up postings: every title is near-identical, and one vacancy has the same id everywhere.
+    rows = [(n % 9, 7 + n % 2, "asesor de ventas", n // 3, "abc"[n % 3]) for n in range(300)] + [(9, 7, "chofer", 1000, p) for p in "abc"]
+    got = offered_elsewhere(pd.DataFrame(rows, columns=["wording", "day", "words", "vacancy_id", "portal"]))
+    assert len(got) == 300 and set(got["vacancy_id"]) == set(range(100))
+    assert all(set(o) == set("abc") - {p} for p, o in zip(got["portal"], got["others"]))
