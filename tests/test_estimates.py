@@ -226,3 +226,12 @@ def test_planted_region_is_found(spark, data_root):
     found = {r.feature_id: r.cluster for r in regions.demand_clusters(shares, boundaries).collect()}
     assert found[first] == "high"
     assert len(region) == 5 and "low" not in found.values()
+
+
+def test_scores_of_vacancies_are_never_broadcast(spark):
+    from plazas.operators.labelling import spread_labels
+
+    rows = [(["h:sql", f"t:{n}"], [float(n == 0), float(n == 1)]) for n in range(6)]
+    scores = spread_labels(spark.createDataFrame(rows, "features array<string>, known array<double>"), 2)
+    assert scores.count() == 6
+    assert "Broadcast" not in scores._jdf.queryExecution().toString()
