@@ -110,7 +110,8 @@ def process_feed_batch(batch: DataFrame, batch_id: int, tables: FeedTables) -> N
     """Apply one micro-batch of feed messages to all feed tables."""
     spark = batch.sparkSession
     load_id = f"{batch_id:020d}"
-    parsed = parse_feed(batch).persist()
+    # Parsed anew for each use: a cached part of a file is many times as large as the file's.
+    parsed = parse_feed(batch)
     if not load_exists(spark, tables.quarantine, load_id):
         write_load(quarantined(parsed), tables.quarantine, load_id=load_id, append=True)
     typed = typed_feed_rows(parsed)
@@ -140,7 +141,6 @@ def process_feed_batch(batch: DataFrame, batch_id: int, tables: FeedTables) -> N
         load_id,
     )
     versions.unpersist()
-    parsed.unpersist()
 
 
 def run_feed_stream(

@@ -237,3 +237,27 @@ def test_feed_stream_survives_restart(spark, data_dir, tmp_path):
                 skills[(r["country"], r["area"], kind, s)] += 1
     assert_rows(stream.skill_mention_counts(spark, tables_at), [(*k, n) for k, n in skills.items()],
                 ["country", "area", "kind", "skill", "mentions"])
+
+
+def test_stream_batch_is_not_cached_whole(spark, tmp_path, monkeypatch):
+    from datetime import datetime
+
+    from plazas.sources.tables import FEED_SCHEMA
+    from plazas.streaming import feed as stream
+
+    def cached():
+        return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    before, seen, upsert = cached(), [], stream.upsert
+
+    def watched(*args, **options):
+        seen.append(cached())
+        return upsert(*args, **options)
+
+    monkeypatch.setattr(stream, "upsert", watched)
+    # Made-up messages.
+    rows = [(n, "portal-sur", datetime(2023, 3, 9), "2023-03", f'{{"ID": {n}, "Pais": "Mexico"}}') for n in range(5)]
+    tables = stream.FeedTables(str(tmp_path))
+    stream.process_feed_batch(spark.createDataFrame(rows, FEED_SCHEMA), 0, tables)
+    assert seen == [before]
+    assert stream.monthly_area_counts(spark, tables).first()["vacancies"] == 5
