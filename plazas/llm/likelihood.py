@@ -23,21 +23,22 @@ words are unseen.
 from __future__ import annotations
 
 import copy
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plazas.llm.recurrent import PASSES, GatedModel
 from plazas.session import cut_lineage
 
-# The end mark; no word holds a space.
-END = b" "
+# The end mark; no word is empty.
+END = b""
 # Words that the network tells apart, and words whose counts travel to the tasks.
 KNOWN_WORDS = 4_096
 SENT_WORDS = 200_000
@@ -46,32 +47,42 @@ SHARES = 64
 # Words that a task trains on at a time, and slices in which weights are summed.
 TRAIN_WORDS = 4_000_000
 SLICES = 32
-# Distinct words a task gathers before it hands their counts on.
-FLUSH_WORDS = 400_000
-# Words of a document that are scored at once with others.
-BATCH_WORDS = 4_000_000
+# Words a task gathers before it hands their counts on.
+COUNT_WORDS = 4_000_000
+# Text, in bytes, that is split into words at once; a longer document is split by itself.
+SPLIT_BYTES = 8_000_000
 
 
-def tokens(text: str | None) -> list[bytes]:
-    words = (text or "").encode().lower().split()
-    words.append(END)
-    return words
+def tokens(texts: pa.Array | pd.Series) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Lower-cased words of some texts at a time, an end mark after each text, and where each text begins, with the total at last."""
+    texts = pc.fill_null(pa.array(texts, pa.string(), from_pandas=True), "")
+    part = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SPLIT_BYTES
+    for at, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]):
+        # Splitting after a last space gives an empty string, the end mark; a first space would give another.
+        spaced = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts[at:end]), "", " "))
+        words = pc.ascii_split_whitespace(spaced)
+        yield words.flatten().cast(pa.binary()), words.offsets.to_numpy()
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """How often each word and the end mark occur: ``word`` (UTF-8 bytes), ``n``."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter = Counter()
+    def counted(words: list[pa.Array]) -> pa.RecordBatch:
+        found = pc.value_counts(pa.chunked_array(words, pa.binary()))
+        return pa.RecordBatch.from_arrays(found.flatten(), ["word", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for batch in batches:
-            for text in batch["body"]:
-                found.update(tokens(text))
-                if len(found) > FLUSH_WORDS:
-                    yield pd.DataFrame({"word": list(found), "n": list(found.values())})
-                    found = Counter()
-        yield pd.DataFrame({"word": list(found), "n": list(found.values())})
-
-    partial = docs.select(F.col(text_col).alias("body")).mapInPandas(count, "word binary, n long")
+            for words, _ in tokens(batch["body"]):
+                waiting.append(words)
+                size += len(words)
+                if size > COUNT_WORDS:
+                    yield counted(waiting)
+                    waiting, size = [], 0
+        yield counted(waiting)
+
+    partial = docs.select(F.col(text_col).cast("string").alias("body")).mapInArrow(count, "word binary, n long")
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -112,9 +123,10 @@ def numbered(learning: DataFrame, words: Vocabulary, text_col: str = "text") ->
 
     @F.pandas_udf("binary")
     def numbers(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        number = {w: i for i, w in enumerate(sent.value)}
-        for texts in batches:
-            yield pd.Series([np.array([number.get(w, known) for w in tokens(t)], np.uint16).tobytes() for t in texts], dtype=object)
+        vocab = pa.array(sent.value, pa.binary())
+        for found, edges in chain.from_iterable(map(tokens, batches)):
+            ids = pc.fill_null(pc.index_in(found, vocab), known).to_numpy().astype(np.uint16)
+            yield pd.Series([ids[a:b].tobytes() for a, b in pairwise(edges)], dtype=object)
 
     coded = learning.select(numbers(F.col(text_col)).alias("words"))
     return coded.withColumn("share", F.pmod(F.xxhash64("words"), F.lit(SHARES)).cast("int"))
@@ -181,25 +193,21 @@ def _score(docs: DataFrame, words: Vocabulary, model: GatedModel) -> DataFrame:
     @F.pandas_udf("n_tokens long, known long, n_open long, logs double, open_logs double, rare array<binary>, network double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocab, counts, net = sent.value
-        number = {w: i for i, w in enumerate(vocab)}
+        start = min(vocab.index(END) if END in vocab else net.known, net.known)
+        vocab = pa.array(vocab, pa.binary())
         logs = np.append(np.log10(counts + 1.0), 0.0)
-        start = min(number.get(END, net.known), net.known)
-        for texts in batches:
-            rows, waiting, size, network = [], [], 0, []
-            for text in texts:
-                found = tokens(text)
-                ids = np.fromiter((number.get(w, -1) for w in found), np.int32, len(found))
-                value, is_open = logs[ids], (ids < 0) | (ids >= net.known)
-                missing = np.flatnonzero(ids < 0)
-                rows.append((len(ids), len(ids) - len(missing), is_open.sum(), value.sum(), value[is_open].sum(), [found[i] for i in missing]))
-                waiting.append(np.where(is_open, net.known, ids))
-                size += len(ids)
-                if size > BATCH_WORDS:
-                    network.append(net.score(waiting, start))
-                    waiting, size = [], 0
-            network.append(net.score(waiting, start))
-            out = pd.DataFrame(rows, columns=["n_tokens", "known", "n_open", "logs", "open_logs", "rare"])
-            out["network"] = np.concatenate(network) / np.log(10)
+        for found, edges in chain.from_iterable(map(tokens, batches)):
+            ids = pc.fill_null(pc.index_in(found, vocab), -1).to_numpy()
+            missing, value = ids < 0, logs[ids]
+            is_open = missing | (ids >= net.known)
+            # Every text has an end mark, so none of these sums is over nothing.
+            parts = {"known": ~missing, "n_open": is_open, "logs": value, "open_logs": value * is_open}
+            out = pd.DataFrame({k: np.add.reduceat(v, edges[:-1], dtype=float if v.dtype == float else int) for k, v in parts.items()})
+            out.insert(0, "n_tokens", np.diff(edges))
+            rare, ends = found.filter(pa.array(missing)).to_pylist(), np.append(0, np.cumsum(missing))[edges]
+            out["rare"] = [rare[a:b] for a, b in pairwise(ends)]
+            told = np.where(is_open, net.known, ids)
+            out["network"] = net.score([told[a:b] for a, b in pairwise(edges)], start) / np.log(10)
             yield out
 
     return docs.select("id", scored(F.col("body")).alias("s")).select("id", "s.*")

@@ -29,6 +29,9 @@ RATE = 0.008
 # Scoring: documents side by side, and words between two runs of the output layer.
 BATCH = 2048
 WINDOW_WORDS = 16_384
+# Rows of a softmax and weights of an update that are worked on at once, few enough to stay in a core's cache.
+CACHED_ROWS = 2_048
+CACHED_WEIGHTS = 32_768
 
 
 class GatedModel:
@@ -56,28 +59,34 @@ class GatedModel:
             "words": start(HIDDEN + 1, known),
         }
 
-    def step(self, read: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Next state after a word whose row of ``into`` is ``read``; also both gates, the candidate, and what the reset gate scaled."""
-        h = HIDDEN
-        recalled = state @ self.weights["back"]
-        gates = read[:, : 2 * h] + recalled[:, : 2 * h]
+    def memory(self) -> np.ndarray:
+        """``back`` as three matrices: for the update gate, the reset gate and the candidate."""
+        return np.ascontiguousarray(self.weights["back"].reshape(HIDDEN, 3, HIDDEN).transpose(1, 0, 2))
+
+    @staticmethod
+    def step(read: np.ndarray, state: np.ndarray, memory: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Next state after a word whose row of ``into`` is ``read``; also both gates with what the reset gate scaled, and the candidate."""
+        read = read.reshape(-1, 3, HIDDEN).transpose(1, 0, 2)
+        parts = np.matmul(state, memory)
+        gates = parts[:2]
+        gates += read[:2]
         np.negative(gates, out=gates)
         np.exp(gates, out=gates)
         gates += 1
         np.reciprocal(gates, out=gates)
-        candidate = gates[:, h:] * recalled[:, 2 * h :]
-        candidate += read[:, 2 * h :]
+        candidate = gates[1] * parts[2]
+        candidate += read[2]
         np.tanh(candidate, out=candidate)
         after = state - candidate
-        after *= gates[:, :h]
+        after *= gates[0]
         after += candidate
-        return after, gates, candidate, recalled[:, 2 * h :]
+        return after, parts, candidate
 
-    def output(self, states: np.ndarray, targets: np.ndarray, learn: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+    def output(self, states: np.ndarray, targets: np.ndarray, learn: dict | None = None) -> tuple[np.ndarray | None, np.ndarray | None]:
         """Natural log-probability of each target; for the open class, of the class alone.
 
-        With ``learn``, puts the gradients of the output weights into it and also
-        returns those of the states.
+        With ``learn``, puts the gradients of the output weights into it and
+        returns those of the states instead.
         """
         w = self.weights
         group = self.group[targets]
@@ -85,39 +94,35 @@ class GatedModel:
         group, targets = group[order], targets[order]
         full = np.ones((len(states), HIDDEN + 1), np.float32)
         full[:, :-1] = states[order]
+        found = np.zeros(len(states) if learn is None else states.shape, np.float32)
+        if learn is not None:
+            learn["classes"], learn["words"] = np.zeros_like(w["classes"]), np.zeros_like(w["words"])
 
-        def softmax(rows: slice, weights: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-            """Probability of the ``right`` columns, and with ``learn`` the gradients of weights and states."""
+        def softmax(rows: slice, name: str, columns: slice, right: np.ndarray) -> None:
+            """Add the log-probability of the ``right`` columns to ``found``, or with ``learn`` all gradients."""
+            weights = w[name][:, columns]
             chance = full[rows] @ weights
             np.exp(chance, out=chance)
             total = chance @ np.ones(chance.shape[1], np.float32)
-            cell = np.arange(len(chance)) * chance.shape[1] + right
-            found = chance.ravel()[cell] / total
+            cell = np.arange(0, chance.size, chance.shape[1]) + right
             if learn is None:
-                return found, None, None
+                found[rows] += np.log(chance.ravel()[cell] / total)
+                return
             chance *= (-1 / total)[:, None]
             chance.ravel()[cell] += 1
-            return found, full[rows].T @ chance, chance @ weights[:-1].T
+            learn[name][:, columns] += full[rows].T @ chance
+            found[rows] += chance @ weights[:-1].T
 
-        found, change, back = softmax(slice(None), w["classes"], group)
-        logs = np.log(found)
-        if learn is not None:
-            learn["classes"], learn["words"] = change, np.zeros_like(w["words"])
+        for at in range(0, len(full), CACHED_ROWS):
+            rows = slice(at, at + CACHED_ROWS)
+            softmax(rows, "classes", slice(None), group[rows])
         ends = np.searchsorted(group, np.arange(len(self.edges)))
         for k in np.flatnonzero(np.diff(ends)):
-            rows, words = slice(ends[k], ends[k + 1]), slice(self.edges[k], self.edges[k + 1])
-            found, change, inner = softmax(rows, w["words"][:, words], targets[rows] - self.edges[k])
-            logs[rows] += np.log(found)
-            if learn is not None:
-                learn["words"][:, words] = change
-                back[rows] += inner
-        result = np.empty_like(logs)
-        result[order] = logs
-        if learn is None:
-            return result, None
-        flows = np.empty_like(back)
-        flows[order] = back
-        return result, flows
+            rows = slice(ends[k], ends[k + 1])
+            softmax(rows, "words", slice(self.edges[k], self.edges[k + 1]), targets[rows] - self.edges[k])
+        result = np.empty_like(found)
+        result[order] = found
+        return (result, None) if learn is None else (None, result)
 
     def fit(self, texts: Iterable[np.ndarray]) -> int:
         """Train on long sequences of word numbers by truncated backpropagation through time.
@@ -139,19 +144,9 @@ class GatedModel:
                 updates += 1
                 scale = np.float32(RATE * np.sqrt(1 - 0.99**updates) / (1 - 0.9**updates))
                 for k, g in gradient.items():
-                    g /= streams
-                    np.clip(g, -1, 1, out=g)
-                    mean[k] *= 0.9
-                    mean[k] += 0.1 * g
-                    g *= g
-                    g *= 0.01
-                    spread[k] *= 0.99
-                    spread[k] += g
-                    np.sqrt(spread[k], out=g)
-                    g += 1e-6
-                    np.divide(mean[k], g, out=g)
-                    g *= scale
-                    self.weights[k] += g
+                    parts = [x.reshape(-1) for x in (self.weights[k], g, mean[k], spread[k])]
+                    for i in range(0, g.size, CACHED_WEIGHTS):
+                        self._move(*(x[i : i + CACHED_WEIGHTS] for x in parts), scale, streams)
                 for k in ("classes", "words"):
                     np.clip(self.weights[k], -LARGEST, LARGEST, out=self.weights[k])
         return read
@@ -164,45 +159,85 @@ class GatedModel:
         starts = np.arange(streams) * (len(tokens) - length) // max(1, streams - 1)
         return tokens[np.arange(length)[:, None] + starts]
 
+    @staticmethod
+    def _move(weights: np.ndarray, gradient: np.ndarray, mean: np.ndarray, spread: np.ndarray, scale: np.float32, streams: int) -> None:
+        """Move weights by Adam's rule along a gradient summed over ``streams``, which is used up.
+
+        ``mean`` and ``spread`` are fading sums, 10 and 100 times the fading means.
+        """
+        gradient *= np.float32(1 / streams)
+        np.minimum(gradient, 1, out=gradient)
+        np.maximum(gradient, -1, out=gradient)
+        mean *= 0.9
+        mean += gradient
+        gradient *= gradient
+        spread *= 0.99
+        spread += gradient
+        np.sqrt(spread, out=gradient)
+        gradient += 1e-5
+        np.divide(mean, gradient, out=gradient)
+        gradient *= scale
+        weights += gradient
+
     def _gradient(self, part: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
         """Gradients over the steps of ``part``, one row of words a step, and the state after them."""
         w, h = self.weights, HIDDEN
         steps, streams = len(part) - 1, part.shape[1]
         states = np.empty((steps + 1, streams, h), np.float32)
-        gates, candidate, recalled = (np.empty((steps, streams, n), np.float32) for n in (2 * h, h, h))
         states[0] = state
-        for t, read in enumerate(w["into"][part[:-1]]):
-            states[t + 1], gates[t], candidate[t], recalled[t] = self.step(read, states[t])
-        learn: dict = {}
+        kept, memory = [], self.memory()
+        for t in range(steps):
+            states[t + 1], *inner = self.step(w["into"][part[t]], states[t], memory)
+            kept.append(inner)
+        learn: dict = {"back": np.zeros_like(w["back"])}
         _, back = self.output(states[1:].reshape(-1, h), part[1:].ravel(), learn)
         back = back.reshape(steps, streams, h)
 
-        # How the state before each gate's or the candidate's squashing moves the next state.
-        update, reset = gates[:, :, :h], gates[:, :, h:]
-        by_candidate = (1 - update) * (1 - candidate * candidate)
-        by_update = (states[:-1] - candidate) * update * (1 - update)
-        by_reset = recalled * reset * (1 - reset)
-        # Errors at the inputs of the gates and of the candidate, and at what the last state recalls.
+        # Errors at the inputs of the gates and of the candidate.
         errors = np.empty((steps, streams, 3 * h), np.float32)
-        to_candidate = np.empty((steps, streams, h), np.float32)
         flow, across = np.zeros_like(state), np.ascontiguousarray(w["back"].T)
         for t in range(steps - 1, -1, -1):
+            (update, reset, recalled), candidate = kept.pop()
+            error = errors[t]
             flow += back[t]
-            np.multiply(flow, by_candidate[t], out=to_candidate[t])
-            np.multiply(flow, by_update[t], out=errors[t, :, :h])
-            np.multiply(to_candidate[t], by_reset[t], out=errors[t, :, h : 2 * h])
-            np.multiply(to_candidate[t], reset[t], out=errors[t, :, 2 * h :])
-            flow *= update[t]
-            flow += errors[t] @ across
-        learn["back"] = states[:-1].reshape(-1, h).T @ errors.reshape(-1, 3 * h)
-        errors[:, :, 2 * h :] = to_candidate
-        read = part[:-1].ravel()
-        order = np.argsort(read.astype(np.uint16), kind="stable")
-        words, first = np.unique(read[order], return_index=True)
-        learn["into"] = np.zeros_like(w["into"])
-        learn["into"][words] = np.add.reduceat(errors.reshape(-1, 3 * h)[order], first)
+            to_candidate = 1 - update
+            to_candidate *= flow
+            change = states[t] - candidate
+            change *= update
+            np.multiply(change, to_candidate, out=error[:, :h])
+            candidate *= candidate
+            np.subtract(1, candidate, out=candidate)
+            to_candidate *= candidate
+            # At first the last columns hold the error at what the last state recalls.
+            np.multiply(to_candidate, reset, out=change)
+            error[:, 2 * h :] = change
+            change *= recalled
+            np.subtract(1, reset, out=reset)
+            np.multiply(change, reset, out=error[:, h : 2 * h])
+            flow *= update
+            flow += error @ across
+            learn["back"] += states[t].T @ error
+            error[:, 2 * h :] = to_candidate
+        learn["into"] = self._sums(part[:-1].ravel(), errors.reshape(-1, 3 * h), len(w["into"]))
         return learn, states[-1]
 
+    @staticmethod
+    def _sums(words: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+        """Sum of the ``rows`` of each of ``size`` words. Words that occur equally often are summed together."""
+        result = np.zeros((size, rows.shape[1]), np.float32)
+        often = np.bincount(words, minlength=size)
+        ranked = np.argsort(often, kind="stable")
+        place = np.empty(size, np.uint16)
+        place[ranked] = np.arange(size)
+        rows, at = rows[np.argsort(place[words], kind="stable")], 0
+        times, first = np.unique(often[ranked], return_index=True)
+        for n, equal in zip(times, np.split(ranked, first[1:])):
+            if n:
+                part = rows[at : at + n * len(equal)]
+                result[equal] = np.einsum("wnk->wk", part.reshape(len(equal), n, -1))
+                at += len(part)
+        return result
+
     def score(self, documents: list[np.ndarray], start: int) -> np.ndarray:
         """Natural log-probability of each document, its state carried from first to last word.
 
@@ -224,9 +259,9 @@ class GatedModel:
         active = len(lengths) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
         total = np.zeros(len(documents))
         state, last = np.zeros((len(documents), HIDDEN), np.float32), np.full(len(documents), start)
-        states, targets, size = [], [], 0
+        states, targets, size, memory = [], [], 0, self.memory()
         for t, n in enumerate(active):
-            state = self.step(self.weights["into"][last[:n]], state[:n])[0]
+            state = self.step(self.weights["into"][last[:n]], state[:n], memory)[0]
             last = words[first[:n] + t]
             states.append(state)
             targets.append(last)
